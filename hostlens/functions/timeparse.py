@@ -16,18 +16,15 @@ EPOCH_PATTERN = r"^\d{1,12}$"
 
 
 def parse_sample_time(text: Column) -> Column:
-    """Timestamp from sample time text, null when the text is not an accepted form."""
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, ISO_PATTERN, i)
-
-    frac = F.substring(part(7), 1, 7)
-    seconds = F.concat(part(6), frac).cast("decimal(8,6)")
-    iso = F.try_make_timestamp(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-        part(4).cast("int"), part(5).cast("int"), seconds, F.lit("UTC"))
-    epoch = F.timestamp_seconds(text.cast("bigint"))
-    return (F.when(text.rlike(ISO_PATTERN), iso)
-            .when(text.rlike(EPOCH_PATTERN), epoch))
+    """Timestamp from sample time text, null when the text is not an accepted form.
+
+    One pattern check selects the form; ISO text without a suffix gets ``Z`` so the
+    cast reads it as UTC, and impossible dates cast to null.
+    """
+    utc_text = (F.when(text.endswith("Z") | text.endswith("+00:00"), text)
+                .otherwise(F.concat(text, F.lit("Z"))))
+    return (F.when(text.rlike(ISO_PATTERN), utc_text.try_cast("timestamp"))
+            .when(text.rlike(EPOCH_PATTERN), F.timestamp_seconds(text.cast("bigint"))))
 
 
 def iso_utc_text(ts: Column) -> Column:

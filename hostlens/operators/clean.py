@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostlens.config import ROWS_PER_SLICE
-from hostlens.operators.series import (RANK, SLICE, part_carries, part_summary_aggs,
-                                       resolve_fills, time_slices, within_part_fills)
+from hostlens.operators.series import (RANK, SLICE, part_carries, part_edges, resolve_fills,
+                                       time_slices, within_part_fills)
 from hostlens.sources.samples import FLAT_COLUMNS, FLAT_METRICS
 
 Cut = Callable[[DataFrame], DataFrame]
@@ -57,26 +57,25 @@ def filled_with_ranks(flat: DataFrame, rows_per_slice: int = ROWS_PER_SLICE,
     """All flat rows with gaps filled, ``_dup_rank`` (1 = first row at its (agent_id, ts))
     and ``_rank`` (position among first rows in the agent's series).
 
-    One sort per slice serves the fills, the repeat ranking and the series rank;
-    the cross-slice carries and rank offsets come from one small per-slice summary.
+    One window pass per slice serves the fills, the repeat ranking and the running
+    count of kept rows; cross-slice carries and rank offsets come from the two edge
+    rows of each slice.
     """
     keys = SERIES_KEYS
     df = time_slices(flat.select(*FLAT_COLUMNS), keys, "ts", rows_per_slice)
-    if cut is not None:
-        df = cut(df)
-    summary = (df.groupBy(*keys, SLICE)
-               .agg(*part_summary_aggs(FLAT_METRICS, SERIES_ORDER),
-                    F.countDistinct("ts").alias("_kept")))
-    before = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.withColumn("_offset", F.coalesce(F.sum("_kept").over(before), F.lit(0)))
-    carries = part_carries(summary, keys, SLICE, FLAT_METRICS, keep=["_offset"])
-
     running = Window.partitionBy(*keys, SLICE).orderBy(*SERIES_ORDER).rowsBetween(
         Window.unboundedPreceding, 0)
     first_at_ts = Window.partitionBy(*keys, SLICE, "ts").orderBy("seq")
-    rows = within_part_fills(df, keys, SLICE, SERIES_ORDER, FLAT_METRICS)
-    rows = rows.withColumn("_dup_rank", F.row_number().over(first_at_ts))
+    rows = df.withColumn("_dup_rank", F.row_number().over(first_at_ts))
     rows = rows.withColumn("_local", F.sum((F.col("_dup_rank") == 1).cast("long")).over(running))
+    rows = within_part_fills(rows, keys, SLICE, SERIES_ORDER, FLAT_METRICS)
+    if cut is not None:
+        rows = cut(rows)
+    edges = part_edges(rows, keys, SLICE, FLAT_METRICS,
+                       extra=[F.max(F.when(F.col("_pos_down") == 1, F.col("_local"))).alias("_kept")])
+    before = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    edges = edges.withColumn("_offset", F.coalesce(F.sum("_kept").over(before), F.lit(0)))
+    carries = part_carries(edges, keys, SLICE, FLAT_METRICS, keep=["_offset"])
     rows = rows.join(carries, [*keys, SLICE])
     rows = rows.withColumn(RANK, (F.col("_offset") + F.col("_local")).cast("long")).drop(
         "_offset", "_local")

@@ -20,7 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hostlens.config import EMA_DECAY, ROWS_PER_SLICE, ema_horizon
+from hostlens.config import EMA_DECAY, ema_horizon
 from hostlens.functions.timeparse import utc_hour, utc_weekday
 from hostlens.operators.series import BLOCK, OWN, RANK, fill_gaps, halo_blocks
 from hostlens.sources.samples import FLAT_COLUMNS
@@ -61,19 +61,20 @@ def pct_change(x: Column, prev: Column) -> Column:
             .when(x < 0, F.lit(float("-inf"))))
 
 
-def ema_from_history(history: Column, decay: float = EMA_DECAY) -> Column:
-    """Adjusted EMA of a window's values (oldest first), nulls skipped by position."""
-    init = F.struct(F.lit(0.0).alias("num"), F.lit(0.0).alias("den"), F.lit(1.0).alias("w"))
+def block_ema(x: Column, w: Window, rank: Column, origin: Column, decay: float = EMA_DECAY) -> Column:
+    """Adjusted EMA as a ratio of two running sums inside a block.
 
-    def step(acc, e):
-        v = e["v"]
-        return F.struct(
-            (acc["num"] + F.when(v.isNotNull(), acc["w"] * v).otherwise(F.lit(0.0))).alias("num"),
-            (acc["den"] + F.when(v.isNotNull(), acc["w"]).otherwise(F.lit(0.0))).alias("den"),
-            (acc["w"] * F.lit(decay)).alias("w"))
-
-    return F.aggregate(F.reverse(history), init, step,
-                       lambda acc: F.when(acc["den"] > 0, acc["num"] / acc["den"]))
+    With e = rank - origin, numerator and denominator of the EMA at row r are
+    decay**e_r * sum(decay**-e_j * x_j) and decay**e_r * sum(decay**-e_j) over the
+    rows j <= r of the block (halo included); the common factor cancels. Null
+    values are skipped by position. Running sums over an unbounded-preceding frame
+    cost O(1) per row.
+    """
+    scale = F.pow(F.lit(decay), -(rank - origin).cast("double"))
+    frame = w.rowsBetween(Window.unboundedPreceding, 0)
+    num = F.sum(F.when(x.isNotNull(), scale * x)).over(frame)
+    den = F.sum(F.when(x.isNotNull(), scale)).over(frame)
+    return num / den
 
 
 def time_features(ts: Column) -> list[Column]:
@@ -88,8 +89,11 @@ def time_features(ts: Column) -> list[Column]:
     ]
 
 
-def window_features(w: Window, horizon: int) -> dict[str, Column]:
-    """Engineered series columns over a window spec ordered oldest to newest."""
+def window_features(w: Window, origin: Column) -> dict[str, Column]:
+    """Engineered series columns over a window spec ordered by series rank.
+
+    ``origin`` is a rank at or before the first row of each window partition.
+    """
     out: dict[str, Column] = {}
     for c, src in SOURCES.items():
         x = F.col(src)
@@ -102,8 +106,7 @@ def window_features(w: Window, horizon: int) -> dict[str, Column]:
         prev = F.lag(x, 1).over(w)
         out[f"{c}_diff_1"] = x - prev
         out[f"{c}_pct_change_1"] = pct_change(x, prev)
-        out[f"{c}_ema_12"] = ema_from_history(
-            F.collect_list(F.struct(x.alias("v"))).over(w.rowsBetween(-horizon, 0)))
+        out[f"{c}_ema_12"] = block_ema(x, w, F.col(RANK), origin)
         out[f"{c}_momentum"] = x - F.lag(x, 12).over(w)
         f12 = w.rowsBetween(-11, 0)
         out[f"{c}_volatility"] = F.when(F.count(x).over(f12) == 12, F.stddev_samp(x).over(f12))
@@ -113,27 +116,38 @@ def window_features(w: Window, horizon: int) -> dict[str, Column]:
     return out
 
 
-def feature_table(clean: DataFrame, rows_per_block: int = ROWS_PER_SLICE,
+def max_block_rows(decay: float = EMA_DECAY) -> int:
+    """Largest block for which the EMA running sums stay far inside double range."""
+    return int(600.0 / -math.log(decay)) - ema_horizon(decay)
+
+
+FEATURE_BLOCK_ROWS = 2048
+
+
+def feature_table(clean: DataFrame, rows_per_block: int = FEATURE_BLOCK_ROWS,
                   keys: tuple[str, ...] = ("agent_id",),
                   cut: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Feature rows from clean rows that carry their series ``_rank``.
 
-    Rows are grouped in blocks of ``rows_per_block`` ranks, each with a halo of the
-    rows that the longest lookback needs, so all windows run per (agent, block).
-    Output: the clean columns, then the 42 engineered columns (plus ``_rank``).
-    ``cut`` materialises the window output, which the final fill reads twice.
+    Series are cut into blocks of ``rows_per_block`` ranks, each with a halo of
+    the earlier rows the longest lookback needs (the EMA horizon, beyond which the
+    remaining weight is below double precision). All windows then run per
+    (agent, block): a hot agent spreads over many tasks. Output: the clean
+    columns, the 42 engineered columns and ``_rank``. ``cut`` materialises the
+    window output, which the final fill reads twice.
     """
     keys = list(keys)
     horizon = ema_horizon()
-    blocks = halo_blocks(clean, max(rows_per_block, horizon), back=horizon)
+    if not horizon <= rows_per_block <= max_block_rows():
+        raise ValueError(f"rows_per_block must lie in [{horizon}, {max_block_rows()}]")
+    blocks = halo_blocks(clean, rows_per_block, back=horizon)
     w = Window.partitionBy(*keys, BLOCK).orderBy(RANK)
-    feats = window_features(w, horizon)
+    origin = F.col(BLOCK) * F.lit(rows_per_block) - F.lit(horizon)
+    feats = window_features(w, origin)
     computed = blocks.select(
         *[F.col(c) for c in FLAT_COLUMNS], F.col(RANK), F.col(BLOCK), F.col(OWN),
         *time_features(F.col("ts")),
         *[feats[n].alias(n) for n in ENGINEERED if n in feats])
-    own = computed.filter(F.col(OWN)).drop(OWN)
-    if cut is not None:
-        own = cut(own)
-    filled = fill_gaps(own, keys, BLOCK, [RANK], FILLED_ENGINEERED, prefer="later")
-    return filled.select(*FEATURE_COLUMNS, RANK)
+    filled = fill_gaps(computed, keys, BLOCK, [RANK], FILLED_ENGINEERED, prefer="later",
+                       use=F.col(OWN), cut=cut)
+    return filled.filter(F.col(OWN)).select(*FEATURE_COLUMNS, RANK)

@@ -99,29 +99,16 @@ def halo_blocks(df: DataFrame, block_rows: int, back: int, forward: int = 0,
             .drop("_home"))
 
 
-def _order_struct(order: Sequence[str]) -> Column:
-    return F.struct(*[F.col(c) for c in order])
-
-
-def part_summary_aggs(cols: Sequence[str], order: Sequence[str]) -> list[Column]:
-    """Per-part first and last non-null value of each column, by ``order``."""
-    ordkey = _order_struct(order)
-    aggs = []
-    for c in cols:
-        present = F.when(F.col(c).isNotNull(), ordkey)
-        aggs.append(F.max_by(F.col(c), present).alias(f"_last_{c}"))
-        aggs.append(F.min_by(F.col(c), present).alias(f"_first_{c}"))
-    return aggs
-
-
-def part_carries(summary: DataFrame, keys: Sequence[str], part: str,
+def part_carries(edges: DataFrame, keys: Sequence[str], part: str,
                  cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """From a per-part summary, the nearest non-null value before and after each part."""
+    """From per-part edge values (``_last_c``: last non-null in the part,
+    ``_first_c``: first non-null), the nearest non-null value before and after
+    each part: ``_carry_up_c`` and ``_carry_down_c``."""
     prev_parts = Window.partitionBy(*keys).orderBy(F.col(part).asc()).rowsBetween(
         Window.unboundedPreceding, -1)
     next_parts = Window.partitionBy(*keys).orderBy(F.col(part).desc()).rowsBetween(
         Window.unboundedPreceding, -1)
-    return summary.select(
+    return edges.select(
         *keys, part, *keep,
         *[F.last(f"_last_{c}", ignorenulls=True).over(prev_parts).alias(f"_carry_up_{c}") for c in cols],
         *[F.last(f"_first_{c}", ignorenulls=True).over(next_parts).alias(f"_carry_down_{c}")
@@ -129,17 +116,39 @@ def part_carries(summary: DataFrame, keys: Sequence[str], part: str,
 
 
 def within_part_fills(df: DataFrame, keys: Sequence[str], part: str, order: Sequence[str],
-                      cols: Sequence[str]) -> DataFrame:
-    """Nearest earlier (``_up_c``) and later (``_down_c``) non-null value inside the part."""
+                      cols: Sequence[str], use: Column | None = None) -> DataFrame:
+    """Nearest earlier (``_up_c``) and later (``_down_c``) non-null value inside the
+    part, counting the row itself, plus ``_pos_up`` / ``_pos_down`` (1 on the first
+    / last row of the part). Rows where ``use`` is false are not used as sources.
+    """
     asc = [F.col(c).asc() for c in order]
     desc = [F.col(c).desc() for c in order]
-    w_up = Window.partitionBy(*keys, part).orderBy(*asc).rowsBetween(Window.unboundedPreceding, 0)
-    w_down = Window.partitionBy(*keys, part).orderBy(*desc).rowsBetween(Window.unboundedPreceding, 0)
-    out = df
-    for c in cols:
-        out = (out.withColumn(f"_up_{c}", F.last(c, ignorenulls=True).over(w_up))
-               .withColumn(f"_down_{c}", F.last(c, ignorenulls=True).over(w_down)))
-    return out
+    w_up = Window.partitionBy(*keys, part).orderBy(*asc)
+    w_down = Window.partitionBy(*keys, part).orderBy(*desc)
+    frame_up = w_up.rowsBetween(Window.unboundedPreceding, 0)
+    frame_down = w_down.rowsBetween(Window.unboundedPreceding, 0)
+
+    def src(c: str) -> Column:
+        return F.col(c) if use is None else F.when(use, F.col(c))
+
+    # One projection per direction, so each direction is one window over one sort.
+    out = df.select("*", F.row_number().over(w_up).alias("_pos_up"),
+                    *[F.last(src(c), ignorenulls=True).over(frame_up).alias(f"_up_{c}") for c in cols])
+    return out.select("*", F.row_number().over(w_down).alias("_pos_down"),
+                      *[F.last(src(c), ignorenulls=True).over(frame_down).alias(f"_down_{c}")
+                        for c in cols])
+
+
+def part_edges(filled: DataFrame, keys: Sequence[str], part: str, cols: Sequence[str],
+               extra: Sequence[Column] = ()) -> DataFrame:
+    """Per part: last and first non-null value of each column, read off the edge rows
+    of ``within_part_fills`` output (two rows per part reach the aggregate)."""
+    last_row, first_row = F.col("_pos_down") == 1, F.col("_pos_up") == 1
+    return (filled.filter(last_row | first_row)
+            .groupBy(*keys, part)
+            .agg(*[F.max(F.when(last_row, F.col(f"_up_{c}"))).alias(f"_last_{c}") for c in cols],
+                 *[F.max(F.when(first_row, F.col(f"_down_{c}"))).alias(f"_first_{c}") for c in cols],
+                 *extra))
 
 
 def resolve_fills(df: DataFrame, cols: Sequence[str], prefer: str) -> DataFrame:
@@ -149,22 +158,25 @@ def resolve_fills(df: DataFrame, cols: Sequence[str], prefer: str) -> DataFrame:
         later = F.coalesce(F.col(f"_down_{c}"), F.col(f"_carry_down_{c}"))
         filled = F.coalesce(earlier, later) if prefer == "earlier" else F.coalesce(later, earlier)
         df = df.withColumn(c, F.coalesce(F.col(c), filled))
-    return df.drop(*[f"_{d}_{c}" for c in cols for d in ("up", "down")],
+    return df.drop("_pos_up", "_pos_down",
+                   *[f"_{d}_{c}" for c in cols for d in ("up", "down")],
                    *[f"_carry_{d}_{c}" for c in cols for d in ("up", "down")])
 
 
 def fill_gaps(df: DataFrame, keys: Sequence[str], part: str, order: Sequence[str],
-              cols: Sequence[str], prefer: str = "earlier") -> DataFrame:
+              cols: Sequence[str], prefer: str = "earlier", use: Column | None = None,
+              cut=None) -> DataFrame:
     """Fill nulls of ``cols`` from the same series.
 
     ``prefer="earlier"``: last earlier non-null value, else the next later one.
     ``prefer="later"``: next later non-null value, else the last earlier one.
-    ``part`` is a column that cuts the series into ordered, non-overlapping parts
-    (a slice or a block); fills reach across parts through a per-part carry
-    computed on the small per-part summary. ``df`` is read twice (summary and
-    rows), so pass a materialised frame when it is expensive.
+    ``part`` cuts the series into ordered, non-overlapping parts (a slice or a
+    block). Inside a part two windows (one per direction) find the nearest values;
+    across parts a carry comes from a table of two edge rows per part. ``cut``
+    materialises the window output, which the edges and the rows both read.
     """
-    summary = df.groupBy(*keys, part).agg(*part_summary_aggs(cols, order))
-    carries = part_carries(summary, keys, part, cols)
-    out = _join_small(within_part_fills(df, keys, part, order, cols), carries, [*keys, part])
-    return resolve_fills(out, cols, prefer)
+    filled = within_part_fills(df, keys, part, order, cols, use)
+    if cut is not None:
+        filled = cut(filled)
+    carries = part_carries(part_edges(filled, keys, part, cols), keys, part, cols)
+    return resolve_fills(_join_small(filled, carries, [*keys, part]), cols, prefer)

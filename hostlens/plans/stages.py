@@ -59,5 +59,5 @@ def feature_rows(spark: SparkSession, data_dir: str, rows_per_slice: int = ROWS_
     """Feature rows with series ``_rank``."""
     def build():
         c = cut(spark)
-        return c(feature_table(clean_rows(spark, data_dir, rows_per_slice), rows_per_slice, cut=c))
+        return c(feature_table(clean_rows(spark, data_dir, rows_per_slice), cut=c))
     return _stage(spark, ("features", data_dir, rows_per_slice), build)
