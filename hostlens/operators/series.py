@@ -180,3 +180,34 @@ def fill_gaps(df: DataFrame, keys: Sequence[str], part: str, order: Sequence[str
         filled = cut(filled)
     carries = part_carries(part_edges(filled, keys, part, cols), keys, part, cols)
     return resolve_fills(_join_small(filled, carries, [*keys, part]), cols, prefer)
+
+
+def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                   sums: dict[str, Column], slice_col: str = SLICE) -> DataFrame:
+    """Add, per name, the running sum of its expression through each row of the series
+    (inclusive), exact across slices: a window inside the slice plus the totals of
+    earlier slices from a small per-slice table."""
+    w = Window.partitionBy(*keys, slice_col).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = df.select("*", *[F.sum(e).over(w).alias(f"_loc_{n}") for n, e in sums.items()])
+    totals = df.groupBy(*keys, slice_col).agg(*[F.sum(e).alias(f"_tot_{n}") for n, e in sums.items()])
+    before = Window.partitionBy(*keys).orderBy(slice_col).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, slice_col, *[
+        F.coalesce(F.sum(f"_tot_{n}").over(before), F.lit(0)).alias(f"_off_{n}") for n in sums])
+    out = local.join(offsets, [*keys, slice_col])
+    for n in sums:
+        out = out.withColumn(n, F.col(f"_off_{n}") + F.coalesce(F.col(f"_loc_{n}"), F.lit(0)))
+    return out.drop(*[f"_loc_{n}" for n in sums], *[f"_off_{n}" for n in sums])
+
+
+def ranked_series(df: DataFrame, keys: Sequence[str], ts: str, order: Sequence[str],
+                  rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+    """Add ``_rank`` (1-based position in the series by ``order``) via time slices."""
+    sliced = time_slices(df, keys, ts, rows_per_slice)
+    return running_totals(sliced, keys, order, {RANK: F.lit(1).cast("long")}).drop(SLICE)
+
+
+def previous_row(ranked: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """Add ``prev_<col>``: the value on the previous row of the series (equi-join on rank)."""
+    prev = ranked.select(*keys, (F.col(RANK) + 1).alias(RANK),
+                         *[F.col(c).alias(f"prev_{c}") for c in cols])
+    return ranked.join(prev, [*keys, RANK], "left")

@@ -93,12 +93,12 @@ def checked_samples(raw: DataFrame) -> DataFrame:
 
 
 def accepted_flat(checked: DataFrame) -> DataFrame:
-    """Flat rows of accepted samples, per_cpu last."""
+    """Flat rows of accepted samples, then per_cpu and the landing time."""
     system = F.col("metrics.system")
     per_cpu = F.coalesce(system["cpu"]["per_cpu"], F.array().cast("array<double>"))
     return (checked.filter(F.col("reason").isNull())
             .select(F.col("sample_seq").alias("seq"), "agent_id", "ts",
-                    *flat_projection(system), per_cpu.alias("per_cpu")))
+                    *flat_projection(system), per_cpu.alias("per_cpu"), "received_at"))
 
 
 def quarantined(checked: DataFrame) -> DataFrame:
