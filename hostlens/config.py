@@ -30,7 +30,8 @@ def ema_horizon(decay: float = EMA_DECAY) -> int:
 
 def build_session(app: str = "hostlens", master: str | None = None,
                   shuffle_partitions: int | None = None,
-                  checkpoint_dir: str | None = None) -> SparkSession:
+                  checkpoint_dir: str | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """Session with UTC time, AQE and Arrow; sets a checkpoint folder only when none is set."""
     builder = SparkSession.builder.appName(app)
     if master:
@@ -43,6 +44,8 @@ def build_session(app: str = "hostlens", master: str | None = None,
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
