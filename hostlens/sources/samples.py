@@ -83,9 +83,12 @@ def reject_reason(agent_id: Column, ts: Column, metrics: Column) -> Column:
             .when(metrics.isNull(), F.lit(MISSING_METRICS)))
 
 
-def checked_samples(raw: DataFrame) -> DataFrame:
-    """Landed samples with exact copies once, parsed time and reject reason."""
-    distinct = raw.dropDuplicates(["sample_seq"])
+def checked_samples(raw: DataFrame, drop_copies: bool = True) -> DataFrame:
+    """Landed samples with exact copies once, parsed time and reject reason.
+
+    Streams pass ``drop_copies=False`` and skip copies in their own state.
+    """
+    distinct = raw.dropDuplicates(["sample_seq"]) if drop_copies else raw
     ts = parse_sample_time(F.col("timestamp"))
     return (distinct
             .withColumn("ts", ts)
