@@ -46,10 +46,13 @@ def clip_value(c: Column, lo, hi) -> Column:
 
 
 def clip_metrics(df: DataFrame) -> DataFrame:
-    out = df
-    for name, (lo, hi) in CLIP_BOUNDS.items():
-        out = out.withColumn(name, clip_value(F.col(name), lo, hi).cast(df.schema[name].dataType))
-    return out
+    """Clip every bounded metric, in one projection."""
+    def clipped(c: str) -> Column:
+        if c not in CLIP_BOUNDS:
+            return F.col(c)
+        lo, hi = CLIP_BOUNDS[c]
+        return clip_value(F.col(c), lo, hi).cast(df.schema[c].dataType).alias(c)
+    return df.select(*[clipped(c) for c in df.columns])
 
 
 def filled_with_ranks(flat: DataFrame, rows_per_slice: int = ROWS_PER_SLICE,

@@ -124,6 +124,13 @@ def max_block_rows(decay: float = EMA_DECAY) -> int:
 FEATURE_BLOCK_ROWS = 2048
 
 
+# Engineered columns whose nulls can occur anywhere in a clean series (0 after 0).
+ANYWHERE_NULLS = ["cpu_pct_change_1", "memory_pct_change_1"]
+# Longest lookback among the other engineered columns: their nulls lie in the first
+# HEAD_ROWS rows of a series, and the next later value is at most that far ahead.
+HEAD_ROWS = max(LAGS)
+
+
 def feature_table(clean: DataFrame, rows_per_block: int = FEATURE_BLOCK_ROWS,
                   keys: tuple[str, ...] = ("agent_id",),
                   cut: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
@@ -132,13 +139,19 @@ def feature_table(clean: DataFrame, rows_per_block: int = FEATURE_BLOCK_ROWS,
     Series are cut into blocks of ``rows_per_block`` ranks, each with a halo of
     the earlier rows the longest lookback needs (the EMA horizon, beyond which the
     remaining weight is below double precision). All windows then run per
-    (agent, block): a hot agent spreads over many tasks. Output: the clean
-    columns, the 42 engineered columns and ``_rank``. ``cut`` materialises the
-    window output, which the final fill reads twice.
+    (agent, block): a hot agent spreads over many tasks.
+
+    The final fill (next later value, else last earlier one) relies on the input
+    being clean: a clean series has no gaps, so engineered nulls other than
+    percent change only occur in its first 12 rows and a 12-row forward frame
+    fills them; percent-change nulls (0 after 0) can occur anywhere and use the
+    unbounded fill with carries across blocks. Output: the clean columns, the 42
+    engineered columns and ``_rank``. ``cut`` materialises the window output,
+    which the unbounded fill reads twice.
     """
     keys = list(keys)
     horizon = ema_horizon()
-    if not horizon <= rows_per_block <= max_block_rows():
+    if not max(horizon, HEAD_ROWS + 1) <= rows_per_block <= max_block_rows():
         raise ValueError(f"rows_per_block must lie in [{horizon}, {max_block_rows()}]")
     blocks = halo_blocks(clean, rows_per_block, back=horizon)
     w = Window.partitionBy(*keys, BLOCK).orderBy(RANK)
@@ -148,6 +161,11 @@ def feature_table(clean: DataFrame, rows_per_block: int = FEATURE_BLOCK_ROWS,
         *[F.col(c) for c in FLAT_COLUMNS], F.col(RANK), F.col(BLOCK), F.col(OWN),
         *time_features(F.col("ts")),
         *[feats[n].alias(n) for n in ENGINEERED if n in feats])
-    filled = fill_gaps(computed, keys, BLOCK, [RANK], FILLED_ENGINEERED, prefer="later",
+    ahead = w.rowsBetween(0, HEAD_ROWS)
+    head_filled = computed.select(*[
+        F.coalesce(F.col(c), F.first(c, ignorenulls=True).over(ahead)).alias(c)
+        if c in FILLED_ENGINEERED and c not in ANYWHERE_NULLS else F.col(c)
+        for c in computed.columns])
+    filled = fill_gaps(head_filled, keys, BLOCK, [RANK], ANYWHERE_NULLS, prefer="later",
                        use=F.col(OWN), cut=cut)
     return filled.filter(F.col(OWN)).select(*FEATURE_COLUMNS, RANK)

@@ -152,15 +152,16 @@ def part_edges(filled: DataFrame, keys: Sequence[str], part: str, cols: Sequence
 
 
 def resolve_fills(df: DataFrame, cols: Sequence[str], prefer: str) -> DataFrame:
-    """Combine in-part fills and carries into the filled columns; drop helpers."""
+    """Combine in-part fills and carries into the filled columns; drop helpers (one projection)."""
+    helpers = {"_pos_up", "_pos_down"} | {f"_{d}_{c}" for c in cols for d in ("up", "down")} | {
+        f"_carry_{d}_{c}" for c in cols for d in ("up", "down")}
+    filled = {}
     for c in cols:
         earlier = F.coalesce(F.col(f"_up_{c}"), F.col(f"_carry_up_{c}"))
         later = F.coalesce(F.col(f"_down_{c}"), F.col(f"_carry_down_{c}"))
-        filled = F.coalesce(earlier, later) if prefer == "earlier" else F.coalesce(later, earlier)
-        df = df.withColumn(c, F.coalesce(F.col(c), filled))
-    return df.drop("_pos_up", "_pos_down",
-                   *[f"_{d}_{c}" for c in cols for d in ("up", "down")],
-                   *[f"_carry_{d}_{c}" for c in cols for d in ("up", "down")])
+        pick = F.coalesce(earlier, later) if prefer == "earlier" else F.coalesce(later, earlier)
+        filled[c] = F.coalesce(F.col(c), pick).alias(c)
+    return df.select(*[filled.get(c, F.col(c)) for c in df.columns if c not in helpers])
 
 
 def fill_gaps(df: DataFrame, keys: Sequence[str], part: str, order: Sequence[str],
@@ -194,9 +195,9 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     offsets = totals.select(*keys, slice_col, *[
         F.coalesce(F.sum(f"_tot_{n}").over(before), F.lit(0)).alias(f"_off_{n}") for n in sums])
     out = local.join(offsets, [*keys, slice_col])
-    for n in sums:
-        out = out.withColumn(n, F.col(f"_off_{n}") + F.coalesce(F.col(f"_loc_{n}"), F.lit(0)))
-    return out.drop(*[f"_loc_{n}" for n in sums], *[f"_off_{n}" for n in sums])
+    helpers = {f"_loc_{n}" for n in sums} | {f"_off_{n}" for n in sums}
+    return out.select(*[c for c in out.columns if c not in helpers],
+                      *[(F.col(f"_off_{n}") + F.coalesce(F.col(f"_loc_{n}"), F.lit(0))).alias(n) for n in sums])
 
 
 def ranked_series(df: DataFrame, keys: Sequence[str], ts: str, order: Sequence[str],

@@ -1,14 +1,16 @@
 """Standard stages of the telemetry jobs, materialised once per session.
 
 The flat, clean and feature tables are read by many jobs. Each stage is cut
-from its lineage once: with ``checkpoint()`` into the shared folder the session
-names in ``spark.checkpoint.dir`` when there is one, else by persisting it
-(recomputed from lineage if an executor is lost). Stages are kept per session
+from its lineage once: written as a table into the shared folder the session
+names in ``spark.checkpoint.dir`` when there is one (it survives lost
+executors), else persisted (recomputed from lineage if an executor is lost). Stages are kept per session
 and input folder so later jobs in the same session reuse them.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,9 +24,19 @@ _CACHE: dict[tuple, DataFrame] = {}
 
 
 def cut(spark: SparkSession):
-    """A function that materialises a DataFrame and returns the cut frame."""
-    if session_checkpoint_dir(spark):
-        return lambda df: df.checkpoint(eager=True)
+    """A function that materialises a DataFrame and returns the cut frame.
+
+    With a shared checkpoint folder the frame is written there as a Parquet table
+    and read back (one computation, columnar reads with pruning downstream);
+    otherwise it is persisted.
+    """
+    base = session_checkpoint_dir(spark)
+    if base:
+        def written(df: DataFrame) -> DataFrame:
+            path = f"{base.rstrip('/')}/stages/{uuid.uuid4().hex}"
+            df.write.parquet(path)
+            return spark.read.parquet(path)
+        return written
 
     def persist(df: DataFrame) -> DataFrame:
         out = df.persist(StorageLevel.MEMORY_AND_DISK)
