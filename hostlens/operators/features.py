@@ -143,8 +143,8 @@ def feature_table(clean: DataFrame, rows_per_block: int = FEATURE_BLOCK_ROWS,
 
     The final fill (next later value, else last earlier one) relies on the input
     being clean: a clean series has no gaps, so engineered nulls other than
-    percent change only occur in its first 12 rows and a 12-row forward frame
-    fills them; percent-change nulls (0 after 0) can occur anywhere and use the
+    percent change only occur at its head (the first 12 rows, before the first
+    value of the column), where the first value of the first block fills them; percent-change nulls (0 after 0) can occur anywhere and use the
     unbounded fill with carries across blocks. Output: the clean columns, the 42
     engineered columns and ``_rank``. ``cut`` materialises the window output,
     which the unbounded fill reads twice.
@@ -161,9 +161,13 @@ def feature_table(clean: DataFrame, rows_per_block: int = FEATURE_BLOCK_ROWS,
         *[F.col(c) for c in FLAT_COLUMNS], F.col(RANK), F.col(BLOCK), F.col(OWN),
         *time_features(F.col("ts")),
         *[feats[n].alias(n) for n in ENGINEERED if n in feats])
-    ahead = w.rowsBetween(0, HEAD_ROWS)
+    # Head nulls precede the first non-null value of their column, and only the
+    # first block holds a series head: that value, taken over the whole block
+    # (computed once per partition), is the next later value of every head null.
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first_block = F.col(BLOCK) == 0
     head_filled = computed.select(*[
-        F.coalesce(F.col(c), F.first(c, ignorenulls=True).over(ahead)).alias(c)
+        F.coalesce(F.col(c), F.when(first_block, F.first(c, ignorenulls=True).over(whole))).alias(c)
         if c in FILLED_ENGINEERED and c not in ANYWHERE_NULLS else F.col(c)
         for c in computed.columns])
     filled = fill_gaps(head_filled, keys, BLOCK, [RANK], ANYWHERE_NULLS, prefer="later",

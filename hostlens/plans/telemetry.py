@@ -12,7 +12,7 @@ from hostlens.operators.features import FEATURE_COLUMNS, SOURCES, block_ema
 from hostlens.operators.series import BLOCK, OWN, RANK, halo_blocks, ranked_series
 from hostlens.plans import stages
 from hostlens.sources import posts as post_ops
-from hostlens.sources.samples import FLAT_COLUMNS, checked_samples, quarantined
+from hostlens.sources.samples import FLAT_COLUMNS, checked_samples, quarantined, sample_outcomes
 from hostlens.sources.tables import read_table
 
 FLAT_WITH_CORES = FLAT_COLUMNS + ["per_cpu"]
@@ -130,7 +130,7 @@ def ingested_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted and rejected counts per source and reason for both ingest jobs."""
     checked = checked_samples(read_table(spark, data_dir, "metric_samples"))
-    samples = (checked.groupBy(F.coalesce(F.col("reason"), F.lit("accepted")).alias("reason"))
+    samples = (sample_outcomes(checked).groupBy(F.col("outcome").alias("reason"))
                .agg(F.count(F.lit(1)).alias("n")).withColumn("source", F.lit("samples")))
     accepted, bad_records, bad_bodies = post_ops.ingest_posts(read_table(spark, data_dir, "metric_posts"))
     posts = (accepted.select(F.lit("accepted").alias("reason"))

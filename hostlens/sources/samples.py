@@ -83,35 +83,43 @@ def reject_reason(agent_id: Column, ts: Column, metrics: Column) -> Column:
             .when(metrics.isNull(), F.lit(MISSING_METRICS)))
 
 
-def checked_samples(raw: DataFrame, drop_copies: bool = True) -> DataFrame:
-    """Landed samples with exact copies once, parsed time and reject reason.
-
-    Streams pass ``drop_copies=False`` and skip copies in their own state.
-    """
-    distinct = raw.dropDuplicates(["sample_seq"]) if drop_copies else raw
+def checked_samples(raw: DataFrame) -> DataFrame:
+    """Landed samples with parsed time ``ts`` and reject ``reason`` (copies still present)."""
     ts = parse_sample_time(F.col("timestamp"))
-    return (distinct
-            .withColumn("ts", ts)
+    return (raw.withColumn("ts", ts)
             .withColumn("reason", reject_reason(F.col("agent_id"), F.col("ts"), F.col("metrics"))))
 
 
-def accepted_flat(checked: DataFrame) -> DataFrame:
-    """Flat rows of accepted samples, then per_cpu and the landing time."""
+def accepted_flat(checked: DataFrame, drop_copies: bool = True) -> DataFrame:
+    """Flat rows of accepted samples, then per_cpu and the landing time.
+
+    Copies of a sample are equal in every column, so their flat rows are equal too
+    and a hash ``distinct`` over the flat columns keeps each sample once, without
+    sorting the nested records. Streams pass ``drop_copies=False`` and skip copies
+    in their own state.
+    """
     system = F.col("metrics.system")
     per_cpu = F.coalesce(system["cpu"]["per_cpu"], F.array().cast("array<double>"))
-    return (checked.filter(F.col("reason").isNull())
+    flat = (checked.filter(F.col("reason").isNull())
             .select(F.col("sample_seq").alias("seq"), "agent_id", "ts",
                     *flat_projection(system), per_cpu.alias("per_cpu"), "received_at"))
+    return flat.distinct() if drop_copies else flat
 
 
 def quarantined(checked: DataFrame) -> DataFrame:
-    """Rejected samples with their reason, as stored."""
+    """Rejected samples with their reason, as stored, each sample once."""
     return (checked.filter(F.col("reason").isNotNull())
-            .select(F.col("sample_seq").alias("seq"), "received_at", "agent_id",
-                    "timestamp", "reason"))
+            .select(F.col("sample_seq").alias("seq"), "received_at", "agent_id", "timestamp", "reason")
+            .distinct())
+
+
+def sample_outcomes(checked: DataFrame) -> DataFrame:
+    """(seq, outcome) per distinct sample: its reject reason or 'accepted'."""
+    return checked.select(F.col("sample_seq").alias("seq"),
+                          F.coalesce(F.col("reason"), F.lit("accepted")).alias("outcome")).distinct()
 
 
 def ingest_samples(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted flat rows, rejected samples with reason)."""
+    """(accepted flat rows, rejected samples with reason), each sample once."""
     checked = checked_samples(raw)
     return accepted_flat(checked), quarantined(checked)

@@ -89,7 +89,7 @@ SNAPSHOT_COLUMNS = ["seq", "ts", "cpu_usage_percent", "memory_usage_percent", "p
 def start_latest_snapshot(samples: DataFrame, out: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
     """Keep each agent's sample with the largest (ts, seq); older arrivals change nothing."""
-    flat = clip_columns(accepted_flat(checked_samples(samples, drop_copies=False)))
+    flat = clip_columns(accepted_flat(checked_samples(samples), drop_copies=False))
     latest = (flat.groupBy("agent_id")
               .agg(F.max_by(F.struct(*SNAPSHOT_COLUMNS), F.struct("ts", "seq")).alias("_r"))
               .select("agent_id", "_r.*"))
@@ -152,7 +152,7 @@ def running_cpu_features(key, batches, state):
 
 def agent_feature_stream(samples: DataFrame) -> DataFrame:
     """Streaming frame of per-sample running CPU features."""
-    flat = accepted_flat(checked_samples(samples, drop_copies=False))
+    flat = accepted_flat(checked_samples(samples), drop_copies=False)
     cpu = clip_value(F.col("cpu_usage_percent"), 0.0, 100.0)
     rows = flat.filter(F.col("cpu_usage_percent").isNotNull()).select(
         "seq", "agent_id", "ts", cpu.alias("cpu_usage_percent"))
