@@ -61,8 +61,8 @@ def registry_metrics(versions: DataFrame) -> DataFrame:
     m = F.col("metadata")
     return versions.select(
         "version_id", "model_type", m["algorithm"].alias("algorithm"),
-        metric_value(m, "feature_count").cast("int").alias("feature_count"),
-        metric_value(m, "train_samples").cast("long").alias("train_samples"),
+        metric_value(m, "feature_count").try_cast("int").alias("feature_count"),
+        metric_value(m, "train_samples").try_cast("long").alias("train_samples"),
         metric_value(m, "test_mae").alias("test_mae"), metric_value(m, "test_rmse").alias("test_rmse"),
         metric_value(m, "test_r2").alias("test_r2"),
         metric_value(m, "contamination").alias("contamination"))

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hostlens.functions.stats import pearson
+
 from hostlens.operators.features import ENGINEERED
 from hostlens.operators.series import RANK
 from hostlens.sources.samples import FLAT_METRICS
@@ -127,7 +129,7 @@ def f_regression(rows: DataFrame, feats: Sequence[str], target: str = "target")
     for i, f in enumerate(feats):
         x = finite(F.col(f))
         both = x.isNotNull() & y.isNotNull()
-        aggs += [F.count_if(both).alias(f"n{i}"), F.corr(x, y).alias(f"r{i}")]
+        aggs += [F.count_if(both).alias(f"n{i}"), pearson(x, y).alias(f"r{i}")]
     wide = rows.agg(*aggs)
     items = [F.struct(F.lit(f).alias("feature"), F.col(f"n{i}").cast("long").alias("n"),
                       F.when(~F.isnan(F.col(f"r{i}")), F.col(f"r{i}")).alias("r"))
@@ -155,7 +157,7 @@ def corr_matrix(rows: DataFrame, names: Sequence[str]) -> DataFrame:
         for j, b in enumerate(names):
             if j < i:
                 continue
-            aggs.append(F.corr(finite(F.col(a)), finite(F.col(b))).alias(f"c{i}_{j}"))
+            aggs.append(pearson(finite(F.col(a)), finite(F.col(b))).alias(f"c{i}_{j}"))
     wide = rows.agg(*aggs)
     for i, a in enumerate(names):
         for j, b in enumerate(names):

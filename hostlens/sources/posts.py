@@ -115,7 +115,8 @@ def record_time(rec: Column) -> Column:
     t = field(rec, "timestamp")
     k = kind(t)
     as_text = parse_sample_time(F.variant_get(t, "$", "string"))
-    as_epoch = F.timestamp_seconds(F.variant_get(t, "$", "bigint"))
+    seconds = F.try_variant_get(t, "$", "bigint")
+    as_epoch = F.when(F.abs(seconds) < F.lit(10 ** 11), F.timestamp_seconds(seconds))
     return (F.when(k == "STRING", as_text)
             .when(k.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), as_epoch))
 
