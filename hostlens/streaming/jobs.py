@@ -1,9 +1,10 @@
 """Streaming jobs over arriving posts and samples.
 
-Every job is checkpointed and restartable. Outputs are written so that a
-replayed micro-batch cannot duplicate rows: batch outputs go to a folder named
-by the batch id (a replay rewrites its own folder), and stateful results are
-folded again when read, so batch boundaries never change the final table.
+Every job is checkpointed and restartable and writes through Spark's file sink,
+whose metadata log commits each micro-batch exactly once (a replay after a
+restart never duplicates or overwrites rows). Keyed results (one row per agent,
+or per agent and time) are folded again when read, so batch boundaries never
+change the final table.
 """
 
 from __future__ import annotations
@@ -59,52 +60,83 @@ INGEST_COLUMNS = ["agent_id", "ts", "post_id", "rec_index", "cpu_usage_percent",
                   "uptime_seconds", "process_count"]
 
 
+def post_outcome_stream(posts: DataFrame) -> DataFrame:
+    """Accepted (clipped) records and rejected records and bodies as one stream, by ``kind``."""
+    accepted, bad_records, bad_bodies = ingest_posts(posts)
+    acc = clip_columns(accepted).select(*INGEST_COLUMNS).withColumn("reason", F.lit(None).cast("string"))
+    nulls = [F.lit(None).cast(accepted.schema[c].dataType).alias(c) for c in INGEST_COLUMNS
+             if c not in ("post_id", "rec_index")]
+    rec = bad_records.select("post_id", "rec_index", "reason", *nulls)
+    body = bad_bodies.select("post_id", F.lit(None).cast("int").alias("rec_index"), "reason", *nulls)
+    rejected = rec.unionByName(body)
+    return (acc.withColumn("kind", F.lit("accepted"))
+            .unionByName(rejected.select(*INGEST_COLUMNS, "reason").withColumn("kind", F.lit("quarantine"))))
+
+
 def start_post_ingest(posts: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Unwrap, validate, flatten and clip each batch of posts; quarantine rejects."""
-    def write_batch(batch: DataFrame, epoch: int) -> None:
-        accepted, bad_records, bad_bodies = ingest_posts(batch)
-        clip_columns(accepted).select(*INGEST_COLUMNS).write.mode("overwrite").parquet(
-            f"{out}/accepted/batch={epoch}")
-        (bad_records.select("post_id", "rec_index", "reason")
-         .unionByName(bad_bodies.select("post_id", F.lit(None).cast("int").alias("rec_index"), "reason"))
-         .write.mode("overwrite").parquet(f"{out}/quarantine/batch={epoch}"))
-
-    writer = posts.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    """Unwrap, validate, flatten and clip posts; accepted rows and rejects go to one
+    exactly-once sink partitioned by kind (accepted / quarantine)."""
+    writer = (post_outcome_stream(posts).writeStream.format("parquet").outputMode("append")
+              .partitionBy("kind").option("path", f"{out}/posts").option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def ingested_post_table(spark: SparkSession, out: str) -> DataFrame:
     """One row per (agent_id, ts): the record with the smallest (post_id, rec_index)."""
-    rows = spark.read.parquet(f"{out}/accepted").drop("batch")
+    rows = spark.read.parquet(f"{out}/posts").filter(F.col("kind") == "accepted")
     values = [c for c in INGEST_COLUMNS if c not in ("agent_id", "ts")]
     return (rows.groupBy("agent_id", "ts")
             .agg(F.min_by(F.struct(*values), F.struct("post_id", "rec_index")).alias("_r"))
             .select("agent_id", "ts", "_r.*"))
 
 
+def post_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.parquet(f"{out}/posts").filter(F.col("kind") == "quarantine").select(
+        "post_id", "rec_index", "reason")
+
+
 SNAPSHOT_COLUMNS = ["seq", "ts", "cpu_usage_percent", "memory_usage_percent", "process_count"]
+SNAPSHOT_SCHEMA = T.StructType([
+    T.StructField("agent_id", T.StringType()), T.StructField("seq", T.LongType()),
+    T.StructField("ts", T.TimestampType()), T.StructField("cpu_usage_percent", T.DoubleType()),
+    T.StructField("memory_usage_percent", T.DoubleType()), T.StructField("process_count", T.IntegerType()),
+])
+SNAPSHOT_STATE = "ts_us long, seq long"
+
+
+def newer_snapshot(key, batches, state):
+    """Emit the agent's newest sample of the batch only when it is newer, by (ts, seq),
+    than the snapshot held in state; late or repeated samples emit nothing."""
+    frames = [pdf for pdf in batches]
+    if not frames:
+        return
+    pdf = pd.concat(frames)
+    pdf = pdf.assign(_us=pdf["ts"].astype("int64") // 1000)
+    top = pdf.sort_values(["_us", "seq"]).iloc[-1]
+    current = (int(top["_us"]), int(top["seq"]))
+    if state.exists and tuple(state.get) >= current:
+        return
+    state.update(current)
+    yield pd.DataFrame([{"agent_id": key[0], **{c: top[c] for c in SNAPSHOT_COLUMNS}}])
 
 
 def start_latest_snapshot(samples: DataFrame, out: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
-    """Keep each agent's sample with the largest (ts, seq); older arrivals change nothing."""
+    """Stateful update per agent: a new snapshot row whenever a newer sample arrives."""
     flat = clip_columns(accepted_flat(checked_samples(samples), drop_copies=False))
-    latest = (flat.groupBy("agent_id")
-              .agg(F.max_by(F.struct(*SNAPSHOT_COLUMNS), F.struct("ts", "seq")).alias("_r"))
-              .select("agent_id", "_r.*"))
-
-    def write_batch(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/updates/batch={epoch}")
-
-    writer = (latest.writeStream.outputMode("update").foreachBatch(write_batch)
-              .option("checkpointLocation", checkpoint))
+    rows = flat.select("agent_id", *SNAPSHOT_COLUMNS)
+    updates = rows.groupBy("agent_id").applyInPandasWithState(
+        newer_snapshot, SNAPSHOT_SCHEMA, SNAPSHOT_STATE, "append", GroupStateTimeout.NoTimeout)
+    writer = (updates.writeStream.format("parquet").outputMode("append")
+              .option("path", f"{out}/updates").option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def snapshot_table(spark: SparkSession, out: str) -> DataFrame:
-    rows = spark.read.parquet(f"{out}/updates").drop("batch")
+    """Current snapshot: the last update per agent."""
+    rows = spark.read.parquet(f"{out}/updates")
     return (rows.groupBy("agent_id")
             .agg(F.max_by(F.struct(*SNAPSHOT_COLUMNS), F.struct("ts", "seq")).alias("_r"))
             .select("agent_id", *[F.col(f"_r.{c}") for c in SNAPSHOT_COLUMNS]))
