@@ -16,3 +16,64 @@ def pearson(x: Column, y: Column) -> Column:
     xs, ys = F.when(both, x), F.when(both, y)
     denom = F.sqrt(F.var_pop(xs) * F.var_pop(ys))
     return F.try_divide(F.covar_pop(xs, ys), F.when(denom > 0, denom))
+
+
+def column_means(df, cols: dict) -> dict:
+    """Count and mean of each named expression over its non-null values (one pass)."""
+    aggs = []
+    for i, (name, e) in enumerate(cols.items()):
+        aggs += [F.count(e).alias(f"n{i}"), F.avg(e).alias(f"m{i}")]
+    row = df.agg(*aggs).first()
+    return {name: (row[f"n{i}"], row[f"m{i}"]) for i, name in enumerate(cols)}
+
+
+def pairwise_moments(df, cols: dict, pairs: list, means: dict | None = None) -> dict:
+    """Pearson r and population variances over pairwise-complete rows, from plain sums.
+
+    Values are shifted by their column mean (first pass) before the second pass
+    sums n, sum(dx), sum(dy), sum(dx^2), sum(dy^2), sum(dx*dy) per pair; the
+    driver combines those few numbers per pair. Returns {(a, b): (n, r, var_a, var_b)}.
+    """
+    means = means or column_means(df, cols)
+    shifted = {name: e - F.lit(float(means[name][1] or 0.0)) for name, e in cols.items()}
+    aggs = []
+    for k, (a, b) in enumerate(pairs):
+        both = cols[a].isNotNull() & cols[b].isNotNull()
+        dx, dy = F.when(both, shifted[a]), F.when(both, shifted[b])
+        aggs += [F.count(dx).alias(f"n{k}"), F.sum(dx).alias(f"sx{k}"), F.sum(dy).alias(f"sy{k}"),
+                 F.sum(dx * dx).alias(f"xx{k}"), F.sum(dy * dy).alias(f"yy{k}"), F.sum(dx * dy).alias(f"xy{k}")]
+    row = df.agg(*aggs).first() if aggs else None
+    out = {}
+    for k, (a, b) in enumerate(pairs):
+        n = row[f"n{k}"]
+        if not n:
+            out[(a, b)] = (0, None, None, None)
+            continue
+        sx, sy = row[f"sx{k}"], row[f"sy{k}"]
+        vxx = max(row[f"xx{k}"] - sx * sx / n, 0.0)
+        vyy = max(row[f"yy{k}"] - sy * sy / n, 0.0)
+        cxy = row[f"xy{k}"] - sx * sy / n
+        r = cxy / (vxx * vyy) ** 0.5 if vxx > 0 and vyy > 0 else None
+        if r is not None:
+            r = max(-1.0, min(1.0, r))
+        out[(a, b)] = (n, r, vxx / n, vyy / n)
+    return out
+
+
+def column_variances(df, cols: dict) -> dict:
+    """{name: (n, mean, population variance)} from two plain-sum passes."""
+    means = column_means(df, cols)
+    aggs = []
+    for i, (name, e) in enumerate(cols.items()):
+        d = e - F.lit(float(means[name][1] or 0.0))
+        aggs += [F.sum(d).alias(f"s{i}"), F.sum(d * d).alias(f"q{i}")]
+    row = df.agg(*aggs).first()
+    out = {}
+    for i, name in enumerate(cols):
+        n, m = means[name]
+        if not n:
+            out[name] = (0, None, None)
+            continue
+        s, q = row[f"s{i}"], row[f"q{i}"]
+        out[name] = (n, m + s / n, max(q / n - (s / n) ** 2, 0.0))
+    return out

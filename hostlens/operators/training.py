@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hostlens.functions.stats import pearson
+from hostlens.functions.stats import column_variances, pairwise_moments
 
 from hostlens.operators.features import ENGINEERED
 from hostlens.operators.series import RANK
@@ -49,15 +49,18 @@ def with_target(features: DataFrame, horizon: int = HORIZON, target_col: str = "
 
 
 def scaler_stats(rows: DataFrame, feats: Sequence[str]) -> DataFrame:
-    """(feature, mean, std): population statistics of finite non-null values; std 0 -> 1."""
-    aggs = []
-    for i, f in enumerate(feats):
-        aggs += [F.avg(finite(F.col(f))).alias(f"m{i}"), F.stddev_pop(finite(F.col(f))).alias(f"s{i}")]
-    wide = rows.agg(*aggs)
-    items = [F.struct(F.lit(f).alias("feature"), F.col(f"m{i}").alias("mean"),
-                      F.when(F.col(f"s{i}") == 0, F.lit(1.0)).otherwise(F.col(f"s{i}")).alias("std"))
-             for i, f in enumerate(feats)]
-    return wide.select(F.explode(F.array(*items)).alias("r")).select("r.*")
+    """(feature, mean, std): population statistics of finite non-null values; std 0 -> 1.
+
+    Two passes of plain sums (means, then centred squares); the per-feature
+    numbers are combined on the driver, their count bounded by the feature list.
+    """
+    stats = column_variances(rows, {f: finite(F.col(f)) for f in feats})
+    out = []
+    for f in feats:
+        n, mean, var = stats[f]
+        std = var ** 0.5 if var is not None else None
+        out.append((f, mean, 1.0 if std == 0 else std))
+    return rows.sparkSession.createDataFrame(out, "feature string, mean double, std double")
 
 
 def scaled_wide(rows: DataFrame, stats: DataFrame, feats: Sequence[str]) -> DataFrame:
@@ -124,49 +127,42 @@ def minmax_long(rows: DataFrame, feats: Sequence[str]) -> DataFrame:
 
 def f_regression(rows: DataFrame, feats: Sequence[str], target: str = "target") -> DataFrame:
     """Univariate F statistic of each feature against the target, ranked."""
-    y = F.col(target)
-    aggs = []
-    for i, f in enumerate(feats):
-        x = finite(F.col(f))
-        both = x.isNotNull() & y.isNotNull()
-        aggs += [F.count_if(both).alias(f"n{i}"), pearson(x, y).alias(f"r{i}")]
-    wide = rows.agg(*aggs)
-    items = [F.struct(F.lit(f).alias("feature"), F.col(f"n{i}").cast("long").alias("n"),
-                      F.when(~F.isnan(F.col(f"r{i}")), F.col(f"r{i}")).alias("r"))
-             for i, f in enumerate(feats)]
-    long = wide.select(F.explode(F.array(*items)).alias("c")).select("c.*")
-    r2 = F.col("r") * F.col("r")
-    f_stat = F.when(F.col("r").isNotNull() & (r2 < 1), r2 / (1 - r2) * (F.col("n") - 2))
-    ranked = long.withColumn("f_stat", f_stat)
-    w = Window.orderBy(F.col("f_stat").desc_nulls_last(), F.col("feature").asc())
-    return ranked.withColumn("rank", F.row_number().over(w).cast("int"))
+    cols = {f: finite(F.col(f)) for f in feats}
+    cols["__target"] = F.col(target).cast("double")
+    moments = pairwise_moments(rows, cols, [(f, "__target") for f in feats])
+    out = []
+    for f in feats:
+        n, r, _, _ = moments[(f, "__target")]
+        f_stat = r * r / (1 - r * r) * (n - 2) if r is not None and r * r < 1 else None
+        out.append((f, int(n), r, f_stat))
+    out.sort(key=lambda t: (t[3] is None, -(t[3] or 0.0), t[0]))
+    ranked = [t + (i + 1,) for i, t in enumerate(out)]
+    return rows.sparkSession.createDataFrame(ranked, "feature string, n bigint, r double, f_stat double, rank int")
 
 
 def top_variance_features(rows: DataFrame, feats: Sequence[str], k: int = 15) -> list[str]:
     """Names of the k features with the largest population variance (ties by name)."""
-    wide = rows.agg(*[F.var_pop(finite(F.col(f))).alias(f"v{i}") for i, f in enumerate(feats)]).first()
-    scored = [(f, wide[f"v{i}"]) for i, f in enumerate(feats) if wide[f"v{i}"] is not None]
+    stats = column_variances(rows, {f: finite(F.col(f)) for f in feats})
+    scored = [(f, stats[f][2]) for f in feats if stats[f][2] is not None]
     scored.sort(key=lambda t: (-t[1], t[0]))
     return [f for f, _ in scored[:k]]
 
 
 def corr_matrix(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair of the named features (pairwise complete rows)."""
-    aggs, cells = [], []
-    for i, a in enumerate(names):
-        for j, b in enumerate(names):
-            if j < i:
-                continue
-            aggs.append(pearson(finite(F.col(a)), finite(F.col(b))).alias(f"c{i}_{j}"))
-    wide = rows.agg(*aggs)
-    for i, a in enumerate(names):
-        for j, b in enumerate(names):
-            c = F.col(f"c{min(i, j)}_{max(i, j)}")
-            r = F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
-            if i == j:
-                r = F.when(r.isNotNull(), F.lit(1.0))
-            cells.append(F.struct(F.lit(a).alias("f1"), F.lit(b).alias("f2"), r.alias("r")))
-    return wide.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
+    cols = {f: finite(F.col(f)) for f in names}
+    pairs = [(a, b) for i, a in enumerate(names) for b in names[i + 1:]]
+    moments = pairwise_moments(rows, cols, pairs)
+    variances = column_variances(rows, cols)
+    out = []
+    for a in names:
+        for b in names:
+            if a == b:
+                r = 1.0 if variances[a][2] else None
+            else:
+                r = moments[(a, b) if (a, b) in moments else (b, a)][1]
+            out.append((a, b, r))
+    return rows.sparkSession.createDataFrame(out, "f1 string, f2 string, r double")
 
 
 def explain_topn(rows: DataFrame, feats: Sequence[str], n: int = 5) -> DataFrame:
