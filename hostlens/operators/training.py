@@ -77,14 +77,15 @@ def scaled_wide(rows: DataFrame, stats: DataFrame, feats: Sequence[str]) -> Data
 
 
 def training_long(rows: DataFrame, stats: DataFrame, feats: Sequence[str]) -> DataFrame:
-    """One row per (seq, feature): raw and scaled value."""
-    scaled = scaled_wide(rows, stats, feats)
-    raw = rows.select("seq", *[finite(F.col(f)).alias(f"_raw_{f}") for f in feats])
-    both = scaled.join(raw, "seq")
-    cells = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f"_raw_{f}").alias("raw_value"),
-                               F.col(f).alias("scaled_value")) for f in feats])
-    return both.select("seq", "agent_id", "ts", "target", F.explode(cells).alias("c")).select(
-        "seq", "agent_id", "ts", "target", "c.feature", "c.raw_value", "c.scaled_value")
+    """One row per (seq, feature): raw and scaled value, from one projection of the rows."""
+    one = stats.groupBy().pivot("feature", list(feats)).agg(F.first(F.struct("mean", "std")))
+    one = one.select(*[F.col(f"`{f}`").alias(f"_s_{f}") for f in feats])
+    cells = F.array(*[F.struct(F.lit(f).alias("feature"), finite(F.col(f)).alias("raw_value"),
+                               ((finite(F.col(f)) - F.col(f"`_s_{f}`.mean")) / F.col(f"`_s_{f}`.std"))
+                               .alias("scaled_value")) for f in feats])
+    return (rows.crossJoin(F.broadcast(one))
+            .select("seq", "agent_id", "ts", "target", F.explode(cells).alias("c"))
+            .select("seq", "agent_id", "ts", "target", "c.feature", "c.raw_value", "c.scaled_value"))
 
 
 def split_ranks(seqs: DataFrame, test_size: float = TEST_SIZE, seed: int = SEED,

@@ -49,34 +49,48 @@ def is_json_null(v: Column) -> Column:
     return v.isNotNull() & F.is_variant_null(v)
 
 
+def pin(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:
+    """Add columns computed once per row.
+
+    Spark's optimiser inlines a projected expression into every later expression
+    that refers to it, which would parse a body or walk a variant again for each
+    reference. A generator output (exploding a one-element array) is an attribute
+    that later expressions read instead.
+    """
+    packed = F.struct(*[e.alias(n) for n in exprs for e in [exprs[n]]])
+    out = df.select("*", F.explode(F.array(packed)).alias("_pinned"))
+    return out.select(*df.columns, *[F.col(f"_pinned.{n}").alias(n) for n in exprs])
+
+
 def parsed_bodies(posts: DataFrame) -> DataFrame:
-    """Posts with ``doc`` (parsed body or null), ``shape`` and ``unwrapped``."""
-    doc = F.try_parse_json(F.col("body"))
-    data, telemetry = field(F.col("doc"), "data"), field(F.col("doc"), "telemetry")
-    obj = is_object(F.col("doc"))
-    shape = (F.when(F.col("doc").isNull(), F.lit("invalid"))
-             .when(obj & data.isNotNull(), F.lit("data"))
-             .when(obj & telemetry.isNotNull(), F.lit("telemetry"))
+    """Posts with ``doc`` (parsed body or null), ``shape``, ``unwrapped`` and its kind."""
+    parsed = pin(posts, {"doc": F.try_parse_json(F.col("body"))})
+    doc = F.col("doc")
+    parts = pin(parsed, {"_kdoc": kind(doc), "_data": field(doc, "data"), "_tele": field(doc, "telemetry")})
+    obj = F.col("_kdoc") == "OBJECT"
+    shape = (F.when(doc.isNull(), F.lit("invalid"))
+             .when(obj & F.col("_data").isNotNull(), F.lit("data"))
+             .when(obj & F.col("_tele").isNotNull(), F.lit("telemetry"))
              .when(obj, F.lit("object"))
-             .when(kind(F.col("doc")) == "ARRAY", F.lit("array"))
+             .when(F.col("_kdoc") == "ARRAY", F.lit("array"))
              .otherwise(F.lit("other")))
-    unwrapped = (F.when(F.col("shape") == "data", data)
-                 .when(F.col("shape") == "telemetry", telemetry)
-                 .when(F.col("shape").isin("object", "array"), F.col("doc")))
-    return (posts.withColumn("doc", doc).withColumn("shape", shape)
-            .withColumn("unwrapped", unwrapped))
+    shaped = parts.withColumn("shape", shape)
+    unwrapped = (F.when(F.col("shape") == "data", F.col("_data"))
+                 .when(F.col("shape") == "telemetry", F.col("_tele"))
+                 .when(F.col("shape").isin("object", "array"), doc))
+    out = pin(shaped, {"unwrapped": unwrapped})
+    return pin(out, {"_kunwrapped": kind(F.col("unwrapped"))}).drop("_data", "_tele", "_kdoc")
 
 
-def _records(unwrapped: Column) -> Column:
-    """Array of the unwrapped records (an object is a list of one), or null."""
-    k = kind(unwrapped)
+def _records(unwrapped: Column, k: Column) -> Column:
+    """Array of the unwrapped records (an object is a list of one), or null; ``k`` is its kind."""
     return (F.when(k == "ARRAY", F.variant_get(unwrapped, "$", "array<variant>"))
             .when(k == "OBJECT", F.array(unwrapped)))
 
 
 def envelope_unwrap(posts: DataFrame) -> DataFrame:
     """Shape of every body and the number of records it carries."""
-    recs = _records(F.col("unwrapped"))
+    recs = _records(F.col("unwrapped"), F.col("_kunwrapped"))
     return parsed_bodies(posts).select(
         "post_id", "shape", F.coalesce(F.size(recs), F.lit(0)).cast("int").alias("n_records"))
 
@@ -87,7 +101,7 @@ def body_records(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
     A body is rejected whole when it is not JSON or yields anything but objects,
     including nothing at all.
     """
-    b = parsed_bodies(posts).withColumn("_recs", _records(F.col("unwrapped")))
+    b = pin(parsed_bodies(posts), {"_recs": _records(F.col("unwrapped"), F.col("_kunwrapped"))})
     all_objects = F.forall(F.col("_recs"), lambda r: kind(r) == "OBJECT")
     usable = F.col("_recs").isNotNull() & (F.size(F.col("_recs")) > 0) & all_objects
     records = (b.filter(usable)
@@ -98,11 +112,8 @@ def body_records(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _numeric_ok(v: Column) -> Column:
-    """Absent, a number, or text that reads as a number."""
-    k = kind(v)
-    number = k.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "DECIMAL")
-    text_number = (k == "STRING") & F.variant_get(v, "$", "string").try_cast("double").isNotNull()
-    return v.isNull() | number | text_number
+    """Absent, or a non-null value that reads as a number (numbers and numeric text)."""
+    return v.isNull() | (~F.is_variant_null(v) & F.try_variant_get(v, "$", "double").isNotNull())
 
 
 def _struct_ok(v: Column) -> Column:
@@ -121,22 +132,22 @@ def record_time(rec: Column) -> Column:
             .when(k.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), as_epoch))
 
 
-def strict_record_ok(rec: Column) -> Column:
-    """The strict record check of the post ingest."""
+def strict_record_ok(rec: Column, system: Column, ts: Column) -> Column:
+    """The strict record check of the post ingest; ``system`` is ``metrics.system`` and
+    ``ts`` the record time."""
     agent = field(rec, "agent_id")
     metrics = field(rec, "metrics")
-    system = field(rec, "metrics.system")
     ok = agent.isNotNull() & (kind(agent) == "STRING")
-    ok = ok & record_time(rec).isNotNull()
+    ok = ok & ts.isNotNull()
     ok = ok & metrics.isNotNull() & is_object(metrics) & _struct_ok(system)
     for part, leaves in NUMERIC_LEAVES.items():
-        ok = ok & _struct_ok(field(rec, f"metrics.system.{part}"))
+        ok = ok & _struct_ok(field(system, part))
         for leaf in leaves:
-            ok = ok & _numeric_ok(field(rec, f"metrics.system.{part}.{leaf}"))
-    per_cpu = field(rec, "metrics.system.cpu.per_cpu")
-    elements = F.variant_get(per_cpu, "$", "array<variant>")
+            ok = ok & _numeric_ok(field(system, f"{part}.{leaf}"))
+    per_cpu = field(system, "cpu.per_cpu")
+    elements = F.try_variant_get(per_cpu, "$", "array<variant>")
     per_cpu_ok = per_cpu.isNull() | (
-        (kind(per_cpu) == "ARRAY")
+        elements.isNotNull()
         & F.forall(elements, lambda e: e.isNotNull() & ~F.is_variant_null(e) & _numeric_ok(e)))
     return ok & per_cpu_ok
 
@@ -182,10 +193,12 @@ POST_COLUMNS = ["post_id", "rec_index"] + [c for c in FLAT_COLUMNS if c != "seq"
 def ingest_posts(posts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(accepted flat records, rejected records, rejected bodies)."""
     records, bad_bodies = body_records(posts)
-    checked = records.withColumn("_ok", strict_record_ok(F.col("rec")))
+    with_sys = pin(records, {"_sys": field(F.col("rec"), "metrics.system"),
+                             "_ts": record_time(F.col("rec"))})
+    checked = pin(with_sys, {"_ok": strict_record_ok(F.col("rec"), F.col("_sys"), F.col("_ts"))})
     accepted = checked.filter(F.col("_ok")).select(
         "post_id", "rec_index", F.variant_get(F.col("rec"), "$.agent_id", "string").alias("agent_id"),
-        record_time(F.col("rec")).alias("ts"), *flat_from_record(F.col("rec")))
+        F.col("_ts").alias("ts"), *flat_from_record(F.col("rec")))
     bad_records = checked.filter(~F.col("_ok")).select(
         "post_id", "rec_index", F.lit(BAD_RECORD).alias("reason"))
     return accepted, bad_records, bad_bodies
