@@ -65,7 +65,9 @@ def filled_with_ranks(flat: DataFrame, rows_per_slice: int = ROWS_PER_SLICE,
     rows of each slice.
     """
     keys = SERIES_KEYS
-    df = time_slices(flat.select(*FLAT_COLUMNS), keys, "ts", rows_per_slice)
+    # One exchange by (agent, slice) serves every window below: each window's
+    # partition keys include these two columns.
+    df = time_slices(flat.select(*FLAT_COLUMNS), keys, "ts", rows_per_slice).repartition(*keys, SLICE)
     running = Window.partitionBy(*keys, SLICE).orderBy(*SERIES_ORDER).rowsBetween(
         Window.unboundedPreceding, 0)
     first_at_ts = Window.partitionBy(*keys, SLICE, "ts").orderBy("seq")

@@ -63,7 +63,8 @@ def flat_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_rows(spark: SparkSession, data_dir: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """Clean rows with their ``_slice`` and series ``_rank``."""
     def build():
-        return cut(spark)(clean_with_slices(flat_rows(spark, data_dir), rows_per_slice))
+        c = cut(spark)
+        return c(clean_with_slices(flat_rows(spark, data_dir), rows_per_slice, cut=c))
     return _stage(spark, ("clean", data_dir, rows_per_slice), build)
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hostlens.functions.columns import pin
 from hostlens.functions.timeparse import ISO_PATTERN, parse_sample_time
 from hostlens.sources.samples import BYTES_PER_MB, FLAT_COLUMNS
 
@@ -49,19 +50,6 @@ def is_json_null(v: Column) -> Column:
     return v.isNotNull() & F.is_variant_null(v)
 
 
-def pin(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:
-    """Add columns computed once per row.
-
-    Spark's optimiser inlines a projected expression into every later expression
-    that refers to it, which would parse a body or walk a variant again for each
-    reference. A generator output (exploding a one-element array) is an attribute
-    that later expressions read instead.
-    """
-    packed = F.struct(*[e.alias(n) for n in exprs for e in [exprs[n]]])
-    out = df.select("*", F.explode(F.array(packed)).alias("_pinned"))
-    return out.select(*df.columns, *[F.col(f"_pinned.{n}").alias(n) for n in exprs])
-
-
 def parsed_bodies(posts: DataFrame) -> DataFrame:
     """Posts with ``doc`` (parsed body or null), ``shape``, ``unwrapped`` and its kind."""
     parsed = pin(posts, {"doc": F.try_parse_json(F.col("body"))})
