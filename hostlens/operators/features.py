@@ -131,9 +131,13 @@ ANYWHERE_NULLS = ["cpu_pct_change_1", "memory_pct_change_1"]
 HEAD_ROWS = max(LAGS)
 
 
+TARGET_COLUMN = "_target_cpu"
+
+
 def feature_table(clean: DataFrame, rows_per_block: int = FEATURE_BLOCK_ROWS,
                   keys: tuple[str, ...] = ("agent_id",),
-                  cut: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+                  cut: Callable[[DataFrame], DataFrame] | None = None,
+                  target_horizon: int = 6) -> DataFrame:
     """Feature rows from clean rows that carry their series ``_rank``.
 
     Series are cut into blocks of ``rows_per_block`` ranks, each with a halo of
@@ -146,30 +150,33 @@ def feature_table(clean: DataFrame, rows_per_block: int = FEATURE_BLOCK_ROWS,
     percent change only occur at its head (the first 12 rows, before the first
     value of the column), where the first value of the first block fills them; percent-change nulls (0 after 0) can occur anywhere and use the
     unbounded fill with carries across blocks. Output: the clean columns, the 42
-    engineered columns and ``_rank``. ``cut`` materialises the window output,
-    which the unbounded fill reads twice.
+    engineered columns, ``_rank`` and ``_target_cpu`` (CPU usage ``target_horizon``
+    rows later, from a forward halo, for the training set). ``cut`` materialises the
+    window output, which the unbounded fill reads twice.
     """
     keys = list(keys)
     horizon = ema_horizon()
     if not max(horizon, HEAD_ROWS + 1) <= rows_per_block <= max_block_rows():
         raise ValueError(f"rows_per_block must lie in [{horizon}, {max_block_rows()}]")
-    blocks = halo_blocks(clean, rows_per_block, back=horizon)
+    blocks = halo_blocks(clean, rows_per_block, back=horizon, forward=target_horizon)
     w = Window.partitionBy(*keys, BLOCK).orderBy(RANK)
     origin = F.col(BLOCK) * F.lit(rows_per_block) - F.lit(horizon)
     feats = window_features(w, origin)
     computed = blocks.select(
         *[F.col(c) for c in FLAT_COLUMNS], F.col(RANK), F.col(BLOCK), F.col(OWN),
         *time_features(F.col("ts")),
-        *[feats[n].alias(n) for n in ENGINEERED if n in feats])
+        *[feats[n].alias(n) for n in ENGINEERED if n in feats],
+        F.lead(F.col(SOURCES["cpu"]), target_horizon).over(w).alias(TARGET_COLUMN))
     # Head nulls precede the first non-null value of their column, and only the
     # first block holds a series head: that value, taken over the whole block
     # (computed once per partition), is the next later value of every head null.
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     first_block = F.col(BLOCK) == 0
     head_filled = computed.select(*[
-        F.coalesce(F.col(c), F.when(first_block, F.first(c, ignorenulls=True).over(whole))).alias(c)
+        F.coalesce(F.col(c), F.when(first_block, F.first(F.when(F.col(OWN), F.col(c)), ignorenulls=True)
+                                    .over(whole))).alias(c)
         if c in FILLED_ENGINEERED and c not in ANYWHERE_NULLS else F.col(c)
         for c in computed.columns])
     filled = fill_gaps(head_filled, keys, BLOCK, [RANK], ANYWHERE_NULLS, prefer="later",
                        use=F.col(OWN), cut=cut)
-    return filled.filter(F.col(OWN)).select(*FEATURE_COLUMNS, RANK)
+    return filled.filter(F.col(OWN)).select(*FEATURE_COLUMNS, RANK, TARGET_COLUMN)

@@ -21,8 +21,11 @@ MODEL_ORDER = ["linear_regression", "ridge", "lasso", "random_forest"]
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows that have a target six samples ahead (raw feature values)."""
+    from hostlens.operators.features import TARGET_COLUMN
+
     def build():
-        return stages.cut(spark)(tr.with_target(stages.feature_rows(spark, data_dir)))
+        feats = stages.feature_rows(spark, data_dir)
+        return feats.filter(F.col(TARGET_COLUMN).isNotNull()).withColumnRenamed(TARGET_COLUMN, "target")
     return stages._stage(spark, ("training_rows", data_dir), build)
 
 

@@ -7,6 +7,7 @@ from hostlens.sources.tables import CHAMPION_EVENTS, MODEL_VERSIONS
 
 
 def _versions(spark, n, model_type="cpu_predictor"):
+    # Made-up registry rows for the test: hourly versions with ids built from their times.
     t0 = datetime(2026, 2, 1)
     rows = []
     for i in range(n):
