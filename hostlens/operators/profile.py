@@ -69,18 +69,31 @@ def describe(clean: DataFrame, cols: Sequence[str] = DESCRIBED, approx: bool = F
              accuracy: int = 10000) -> DataFrame:
     """count, mean, std (n-1), min, quartiles, max per metric over non-null values.
 
-    Exact quartiles use Spark's ``percentile`` (linear between order statistics),
-    whose per-metric state holds one counter per distinct value; ``approx=True``
-    uses ``percentile_approx`` with bounded memory for very large tables.
+    Exact quartiles (linear between order statistics) come from a distributed
+    selection (``quantiles``) that never holds a whole column in one task;
+    ``approx=True`` uses ``percentile_approx`` in the same pass as the moments.
     """
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
-        q = (F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy) if approx
-             else F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))))
         aggs += [F.count(x).alias(f"c{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
-                 F.min(x).alias(f"lo{i}"), q.alias(f"q{i}"), F.max(x).alias(f"hi{i}")]
+                 F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
+        if approx:
+            aggs.append(F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy).alias(f"q{i}"))
     wide = clean.agg(*aggs)
+    if not approx:
+        from hostlens.operators.quantiles import exact_quartiles
+        first = wide.first()
+        quart = exact_quartiles(_stack(clean, cols), {c: first[f"c{i}"] for i, c in enumerate(cols)})
+        spark = clean.sparkSession
+        qdf = spark.createDataFrame([(c, *quart.get(c, [None] * 3)) for c in cols],
+                                    "metric string, p25 double, p50 double, p75 double")
+        rows = [F.struct(F.lit(c).alias("metric"), F.col(f"c{i}").alias("count"),
+                         F.col(f"m{i}").alias("mean"), F.col(f"s{i}").alias("std"),
+                         F.col(f"lo{i}").alias("min"), F.col(f"hi{i}").alias("max"))
+                for i, c in enumerate(cols)]
+        return (_unpivot(wide, rows).join(F.broadcast(qdf), "metric")
+                .select("metric", "count", "mean", "std", "min", "p25", "p50", "p75", "max"))
     rows = [F.struct(F.lit(c).alias("metric"), F.col(f"c{i}").alias("count"),
                      F.col(f"m{i}").alias("mean"), F.col(f"s{i}").alias("std"),
                      F.col(f"lo{i}").alias("min"), F.col(f"q{i}")[0].alias("p25"),

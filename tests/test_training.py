@@ -50,3 +50,17 @@ def test_describe_and_histogram_match_numpy(spark):
     assert h["n"].tolist() == counts.tolist()
     const = profile.histogram(spark.createDataFrame([(7.0,), (7.0,)], "v double"), "v", 50).toPandas()
     assert const["n"].sum() == 2 and np.isclose(const["bin_lo"].min(), 6.5)
+
+
+def test_exact_order_statistics_by_refinement(spark):
+    from hostlens.operators.quantiles import order_statistics
+    rng = np.random.default_rng(5)
+    a = rng.normal(size=4000)
+    b = np.repeat([1.0, 2.0, 3.0], 700)
+    long = spark.createDataFrame(pd.DataFrame({"metric": ["a"] * len(a) + ["b"] * len(b),
+                                               "value": np.concatenate([a, b])}))
+    wanted = [("a", 0), ("a", 1999), ("a", 3999), ("b", 699), ("b", 700), ("b", 2099)]
+    got = order_statistics(long, wanted, collect_limit=40, splits=8)
+    sa = np.sort(a)
+    assert got[("a", 0)] == sa[0] and got[("a", 1999)] == sa[1999] and got[("a", 3999)] == sa[3999]
+    assert (got[("b", 699)], got[("b", 700)], got[("b", 2099)]) == (1.0, 2.0, 3.0)
