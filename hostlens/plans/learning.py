@@ -70,9 +70,12 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def target_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from hostlens.operators.quantiles import exact_quartiles
     rows = training_rows(spark, data_dir).select("seq", "target").dropDuplicates(["seq"])
-    return rows.agg(F.count(F.lit(1)).alias("n"), F.avg("target").alias("mean"),
-                    F.percentile("target", 0.5).alias("median"))
+    first = rows.agg(F.count(F.lit(1)).alias("n"), F.count("target").alias("k"), F.avg("target").alias("mean")).first()
+    long = rows.select(F.lit("target").alias("metric"), F.col("target").cast("double").alias("value"))
+    median = exact_quartiles(long, {"target": first["k"]}, qs=(0.5,))["target"][0] if first["k"] else None
+    return spark.createDataFrame([(first["n"], first["mean"], median)], "n bigint, mean double, median double")
 
 
 def deviation_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
