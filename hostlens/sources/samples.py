@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hostlens.functions.columns import pin
 from hostlens.functions.timeparse import parse_sample_time
 
 # Reject reasons, first matching rule wins.
@@ -86,7 +85,7 @@ def reject_reason(agent_id: Column, ts: Column, metrics: Column) -> Column:
 
 def checked_samples(raw: DataFrame) -> DataFrame:
     """Landed samples with parsed time ``ts`` and reject ``reason`` (copies still present)."""
-    parsed = pin(raw, {"ts": parse_sample_time(F.col("timestamp"))})
+    parsed = raw.withColumn("ts", parse_sample_time(F.col("timestamp")))
     return parsed.withColumn("reason", reject_reason(F.col("agent_id"), F.col("ts"), F.col("metrics")))
 
 
