@@ -47,3 +47,8 @@ def newest_predictor_weights_vs_previous(spark: SparkSession, data_dir: str) ->
 def request_model_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     return reg.model_selection(_t(spark, data_dir, "api_requests"), _t(spark, data_dir, "model_versions"),
                                _t(spark, data_dir, "champion_events"))
+
+
+def version_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from hostlens.operators.models import model_info
+    return model_info(_t(spark, data_dir, "model_versions"), _t(spark, data_dir, "model_weights"))

@@ -177,3 +177,9 @@ def merged_flat(spark: SparkSession, data_dir: str, cutoff: str = "2026-03-06 00
     cut_ts = F.timestamp_micros(F.lit(utc_micros(cutoff)))
     existing = flat_snapshot(flat.filter(F.col("received_at") < cut_ts))
     return merge_flat(existing, flat.filter(F.col("received_at") >= cut_ts))
+
+
+def first_landed_samples(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+    """The first n landed samples by landing sequence, as stored."""
+    from hostlens.sources.json_source import sample_head
+    return sample_head(read_table(spark, data_dir, "metric_samples"), n)
