@@ -104,17 +104,22 @@ def describe(clean: DataFrame, cols: Sequence[str] = DESCRIBED, approx: bool = F
 
 
 def describe_by_agent(clean: DataFrame,
-                      cols: Sequence[str] = ("cpu_usage_percent", "memory_usage_percent")) -> DataFrame:
+                      cols: Sequence[str] = ("cpu_usage_percent", "memory_usage_percent"),
+                      cut=None) -> DataFrame:
     """Per agent and metric: count, mean, std (n-1), min, median, max.
 
-    Aggregates combine map-side, so a hot agent's rows are summarised by many
-    tasks before one task merges the partial states.
+    Moments combine map-side; exact medians come from a range-partitioned ranking
+    (``quantiles.grouped_medians``), so a hot agent spreads over many tasks.
     """
+    from hostlens.operators.quantiles import grouped_medians
     long = _stack(clean, cols, ["agent_id"])
     v = F.col("value")
-    return long.groupBy("agent_id", "metric").agg(
+    moments = long.groupBy("agent_id", "metric").agg(
         F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"), F.percentile(v, 0.5).alias("p50"), F.max(v).alias("max"))
+        F.min(v).alias("min"), F.max(v).alias("max"))
+    medians = grouped_medians(long, ["agent_id", "metric"], cut=cut)
+    return (moments.join(medians, ["agent_id", "metric"], "left")
+            .select("agent_id", "metric", "count", "mean", "std", "min", F.col("median").alias("p50"), "max"))
 
 
 def completeness(flat: DataFrame) -> DataFrame:

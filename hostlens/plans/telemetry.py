@@ -72,7 +72,7 @@ def approximate_metric_description(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def agent_usage_description(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.describe_by_agent(stages.clean_rows(spark, data_dir))
+    return profile.describe_by_agent(stages.clean_rows(spark, data_dir), cut=stages.cut(spark))
 
 
 def cpu_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

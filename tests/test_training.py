@@ -64,3 +64,18 @@ def test_exact_order_statistics_by_refinement(spark):
     sa = np.sort(a)
     assert got[("a", 0)] == sa[0] and got[("a", 1999)] == sa[1999] and got[("a", 3999)] == sa[3999]
     assert (got[("b", 699)], got[("b", 700)], got[("b", 2099)]) == (1.0, 2.0, 3.0)
+
+
+def test_grouped_medians_with_a_hot_group(spark):
+    from hostlens.operators.quantiles import grouped_medians
+    from hostlens.plans.stages import cut
+    rng = np.random.default_rng(9)
+    parts = [pd.DataFrame({"g": "hot", "value": rng.normal(size=5000)})]
+    for i in range(30):
+        parts.append(pd.DataFrame({"g": f"g{i}", "value": rng.integers(0, 5, size=int(rng.integers(1, 40))).astype(float)}))
+    pdf = pd.concat(parts, ignore_index=True)
+    pdf.loc[3, "value"] = np.nan
+    got = grouped_medians(spark.createDataFrame(pdf), ["g"], cut=cut(spark), partitions=7).toPandas()
+    want = pdf.dropna().groupby("g")["value"].median()
+    got = got.set_index("g")["median"].sort_index()
+    assert np.allclose(got.to_numpy(), want.sort_index().to_numpy())
