@@ -6,18 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def pearson(x: Column, y: Column) -> Column:
-    """Pearson correlation over rows where both are non-null; null when either is constant.
-
-    Built from Spark's stable co-moment aggregates, with ``try_divide`` so a zero
-    variance gives null instead of failing the query.
-    """
-    both = x.isNotNull() & y.isNotNull()
-    xs, ys = F.when(both, x), F.when(both, y)
-    denom = F.sqrt(F.var_pop(xs) * F.var_pop(ys))
-    return F.try_divide(F.covar_pop(xs, ys), F.when(denom > 0, denom))
-
-
 def column_means(df, cols: dict) -> dict:
     """Count and mean of each named expression over its non-null values (one pass)."""
     aggs = []

@@ -6,8 +6,9 @@ agent, which may hold a large share of all rows, into one task. Instead:
 
 * ``time_slices`` cuts every series into time slices of about ``rows_per_slice``
   rows (one slice for a small agent, many for a hot one);
-* ``rank_in_series`` gives every row its 1-based rank in its whole series from a
-  window inside the slice plus the row count of earlier slices (a small table);
+* ``running_totals`` / ``ranked_series`` give running sums and every row's 1-based
+  rank in its whole series from a window inside the slice plus the totals of
+  earlier slices (a small table);
 * ``halo_blocks`` regroups rows into fixed blocks of ranks and copies the last
   ``back`` rows of each block into the next one (and the first ``forward`` rows
   into the previous one), so windows that look a bounded number of rows back or
@@ -62,20 +63,6 @@ def time_slices(df: DataFrame, keys: Sequence[str], ts: str = "ts",
             .drop("_t0", "_width"))
 
 
-def rank_in_series(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                   slice_col: str = SLICE) -> DataFrame:
-    """Add ``_rank``: 1-based position of the row in its series ordered by ``order``."""
-    w = Window.partitionBy(*keys, slice_col).orderBy(*order)
-    local = df.withColumn("_local", F.row_number().over(w))
-    counts = df.groupBy(*keys, slice_col).agg(F.count(F.lit(1)).alias("_cnt"))
-    before = Window.partitionBy(*keys).orderBy(slice_col).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (counts.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
-               .drop("_cnt"))
-    out = local.join(offsets, [*keys, slice_col]) if keys or slice_col else local
-    return out.withColumn(RANK, (F.col("_offset") + F.col("_local")).cast("long")).drop(
-        "_offset", "_local")
-
-
 def halo_blocks(df: DataFrame, block_rows: int, back: int, forward: int = 0,
                 rank: str = RANK) -> DataFrame:
     """Add ``_block`` and ``_own``; copy the last ``back`` rows of each block into the

@@ -46,10 +46,6 @@ def is_object(v: Column) -> Column:
     return v.isNotNull() & (kind(v) == "OBJECT")
 
 
-def is_json_null(v: Column) -> Column:
-    return v.isNotNull() & F.is_variant_null(v)
-
-
 def parsed_bodies(posts: DataFrame) -> DataFrame:
     """Posts with ``doc`` (parsed body or null), ``shape``, ``unwrapped`` and its kind."""
     parsed = pin(posts, {"doc": F.try_parse_json(F.col("body"))})
