@@ -63,28 +63,31 @@ def scaler_stats(rows: DataFrame, feats: Sequence[str]) -> DataFrame:
     return rows.sparkSession.createDataFrame(out, "feature string, mean double, std double")
 
 
-def scaled_wide(rows: DataFrame, stats: DataFrame, feats: Sequence[str]) -> DataFrame:
-    """seq, agent_id, ts, target and one standard-scaled column per feature.
+def stats_map(stats: DataFrame) -> dict[str, tuple[float, float]]:
+    """{feature: (mean, std)} from a scaler table (one row per feature, bounded)."""
+    return {r["feature"]: (r["mean"], r["std"]) for r in stats.collect()}
 
-    The statistics are one small row per feature, pivoted to one row and
-    broadcast (its size is fixed by the feature count).
-    """
-    one = stats.groupBy().pivot("feature", list(feats)).agg(
-        F.first(F.struct("mean", "std")))
-    cols = [((finite(F.col(f)) - F.col(f"`_s_{f}`.mean")) / F.col(f"`_s_{f}`.std")).alias(f) for f in feats]
-    one = one.select(*[F.col(f"`{f}`").alias(f"_s_{f}") for f in feats])
-    return rows.crossJoin(F.broadcast(one)).select("seq", "agent_id", "ts", "target", *cols)
+
+def standardised(feature: str, mean: float | None, std: float | None) -> Column:
+    """(x - mean) / std of the finite value, with the fitted numbers as literals."""
+    if mean is None or std is None:
+        return F.lit(None).cast("double")
+    return (finite(F.col(feature)) - F.lit(float(mean))) / F.lit(float(std))
+
+
+def scaled_wide(rows: DataFrame, stats: DataFrame, feats: Sequence[str]) -> DataFrame:
+    """seq, agent_id, ts, target and one standard-scaled column per feature."""
+    m = stats_map(stats)
+    return rows.select("seq", "agent_id", "ts", "target",
+                       *[standardised(f, *m.get(f, (None, None))).alias(f) for f in feats])
 
 
 def training_long(rows: DataFrame, stats: DataFrame, feats: Sequence[str]) -> DataFrame:
     """One row per (seq, feature): raw and scaled value, from one projection of the rows."""
-    one = stats.groupBy().pivot("feature", list(feats)).agg(F.first(F.struct("mean", "std")))
-    one = one.select(*[F.col(f"`{f}`").alias(f"_s_{f}") for f in feats])
+    m = stats_map(stats)
     cells = F.array(*[F.struct(F.lit(f).alias("feature"), finite(F.col(f)).alias("raw_value"),
-                               ((finite(F.col(f)) - F.col(f"`_s_{f}`.mean")) / F.col(f"`_s_{f}`.std"))
-                               .alias("scaled_value")) for f in feats])
-    return (rows.crossJoin(F.broadcast(one))
-            .select("seq", "agent_id", "ts", "target", F.explode(cells).alias("c"))
+                               standardised(f, *m.get(f, (None, None))).alias("scaled_value")) for f in feats])
+    return (rows.select("seq", "agent_id", "ts", "target", F.explode(cells).alias("c"))
             .select("seq", "agent_id", "ts", "target", "c.feature", "c.raw_value", "c.scaled_value"))
 
 
@@ -168,16 +171,16 @@ def corr_matrix(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def explain_topn(rows: DataFrame, feats: Sequence[str], n: int = 5) -> DataFrame:
     """Per row, the n features deviating most from the population, in standard deviations."""
-    stats = scaler_stats(rows, feats)
-    one = stats.groupBy().pivot("feature", list(feats)).agg(F.first(F.struct("mean", "std")))
-    one = one.select(*[F.col(f"`{f}`").alias(f"_s_{f}") for f in feats])
+    m = stats_map(scaler_stats(rows, feats))
     items = []
     for f in feats:
         x = finite(F.col(f))
-        dev = F.abs(x - F.col(f"`_s_{f}`.mean")) / F.col(f"`_s_{f}`.std")
+        mean, std = m[f]
+        if mean is None:
+            continue
+        dev = F.abs(x - F.lit(float(mean))) / F.lit(float(std))
         items.append(F.when(x.isNotNull(), F.struct((-dev).alias("k"), F.lit(f).alias("feature"),
                                                     x.alias("value"), dev.alias("deviation"))))
     ranked = F.slice(F.sort_array(F.filter(F.array(*items), lambda e: e.isNotNull())), 1, n)
-    return (rows.crossJoin(F.broadcast(one))
-            .select("seq", F.posexplode(ranked).alias("rank", "e"))
+    return (rows.select("seq", F.posexplode(ranked).alias("rank", "e"))
             .select("seq", (F.col("rank") + 1).cast("int").alias("rank"), "e.feature", "e.value", "e.deviation"))
