@@ -55,10 +55,14 @@ def order_statistics(long: DataFrame, wanted: dict[tuple[str, int], None] | list
                 small.append((key, conds[i]))
             else:
                 split.append((key, conds[i]))
+        # Targets of one metric that share a range share one fetch.
+        fetched: dict = {}
         for key, cond in small:
-            _, _, below = todo.pop(key)
-            vals = sorted(r[0] for r in data.filter(cond).select("value").collect())
-            found[key] = vals[key[1] - below]
+            lo, hi, below = todo.pop(key)
+            rng = (key[0], lo, hi)
+            if rng not in fetched:
+                fetched[rng] = sorted(r[0] for r in data.filter(cond).select("value").collect())
+            found[key] = fetched[rng][key[1] - below]
         if not split:
             continue
         cuts_aggs = [F.percentile_approx(F.when(c, F.col("value")), [j / splits for j in range(1, splits)], 10000)
