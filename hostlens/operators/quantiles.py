@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,8 +63,9 @@ def order_statistics(long: DataFrame, wanted: dict[tuple[str, int], None] | list
             lo, hi, below = todo.pop(key)
             rng = (key[0], lo, hi)
             if rng not in fetched:
-                fetched[rng] = sorted(r[0] for r in data.filter(cond).select("value").collect())
-            found[key] = fetched[rng][key[1] - below]
+                values = data.filter(cond).select("value").toPandas()["value"].to_numpy(dtype=float)
+                fetched[rng] = np.sort(values)
+            found[key] = float(fetched[rng][key[1] - below])
         if not split:
             continue
         cuts_aggs = [F.percentile_approx(F.when(c, F.col("value")), [j / splits for j in range(1, splits)], 10000)
