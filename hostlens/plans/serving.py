@@ -34,3 +34,21 @@ def latest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     intercept, coefs = sv.version_weights(weights, vid)
     latest = latest_per_agent(_with_cores(spark, data_dir))
     return sv.forecast_with_interval(latest, vid, intercept, coefs, versions)
+
+
+def request_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CPU forecast for each predict request from the agent's latest feature row at or
+    before the request time, with the champion linear predictor and its interval."""
+    from hostlens.operators.features import FEATURE_COLUMNS
+    weights = read_table(spark, data_dir, "model_weights")
+    versions = read_table(spark, data_dir, "model_versions")
+    events = read_table(spark, data_dir, "champion_events")
+    vid = sv.champion_linear_version(weights, versions, events)
+    intercept, coefs = sv.version_weights(weights, vid)
+    requests = (read_table(spark, data_dir, "api_requests")
+                .filter(F.col("endpoint").isin("predict_cpu", "predict_enhanced") & (F.size("agent_ids") >= 1))
+                .select("request_id", F.col("agent_ids")[0].alias("agent_id"), F.col("requested_at").alias("at")))
+    rows = _with_cores(spark, data_dir)
+    cols = [c for c in FEATURE_COLUMNS if c != "agent_id"] + ["per_cpu"]
+    latest = sv.as_of_rows(rows, requests, cols)
+    return sv.forecast_with_interval(latest, vid, intercept, coefs, versions)

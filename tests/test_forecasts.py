@@ -54,3 +54,18 @@ def test_regions_and_trend(spark):
                     F.col("score").alias("predicted_cpu"))
     trend = {r["forecast_id"]: r["label"] for r in fc.prediction_trend(log, rows_per_slice=3).collect()}
     assert trend[0] is None and trend[1] == "up" and trend[3] == "down" and trend[8] == "flat"
+
+
+def test_as_of_rows_match_brute_force(spark, small_dir):
+    from hostlens.operators.serving import as_of_rows
+    feats = stages.feature_rows(spark, small_dir)
+    req = (read_table(spark, small_dir, "api_requests").filter(F.size("agent_ids") >= 1)
+           .select("request_id", F.col("agent_ids")[0].alias("agent_id"), F.col("requested_at").alias("at")))
+    got = as_of_rows(feats, req, ["seq", "ts"], rows_per_slice=50).toPandas().set_index("request_id")
+    f = feats.select("agent_id", "seq", "ts").toPandas()
+    for _, q in req.toPandas().iterrows():
+        cand = f[(f["agent_id"] == q["agent_id"]) & (f["ts"] <= q["at"])]
+        if len(cand):
+            assert got.loc[q["request_id"], "seq"] == cand.sort_values(["ts", "seq"]).iloc[-1]["seq"]
+        else:
+            assert q["request_id"] not in got.index
