@@ -46,7 +46,7 @@ def cut(spark: SparkSession):
 
 
 def _stage(spark: SparkSession, key: tuple, build) -> DataFrame:
-    full = (id(spark), *key)
+    full = (spark.sparkContext.applicationId, *key)
     if full not in _CACHE:
         _CACHE[full] = build()
     return _CACHE[full]
