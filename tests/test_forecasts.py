@@ -69,3 +69,18 @@ def test_as_of_rows_match_brute_force(spark, small_dir):
             assert got.loc[q["request_id"], "seq"] == cand.sort_values(["ts", "seq"]).iloc[-1]["seq"]
         else:
             assert q["request_id"] not in got.index
+
+
+def test_forecast_intervals(spark):
+    from hostlens.operators.serving import forecast_with_interval
+    from hostlens.sources.tables import MODEL_VERSIONS
+    # Made-up registry row and feature rows for the test.
+    versions = spark.createDataFrame(
+        [("v1", "cpu_predictor", "p", "p", 1, "h", None, None, {"test_mae": "4.0"})], MODEL_VERSIONS)
+    latest = spark.createDataFrame([("a", 1, 10.0), ("b", 2, 99.0)], "agent_id string, seq long, x double") \
+        .withColumn("ts", F.timestamp_seconds("seq"))
+    adaptive = {r["agent_id"]: r for r in forecast_with_interval(latest, "v1", 1.0, {"x": 1.0}, versions).collect()}
+    assert adaptive["a"]["predicted_cpu"] == 11.0 and adaptive["a"]["lower"] == 5.0 and adaptive["a"]["upper"] == 17.0
+    assert adaptive["b"]["upper"] == 100.0
+    fixed = {r["agent_id"]: r for r in forecast_with_interval(latest, "v1", 1.0, {"x": 1.0}, versions, 5.0).collect()}
+    assert fixed["a"]["lower"] == 6.0 and fixed["a"]["upper"] == 16.0
