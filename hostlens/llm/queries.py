@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hostlens.llm import lengths, packing, quality
-from hostlens.llm.common import read_table, saved
+from hostlens.llm import captures, languages, lengths, near_duplicates, packing, quality, repeats, toxicity
+from hostlens.llm.common import id_remainder, read_table, saved, shared_folder
 from hostlens.llm.encoding import tokenizer_file
 
 
@@ -19,3 +19,38 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def context_totals(spark: SparkSession, folder: str) -> DataFrame:
     return lengths.length_histogram(saved(lengths.token_lengths(read_table(spark, folder, "documents"), tokenizer_file())))
+
+
+def identified_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Fitted without the documents of remainder 2 of 4."""
+    docs = read_table(spark, folder, "documents")
+    model = languages.fit_languages(docs.where(id_remainder("doc_id", 4) != 2))
+    found = languages.identify_languages(docs, model)
+    return found.select("doc_id", (id_remainder("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, folder: str) -> toxicity.ToxicityModel:
+    """Fitted without the documents of remainder 0 of 5."""
+    labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
+    learn = docs.where(id_remainder("doc_id", 5) != 0).select("doc_id", "text", "lang")
+    return toxicity.fit_toxicity(learn.join(labels, "doc_id"), languages.fit_languages(learn))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    docs = read_table(spark, folder, "documents")
+    scored = toxicity.score_toxicity(docs, toxicity_model(spark, docs, folder))
+    return scored.select("doc_id", (id_remainder("doc_id", 5) == 0).alias("held_out"), "score", "predicted")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archives and index go to the shared folder of the session."""
+    records = captures.archive_pages(read_table(spark, folder, "pages"), shared_folder(spark))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    return repeats.find_repeats(read_table(spark, folder, "documents")).drop("repeats")
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    return near_duplicates.group_near_duplicates(read_table(spark, folder, "documents"))

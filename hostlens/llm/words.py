@@ -117,3 +117,15 @@ def window_starts(first: np.ndarray, size: int) -> np.ndarray:
     counts = np.diff(first)
     ends = np.repeat(first[1:], counts)
     return np.arange(first[-1]) + size <= ends
+
+
+def whole_hashes(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Two 64-bit hashes of each text's words in order; both are 0 for a text without words."""
+    place = (np.arange(len(words.hashes)) - np.repeat(words.first[:-1], words.counts)).astype(np.uint64)
+    out = np.zeros((2, len(words.first) - 1), np.uint64)
+    full = words.counts > 0
+    if full.any():
+        for k in (0, 1):
+            one = mix(words.hashes + (place * np.uint64(2) + np.uint64(k)) * _M1)
+            out[k, full] = np.add.reduceat(one, words.first[:-1][full])
+    return out[0], out[1]
