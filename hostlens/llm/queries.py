@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hostlens.llm import captures, languages, lengths, near_duplicates, packing, quality, repeats, toxicity
+from hostlens.llm import captures, language_model, languages, leaks, lengths, near_duplicates, packing, quality, repeats, toxicity
 from hostlens.llm.common import id_remainder, read_table, saved, shared_folder
 from hostlens.llm.encoding import tokenizer_file
 
@@ -54,3 +54,14 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.group_near_duplicates(read_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    return leaks.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Learned without the documents of remainder 1 of 5."""
+    scored = language_model.score_documents(read_table(spark, folder, "documents"), id_remainder("doc_id", 5) != 1)
+    return scored.select("doc_id", (id_remainder("doc_id", 5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
