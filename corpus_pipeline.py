@@ -1,3 +1,59 @@
-"""From raw documents to packed training sequences, one saved stage after another."""
+"""From raw documents to packed training sequences.
 
-STAGES = []
+Each stage takes all documents that the one before kept, and all but the last return
+documents in the same columns. ``run`` writes every stage's result to the session's
+shared folder and reads it again for the next stage.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hostlens.llm import leaks, near_duplicates, packing, repeats, toxicity
+from hostlens.llm.common import read_table, saved
+from hostlens.llm.encoding import tokenizer_file
+from hostlens.llm.queries import toxicity_model
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that the classifier calls toxic go."""
+    scored = toxicity.score_toxicity(docs, toxicity_model(spark, docs, sf_dir))
+    return docs.join(scored.where("predicted = 1").select(F.col("doc_id").alias("_id")), F.col("doc_id") == F.col("_id"), "left_anti")
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Of each group of near duplicates the document with the smallest id stays."""
+    return near_duplicates.keep_one_of_each(docs, near_duplicates.group_near_duplicates(docs))
+
+
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Passages of 35 words or more that occur elsewhere too are cut out; ``n_chars`` follows the new text."""
+    left = repeats.cut_repeats(docs, repeats.find_repeats(docs))
+    return left.withColumn("n_chars", F.when(F.col("text").isNotNull(), F.length("text").cast("long")).otherwise(F.col("n_chars")))
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item go."""
+    return leaks.drop_leaks(docs, leaks.find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
+
+
+def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Where each document's pieces lie in sequences of 2048 tokens."""
+    return packing.pack_documents(docs, tokenizer_file())
+
+
+STAGES = [
+    ("toxicity", drop_toxic),
+    ("near_duplicates", drop_near_duplicates),
+    ("repeated_passages", cut_repeated_passages),
+    ("benchmark_leaks", drop_benchmark_leaks),
+    ("packing", pack),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    docs = read_table(spark, sf_dir, "documents")
+    for _, stage in STAGES:
+        docs = saved(stage(spark, docs, sf_dir))
+    return docs
