@@ -240,7 +240,8 @@ def group_near_duplicates(docs: DataFrame, least: float = 0.8, bands: int = 14,
                .agg(F.sort_array(F.collect_list("doc_id")).alias("members")).where(F.size("members") > 1)
                .groupBy("members").count())
     of = saved(members.select(F.xxhash64("members").alias("block"), F.explode("members").alias("doc_id")))
-    blocks = (of.join(signed.select("doc_id", "shingles"), "doc_id")
+    # the list of members grows with the input, so it is never broadcast
+    blocks = (of.hint("merge").join(signed.select("doc_id", "shingles"), "doc_id")
               .repartition("block").sortWithinPartitions("block", "doc_id"))
     classes = join_links(saved(_links(blocks, weights, least)))
     held = holders.join(classes, "doc_id", "left").select(*whole, F.coalesce("class_id", "doc_id").alias("class_id"))
