@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostlens.llm import leaks, near_duplicates, packing, repeats, toxicity
-from hostlens.llm.common import read_table, saved
+from hostlens.llm.common import read_table, saved, with_ids
 from hostlens.llm.encoding import tokenizer_file
 from hostlens.llm.queries import toxicity_model
 
@@ -19,7 +19,7 @@ from hostlens.llm.queries import toxicity_model
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier calls toxic go."""
     scored = toxicity.score_toxicity(docs, toxicity_model(spark, docs, sf_dir))
-    return docs.join(scored.where("predicted = 1").select(F.col("doc_id").alias("_id")), F.col("doc_id") == F.col("_id"), "left_anti")
+    return with_ids(docs, scored.where("predicted = 1"), present=False)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -44,6 +44,12 @@ def saved(df: DataFrame, compression: str = "zstd") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id", present: bool = True) -> DataFrame:
+    """The rows whose id is (or is not) in the ``doc_id`` column of ``ids``, whatever else either table has."""
+    chosen = ids.select(F.col("doc_id").alias("_chosen"))
+    return docs.join(chosen, docs[id_col] == chosen["_chosen"], "left_semi" if present else "left_anti")
+
+
 def id_remainder(doc_id: str | Column, divisor: int) -> Column:
     """crc32 of the id's decimal text, modulo ``divisor``: a split that never changes."""
     column = F.col(doc_id) if isinstance(doc_id, str) else doc_id

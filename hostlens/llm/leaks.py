@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hostlens.llm.common import slices
+from hostlens.llm.common import slices, with_ids
 from hostlens.llm.words import mix, text_bytes
 
 Q = 12
@@ -167,4 +167,4 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.05,
 
 def drop_leaks(docs: DataFrame, leaks: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The documents that hold no benchmark item, in their own columns."""
-    return docs.join(leaks.select(F.col("doc_id").alias("_id")), docs[id_col] == F.col("_id"), "left_anti")
+    return with_ids(docs, leaks, id_col, present=False)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hostlens.llm.common import saved, slices
+from hostlens.llm.common import saved, slices, with_ids
 from hostlens.llm.words import Words, mix, split_words, whole_hashes, window_hashes, window_starts
 
 SHINGLE_WORDS = 5
@@ -251,5 +251,4 @@ def group_near_duplicates(docs: DataFrame, least: float = 0.8, bands: int = 14,
 
 def keep_one_of_each(docs: DataFrame, classes: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The documents with the smallest id of their class, in their own columns."""
-    first = classes.where("doc_id = class_id").select(F.col("doc_id").alias("_id"))
-    return docs.join(first, docs[id_col] == F.col("_id"), "left_semi")
+    return with_ids(docs, classes.where("doc_id = class_id"), id_col)

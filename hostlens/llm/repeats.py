@@ -175,6 +175,6 @@ def cut_repeats(docs: DataFrame, repeats: DataFrame, id_col: str = "doc_id", tex
                .join(partly, F.col("_of") == F.col("_id")).select("_id", "_text", "_repeats")
                .mapInArrow(cut, "_id long, _text string"))
     state = found.select("_id", (F.col("n_removed") == F.col("n_words")).alias("_gone")).join(changed, "_id", "left")
-    new = {text_col: F.coalesce("_text", F.col(text_col))}
-    return (docs.join(state, docs[id_col] == F.col("_id"), "left").where(~F.coalesce("_gone", F.lit(False)))
-            .withColumns(new).select(*docs.columns))
+    new = F.coalesce(state["_text"], docs[text_col]).alias(text_col)
+    return (docs.join(state, docs[id_col] == state["_id"], "left").where(~F.coalesce(state["_gone"], F.lit(False)))
+            .select(*[new if c == text_col else docs[c] for c in docs.columns]))
