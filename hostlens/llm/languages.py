@@ -117,10 +117,10 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     scale = 1 / (x.std(0) + 1e-4)
     mean = x.mean(0)
     x = (x - mean) * scale
-    target = code[label]
-    balance = (1 / np.bincount(label))[label, None] / len(languages)
-    w, b = np.zeros((BUCKETS, code.shape[1])), np.zeros(code.shape[1])
-    rate = 4.0 / np.sqrt(BUCKETS)
+    target = code[label].astype(np.float32)
+    balance = ((1 / np.bincount(label))[label, None] / len(languages)).astype(np.float32)
+    w, b = np.zeros((BUCKETS, code.shape[1]), np.float32), np.zeros(code.shape[1], np.float32)
+    rate = np.float32(4.0 / np.sqrt(BUCKETS))
     for _ in range(passes):
         pull = target * balance / (1 + np.exp(np.clip(target * (x @ w + b), -30, 30)))
         w += rate * (x.T @ pull - 1e-3 * w)

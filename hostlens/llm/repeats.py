@@ -158,23 +158,23 @@ def cut_repeats(docs: DataFrame, repeats: DataFrame, id_col: str = "doc_id", tex
     Texts without repeats stay as they are, character for character; in others the
     words left are joined by single spaces. Documents of which no word is left go.
     """
+    place = docs.columns.index(text_col)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
-            for text, runs in zip(batch.column("_text").to_pylist(), batch.column("_repeats").to_pylist()):
-                words, end, kept = text.encode().split(), 0, []
-                for run in runs:
-                    kept += words[end:run["first"]]
-                    end = run["end"]
-                texts.append(b" ".join(kept + words[end:]).decode())
-            yield pa.RecordBatch.from_arrays([batch.column("_id"), pa.array(texts, pa.string())], ["_id", "_text"])
-
-    found = repeats.where("n_removed > 0").select(F.col("doc_id").alias("_id"), "n_words", "n_removed", F.col("repeats").alias("_repeats"))
-    partly = found.where("n_removed < n_words")
-    changed = (docs.select(F.col(id_col).alias("_of"), F.col(text_col).alias("_text"))
-               .join(partly, F.col("_of") == F.col("_id")).select("_id", "_text", "_repeats")
-               .mapInArrow(cut, "_id long, _text string"))
-    state = found.select("_id", (F.col("n_removed") == F.col("n_words")).alias("_gone")).join(changed, "_id", "left")
-    new = F.coalesce(state["_text"], docs[text_col]).alias(text_col)
-    return (docs.join(state, docs[id_col] == state["_id"], "left").where(~F.coalesce(state["_gone"], F.lit(False)))
-            .select(*[new if c == text_col else docs[c] for c in docs.columns]))
+            columns = batch.columns[:-1]
+            texts = columns[place].to_pylist()
+            for i, runs in enumerate(batch.columns[-1].to_pylist()):
+                if runs:
+                    words, end, kept = texts[i].encode().split(), 0, []
+                    for run in runs:
+                        kept += words[end:run["first"]]
+                        end = run["end"]
+                    texts[i] = b" ".join(kept + words[end:]).decode()
+            columns[place] = pa.array(texts, columns[place].type)
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    names, schema = docs.columns, docs.schema
+    found = repeats.where("n_removed > 0").select(F.col("doc_id").alias("_id"), "repeats", (F.col("n_removed") == F.col("n_words")).alias("_gone"))
+    joined = docs.join(found, docs[id_col] == found["_id"], "left").where(~F.coalesce(found["_gone"], F.lit(False)))
+    return joined.select(*[docs[c].alias(f"c{i}") for i, c in enumerate(names)], found["repeats"].alias("runs")).mapInArrow(cut, schema)

@@ -20,7 +20,7 @@ from hostlens.llm.common import sample_by_class, slices
 from hostlens.llm.languages import LanguageModel
 from hostlens.llm.words import hash_spans, split_words
 
-BUCKET_BITS = 17
+BUCKET_BITS = 16
 WIDTHS = (1, 2, 3)
 
 
@@ -113,7 +113,7 @@ def fit_toxicity(docs: DataFrame, languages: LanguageModel, text_col: str = "tex
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             pieces, first = word_pieces(batch.column("text"))
-            raw = [pieces[a:b].astype("<u4").tobytes() for a, b in zip(first[:-1], first[1:])]
+            raw = [pieces[a:b].astype("<u2").tobytes() for a, b in zip(first[:-1], first[1:])]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("label"), pa.array(languages.predict(batch.column("text"))[0]),
                  pa.array(raw, pa.binary())], ["id", "label", "lang", "pieces"])
@@ -128,10 +128,10 @@ def fit_toxicity(docs: DataFrame, languages: LanguageModel, text_col: str = "tex
         nothing = [np.zeros((size, w * count), np.float32) for w in WIDTHS]
         return ToxicityModel(np.zeros((1 << BUCKET_BITS, size), np.float32), nothing, np.zeros(3 * count),
                              np.zeros(3 * count + 1), np.full(known, 0.01), languages)
-    texts = [np.frombuffer(r["pieces"], "<u4").reshape(-1, 2).astype(np.int64) for r in sample]
+    texts = [np.frombuffer(r["pieces"], "<u2").reshape(-1, 2) for r in sample]
     cut = len(texts) - len(texts) // 5
     lengths = np.array([len(t) for t in texts])
-    table, filters = _start(np.concatenate(texts[:cut]), np.repeat(np.arange(cut), lengths[:cut]), toxic[:cut], size, count, rng)
+    table, filters = _start(np.concatenate(texts[:cut]).astype(np.int64), np.repeat(np.arange(cut), lengths[:cut]), toxic[:cut], size, count, rng)
     top = np.append(rng.normal(0, 0.1, 3 * count), 0.0)
     top[[0, count, 2 * count]] += 1
     model = ToxicityModel(table, filters, np.zeros(3 * count, np.float32), top, np.zeros(known), languages)
