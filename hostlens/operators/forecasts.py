@@ -11,7 +11,6 @@ from hostlens.operators.series import RANK, SLICE, previous_row, ranked_series,
 
 # Shift applied before summing squares of CPU percentages, the middle of their
 # valid range, which keeps the running variance free of cancellation.
-CPU_CENTER = 50.0
 
 
 def actual_vs_predicted(forecasts: DataFrame, clean: DataFrame) -> DataFrame:
@@ -76,21 +75,25 @@ def zscore_anomaly(forecasts: DataFrame, clean: DataFrame,
     Forecasts are merged into the agent's sample series as marker rows placed
     after all samples at or before ``feature_ts``; running count, sum and sum of
     squares then give the history's mean and sample deviation at each marker, an
-    as-of join done with one ordered pass.
+    as-of join done with one ordered pass. Sums are of distances from the agent's
+    first reading, so a constant history has a deviation of exactly 0.
     """
-    x = F.col("cpu_usage_percent") - F.lit(CPU_CENTER)
+    x = F.col("cpu_usage_percent")
+    first = clean.filter(x.isNotNull()).groupBy("agent_id").agg(F.min_by(x, F.struct("ts", "seq")).alias("_base"))
     samples = clean.select("agent_id", "ts", F.lit(0).alias("_marker"), F.col("seq").alias("_tie"),
-                           x.alias("_x"), F.lit(None).cast("long").alias("forecast_id"),
+                           x.alias("_cpu"), F.lit(None).cast("long").alias("forecast_id"),
                            F.lit(None).cast("double").alias("predicted_cpu"))
     marks = (forecasts.filter(F.col("predicted_cpu").isNotNull())
              .select("agent_id", F.col("feature_ts").alias("ts"), F.lit(1).alias("_marker"),
-                     F.col("forecast_id").alias("_tie"), F.lit(None).cast("double").alias("_x"),
+                     F.col("forecast_id").alias("_tie"), F.lit(None).cast("double").alias("_cpu"),
                      "forecast_id", "predicted_cpu"))
-    both = time_slices(samples.unionByName(marks), ["agent_id"], "ts", rows_per_slice)
+    shifted = (samples.unionByName(marks).join(first, "agent_id", "left")
+               .withColumn("_x", F.col("_cpu") - F.col("_base")).drop("_cpu"))
+    both = time_slices(shifted, ["agent_id"], "ts", rows_per_slice)
     sums = {"_n": F.col("_x").isNotNull().cast("long"), "_s1": F.col("_x"), "_s2": F.col("_x") * F.col("_x")}
     run = running_totals(both, ["agent_id"], ["ts", "_marker", "_tie"], sums).filter(F.col("_marker") == 1)
     n = F.col("_n")
-    mean = F.when(n > 0, F.lit(CPU_CENTER) + F.col("_s1") / n)
+    mean = F.when(n > 0, F.col("_base") + F.col("_s1") / n)
     var = F.when(n > 1, F.greatest(F.lit(0.0), (F.col("_s2") - F.col("_s1") * F.col("_s1") / n) / (n - 1)))
     std = F.sqrt(var)
     score = (F.when(std.isNull() | (std == 0), F.lit(0.1))

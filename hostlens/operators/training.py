@@ -36,7 +36,7 @@ def check_features(requested: Sequence[str] | None) -> list[str]:
         return list(TRAINING_FEATURES)
     unknown = [f for f in requested if f not in TRAINING_FEATURES]
     if unknown:
-        raise ValueError(f"Feature columns not found in data: {unknown}")
+        raise ValueError(f"no such training features: {', '.join(unknown)}")
     return list(requested)
 
 

@@ -1,3 +1,5 @@
+import datetime
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -84,3 +86,16 @@ def test_forecast_intervals(spark):
     assert adaptive["b"]["upper"] == 100.0
     fixed = {r["agent_id"]: r for r in forecast_with_interval(latest, "v1", 1.0, {"x": 1.0}, versions, 5.0).collect()}
     assert fixed["a"]["lower"] == 6.0 and fixed["a"]["upper"] == 16.0
+
+
+def test_constant_history_scores_lowest(spark):
+    """Readings made up for the test: whatever the value and length, no spread means 0.1."""
+    t0 = datetime.datetime(2026, 3, 2)
+    clean, forecasts = [], []
+    for a, (value, n) in enumerate([(33.7, 41), (7.7, 41), (0.1, 7), (99.9, 300)]):
+        clean += [(f"a{a}", t0 + datetime.timedelta(seconds=i), 1000 * a + i, value) for i in range(n)]
+        forecasts.append((a, f"a{a}", t0 + datetime.timedelta(hours=1), 50.0))
+    clean = spark.createDataFrame(clean, "agent_id string, ts timestamp, seq long, cpu_usage_percent double")
+    forecasts = spark.createDataFrame(forecasts, "forecast_id long, agent_id string, feature_ts timestamp, predicted_cpu double")
+    rows = fc.zscore_anomaly(forecasts, clean).collect()
+    assert len(rows) == 4 and all(r["std"] == 0 and r["score"] == 0.1 and not r["is_anomaly"] for r in rows)
