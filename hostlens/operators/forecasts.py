@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 from hostlens.config import ROWS_PER_SLICE
 from hostlens.operators.series import RANK, SLICE, previous_row, ranked_series, running_totals, time_slices
 
-# Shift applied before summing squares of CPU percentages, the middle of their
-# valid range, which keeps the running variance free of cancellation.
-
 
 def actual_vs_predicted(forecasts: DataFrame, clean: DataFrame) -> DataFrame:
     """Each forecast with the sample ``horizon_steps`` rows after its base sample.
