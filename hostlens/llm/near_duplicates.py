@@ -6,7 +6,8 @@ shingle, so that a large group of copies doesn't lose weight by its size. Improv
 consistent weighted sampling (Ioffe, 2010) draws samples that two documents share as
 often as their weighted Jaccard similarity says. Documents that share a band of samples
 are compared by their true similarity, in blocks of bounded size, and links join
-documents to classes.
+documents to classes. No pair that shares a band goes uncompared unless both texts
+already hang together.
 """
 
 from __future__ import annotations
@@ -215,6 +216,33 @@ def join_links(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _deal_in_blocks(shared: DataFrame, block: int) -> DataFrame:
+    """``key`` and ``doc_id``: the texts of each band, those of a crowded band at random in blocks of about ``block`` texts."""
+    part = F.pmod(F.xxhash64("doc_id", "band"), F.ceil(F.col("count") / F.lit(block)))
+    return shared.select(F.struct("band", part.alias("part")).alias("key"), "doc_id")
+
+
+def _deal_outsiders(crowded: DataFrame, classes: DataFrame, block: int) -> DataFrame:
+    """``key`` and ``doc_id``: blocks that bring every text outside the largest class of its band together with all texts of the band.
+
+    Texts of the largest class hang together already, so no pair of a band is left out.
+    """
+    known = (crowded.select("band", "doc_id").join(classes, "doc_id", "left")
+             .select("band", "doc_id", F.coalesce("class_id", "doc_id").alias("class_id")))
+    largest = (known.groupBy("band", "class_id").count().groupBy("band")
+               .agg(F.max_by("class_id", F.struct("count", "class_id")).alias("largest"),
+                    F.sum("count").alias("all"), (F.sum("count") - F.max("count")).alias("outside"))
+               .where("outside > 0")
+               .select("band", "largest", F.ceil(F.col("all") / F.lit(block)).alias("parts"),
+                       F.ceil(F.col("outside") / F.lit(block)).alias("groups")))
+    known = known.join(largest, "band")
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    members = known.select("band", "doc_id", F.pmod(F.xxhash64("doc_id"), "parts").alias("part"), every("groups").alias("group"))
+    outside = known.where("class_id <> largest").select(
+        "band", "doc_id", every("parts").alias("part"), F.pmod(F.xxhash64("doc_id"), "groups").alias("group"))
+    return members.union(outside.select(*members.columns)).select(F.struct("band", "part", "group").alias("key"), "doc_id")
+
+
 def group_near_duplicates(docs: DataFrame, least: float = 0.8, bands: int = 14, rows: int = 4, block: int = 128,
                           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id`` and ``class_id``, the smallest id of its class, for every document.
@@ -222,9 +250,10 @@ def group_near_duplicates(docs: DataFrame, least: float = 0.8, bands: int = 14,
     Texts with equal words share a class, texts without words too; a null text is
     alone. Two different texts are linked from a weighted similarity of ``least`` on:
     at 0.8 they meet in some band with a chance of 99.9 percent. Where more than
-    ``block`` texts share a band they are dealt at random into blocks, anew for each
-    band, and all pairs of a block are compared. An empty table gives an empty one;
-    other columns are ignored. Ids must be unique.
+    ``block`` texts share a band they are first compared in random blocks, which joins
+    large groups; then texts that stayed outside the band's largest class are compared
+    with all texts of the band. An empty table gives an empty one; other columns are
+    ignored. Ids must be unique.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     given = texts.where(F.col("text").isNotNull())
@@ -232,18 +261,26 @@ def group_near_duplicates(docs: DataFrame, least: float = 0.8, bands: int = 14,
     signed = saved(_signatures(given, weights, bands, rows))
     whole = ["whole_a", "whole_b"]
     holders = saved(signed.groupBy(*whole).agg(F.min("doc_id").alias("doc_id")))
+
+    def links(dealt: DataFrame) -> DataFrame:
+        members = (dealt.groupBy("key").agg(F.sort_array(F.collect_set("doc_id")).alias("members"))
+                   .where(F.size("members") > 1).groupBy("members").count())
+        of = saved(members.select(F.xxhash64("members").alias("block"), F.explode("members").alias("doc_id")))
+        # the list of members grows with the input, so it is never broadcast
+        blocks = (of.hint("merge").join(signed.select("doc_id", "shingles"), "doc_id")
+                  .repartition("block").sortWithinPartitions("block", "doc_id"))
+        return saved(_links(blocks, weights, least))
+
     banded = (signed.select("doc_id", "bands").join(holders.select("doc_id"), "doc_id", "left_semi")
               .select("doc_id", F.explode("bands").alias("band")))
-    sizes = banded.groupBy("band").count().where("count > 1")
-    dealt = F.pmod(F.xxhash64("doc_id", "band"), F.ceil(F.col("count") / F.lit(block)))
-    members = (banded.join(sizes, "band").groupBy("band", dealt.alias("part"))
-               .agg(F.sort_array(F.collect_list("doc_id")).alias("members")).where(F.size("members") > 1)
-               .groupBy("members").count())
-    of = saved(members.select(F.xxhash64("members").alias("block"), F.explode("members").alias("doc_id")))
-    # the list of members grows with the input, so it is never broadcast
-    blocks = (of.hint("merge").join(signed.select("doc_id", "shingles"), "doc_id")
-              .repartition("block").sortWithinPartitions("block", "doc_id"))
-    classes = join_links(saved(_links(blocks, weights, least)))
+    shared = saved(banded.join(banded.groupBy("band").count().where("count > 1"), "band"))
+    found = links(_deal_in_blocks(shared, block))
+    classes = join_links(found)
+    crowded = shared.where(F.col("count") > block)
+    if not crowded.isEmpty():
+        more = links(_deal_outsiders(crowded, classes, block))
+        if not more.isEmpty():
+            classes = join_links(found.union(more))
     held = holders.join(classes, "doc_id", "left").select(*whole, F.coalesce("class_id", "doc_id").alias("class_id"))
     grouped = signed.select("doc_id", *whole).join(held, whole).select("doc_id", "class_id")
     return grouped.union(texts.where(F.col("text").isNull()).select("doc_id", F.col("doc_id").alias("class_id")))

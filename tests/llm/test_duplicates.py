@@ -28,6 +28,14 @@ def test_classes_equal_all_pairs(docs, texts):
     assert dict(map(tuple, group_near_duplicates(docs).collect())) == expected_classes(texts)
 
 
+def test_single_link_into_a_crowded_band(spark):
+    """Made-up texts: a row of neighbours, each similar only to the next few, all in few crowded bands."""
+    words = [f"w{i}" for i in range(400)]
+    texts = [" ".join(words[i * 4:i * 4 + 100]) for i in range(60)] + [" ".join(words[:100] + [f"end{i}"]) for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert dict(map(tuple, group_near_duplicates(docs, block=4).collect())) == expected_classes(texts)
+
+
 def test_one_of_each_class_stays(docs, texts):
     classes = group_near_duplicates(docs)
     kept = keep_one_of_each(docs, classes)
