@@ -262,22 +262,23 @@ def group_near_duplicates(docs: DataFrame, least: float = 0.8, bands: int = 14,
     whole = ["whole_a", "whole_b"]
     holders = saved(signed.groupBy(*whole).agg(F.min("doc_id").alias("doc_id")))
 
-    def links(dealt: DataFrame) -> DataFrame:
+    def links(dealt: DataFrame, strategy: str | None = None) -> DataFrame:
         members = (dealt.groupBy("key").agg(F.sort_array(F.collect_set("doc_id")).alias("members"))
                    .where(F.size("members") > 1).groupBy("members").count())
         of = saved(members.select(F.xxhash64("members").alias("block"), F.explode("members").alias("doc_id")))
-        # the list of members grows with the input, so it is never broadcast
-        blocks = (of.hint("merge").join(signed.select("doc_id", "shingles"), "doc_id")
+        blocks = ((of.hint(strategy) if strategy else of).join(signed.select("doc_id", "shingles"), "doc_id")
                   .repartition("block").sortWithinPartitions("block", "doc_id"))
         return saved(_links(blocks, weights, least))
 
     banded = (signed.select("doc_id", "bands").join(holders.select("doc_id"), "doc_id", "left_semi")
               .select("doc_id", F.explode("bands").alias("band")))
     shared = saved(banded.join(banded.groupBy("band").count().where("count > 1"), "band"))
-    found = links(_deal_in_blocks(shared, block))
+    # these members grow with the input, so they are never broadcast
+    found = links(_deal_in_blocks(shared, block), "merge")
     classes = join_links(found)
     crowded = shared.where(F.col("count") > block)
     if not crowded.isEmpty():
+        # mostly few: Spark sees the size of the written table and spares a shuffle of all shingles where it is small
         more = links(_deal_outsiders(crowded, classes, block))
         if not more.isEmpty():
             classes = join_links(found.union(more))
