@@ -12,7 +12,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ISO_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.\d+)?(Z|\+00:00)?$"
-EPOCH_PATTERN = r"^\d{1,12}$"
+EPOCH_PATTERN = r"^\d+$"
+MAX_EPOCH_SECONDS = (2 ** 63 - 1) // 10 ** 6  # a timestamp holds 64-bit microseconds
+
+
+def epoch_time(seconds: Column) -> Column:
+    """Timestamp of epoch seconds, null beyond what a timestamp can hold."""
+    return F.when(F.abs(seconds) <= F.lit(MAX_EPOCH_SECONDS), F.timestamp_seconds(seconds))
 
 
 def parse_sample_time(text: Column) -> Column:
@@ -24,7 +30,7 @@ def parse_sample_time(text: Column) -> Column:
     utc_text = (F.when(text.endswith("Z") | text.endswith("+00:00"), text)
                 .otherwise(F.concat(text, F.lit("Z"))))
     return (F.when(text.rlike(ISO_PATTERN), utc_text.try_cast("timestamp"))
-            .when(text.rlike(EPOCH_PATTERN), F.timestamp_seconds(text.cast("bigint"))))
+            .when(text.rlike(EPOCH_PATTERN), epoch_time(text.try_cast("bigint"))))
 
 
 def iso_utc_text(ts: Column) -> Column:

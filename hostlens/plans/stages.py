@@ -4,7 +4,8 @@ The flat, clean and feature tables are read by many jobs. Each stage is cut
 from its lineage once: written as a table into the shared folder the session
 names in ``spark.checkpoint.dir`` when there is one (it survives lost
 executors), else persisted (recomputed from lineage if an executor is lost). Stages are kept per session
-and input folder so later jobs in the same session reuse them.
+and state of the input files, so later jobs in the same session reuse them until
+the samples are replaced or files are added.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hostlens.config import ROWS_PER_SLICE, session_checkpoint_dir
 from hostlens.operators.clean import clean_with_slices
@@ -45,8 +47,16 @@ def cut(spark: SparkSession):
     return persist
 
 
+def _samples_state(spark: SparkSession, data_dir: str) -> tuple:
+    """Number of sample files and a hash of their paths, sizes and times of change."""
+    files = read_table(spark, data_dir, "metric_samples").select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return tuple(files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first())
+
+
 def _stage(spark: SparkSession, key: tuple, build) -> DataFrame:
-    full = (spark.sparkContext.applicationId, *key)
+    """The stage ``key`` (its name, the input folder and parameters), built anew when the samples have changed."""
+    full = (spark.sparkContext.applicationId, *key, _samples_state(spark, key[1]))
     if full not in _CACHE:
         _CACHE[full] = build()
     return _CACHE[full]

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostlens.functions.columns import pin
-from hostlens.functions.timeparse import ISO_PATTERN, parse_sample_time
+from hostlens.functions.timeparse import ISO_PATTERN, epoch_time, parse_sample_time
 from hostlens.sources.samples import BYTES_PER_MB, FLAT_COLUMNS
 
 BAD_BODY = "bad_body"
@@ -32,6 +32,10 @@ NUMERIC_LEAVES = {
 }
 
 
+# Text of a number or of a JSON boolean; casts alone would also read "12d" and "NaN" as numbers.
+NUMBER_PATTERN = r"^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|true|false)\s*$"
+
+
 def field(v: Column, path: str) -> Column:
     """Variant at ``path``; SQL NULL when the key is absent, variant null for JSON null."""
     return F.variant_get(v, f"$.{path}", "variant")
@@ -97,7 +101,8 @@ def body_records(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _numeric_ok(v: Column) -> Column:
     """Absent, or a non-null value that reads as a number (numbers and numeric text)."""
-    return v.isNull() | (~F.is_variant_null(v) & F.try_variant_get(v, "$", "double").isNotNull())
+    return v.isNull() | (~F.is_variant_null(v) & F.try_variant_get(v, "$", "double").isNotNull()
+                         & F.try_variant_get(v, "$", "string").rlike(NUMBER_PATTERN))
 
 
 def _struct_ok(v: Column) -> Column:
@@ -111,7 +116,7 @@ def record_time(rec: Column) -> Column:
     k = kind(t)
     as_text = parse_sample_time(F.variant_get(t, "$", "string"))
     seconds = F.try_variant_get(t, "$", "bigint")
-    as_epoch = F.when(F.abs(seconds) < F.lit(10 ** 11), F.timestamp_seconds(seconds))
+    as_epoch = epoch_time(seconds)
     return (F.when(k == "STRING", as_text)
             .when(k.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), as_epoch))
 
