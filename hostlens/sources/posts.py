@@ -52,7 +52,12 @@ def is_object(v: Column) -> Column:
 
 def parsed_bodies(posts: DataFrame) -> DataFrame:
     """Posts with ``doc`` (parsed body or null), ``shape``, ``unwrapped`` and its kind."""
-    parsed = pin(posts, {"doc": F.try_parse_json(F.col("body"))})
+    # The parser stops after the first value. Inside brackets, text after it is an error or a second
+    # element, unless it begins with a closing bracket; that one is an error inside braces.
+    listed = pin(posts, {"_listed": F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))})
+    alone = (F.variant_get("_listed", "$[1]", "variant").isNull()
+             & F.try_parse_json(F.concat(F.lit('{"body":'), "body", F.lit("}"))).isNotNull())
+    parsed = pin(listed, {"doc": F.when(alone, F.variant_get("_listed", "$[0]", "variant"))}).drop("_listed")
     doc = F.col("doc")
     parts = pin(parsed, {"_kdoc": kind(doc), "_data": field(doc, "data"), "_tele": field(doc, "telemetry")})
     obj = F.col("_kdoc") == "OBJECT"

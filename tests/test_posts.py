@@ -26,6 +26,13 @@ def test_envelopes_and_strict_records(spark):
         (8, "[]"),
         (9, json.dumps({"status": "ok", "count": 1, "data": [record(cpu="x")]})),
         (10, json.dumps([1, record()])),
+        (11, json.dumps(record()) + " xyz"),
+        (12, json.dumps(record()) + "] xyz"),
+        (13, json.dumps(record()) + "} xyz"),
+        (14, json.dumps(record()) + "," + json.dumps(record())),
+        (15, json.dumps([record(cpu="12d"), record(cpu="NaN"), record(cpu=" -1.5e1 ")])),
+        (16, json.dumps(record(ts=100_000_000_000)) + "\n"),
+        (17, ""),
     ]
     posts = spark.createDataFrame([(i, None, "application/json", "10.0.0.1", b) for i, b in bodies], METRIC_POSTS)
     shapes = {r["post_id"]: (r["shape"], r["n_records"]) for r in envelope_unwrap(posts).collect()}
@@ -34,11 +41,11 @@ def test_envelopes_and_strict_records(spark):
     assert shapes[8] == ("array", 0)
 
     acc, bad_rec, bad_body = ingest_posts(posts)
-    accepted = {(r["post_id"], r["rec_index"]): r for r in acc.collect()}
-    assert set(accepted) == {(1, 0), (2, 0), (2, 1), (3, 0), (4, 0)}
+    accepted = {(r["post_id"], r["rec_index"]): r for r in acc.select("post_id", "rec_index", "cpu_usage_percent").collect()}
+    assert set(accepted) == {(1, 0), (2, 0), (2, 1), (3, 0), (4, 0), (15, 2), (16, 0)}
     assert accepted[(2, 1)]["cpu_usage_percent"] == 12.5
-    assert {(r["post_id"], r["rec_index"]) for r in bad_rec.collect()} == {(4, 1), (5, 0), (9, 0)}
-    assert {r["post_id"] for r in bad_body.collect()} == {6, 7, 8, 10}
+    assert {(r["post_id"], r["rec_index"]) for r in bad_rec.collect()} == {(4, 1), (5, 0), (9, 0), (15, 0), (15, 1)}
+    assert {r["post_id"] for r in bad_body.collect()} == {6, 7, 8, 10, 11, 12, 13, 14, 17}
 
     reasons = {(r["post_id"], r["rec_index"]): r["reason"] for r in validate_payload(posts).collect()}
     assert reasons[(1, 0)] is None

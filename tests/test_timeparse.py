@@ -8,6 +8,8 @@ CASES = [
     ("2026-03-02T13:37:04Z", 1772458624000000),
     ("2026-03-02T13:37:04+00:00", 1772458624000000),
     ("1772443681", 1772443681000000),
+    ("1772443681000", 1772443681000000000),
+    ("99999999999999999999", None),
     ("", None),
     ("N/A", None),
     ("2026-02-30T25:61:00Z", None),
