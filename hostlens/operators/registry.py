@@ -188,6 +188,33 @@ def register_version(versions: DataFrame, events: DataFrame, new_row: DataFrame)
     return versions.unionByName(new_row), events.unionByName(promo)
 
 
+def promote_version(versions: DataFrame, events: DataFrame, model_type: str, version_id: str) -> DataFrame:
+    """The promotion log with the version's promotion as its newest event.
+
+    Fails when the type is unknown or the version isn't registered under it.
+    """
+    if model_type not in MODEL_TYPES:
+        raise ValueError(f"unknown model type: {model_type}")
+    chosen = versions.filter((F.col("model_type") == model_type) & (F.col("version_id") == version_id))
+    if chosen.isEmpty():
+        raise ValueError(f"{version_id} is not a registered {model_type}")
+    last = events.agg(F.coalesce(F.max("event_id"), F.lit(0)).alias("_id"), F.max("promoted_at").alias("_at"))
+    promotion = chosen.limit(1).crossJoin(last).select(
+        (F.col("_id") + 1).alias("event_id"), "model_type", "version_id",
+        F.greatest("_at", "created_at").alias("promoted_at"))
+    return events.unionByName(promotion)
+
+
+def most_accurate_version(versions: DataFrame, model_type: str = "cpu_predictor") -> str | None:
+    """The version with the smallest finite test error; of equals the newest."""
+    error = F.col("test_mae")
+    finite = error.isNotNull() & ~F.isnan(error) & (F.abs(error) < F.lit(float("inf")))
+    best = (versions.filter(F.col("model_type") == model_type)
+            .select("version_id", "created_at", metric_value(F.col("metadata"), "test_mae").alias("test_mae"))
+            .filter(finite).orderBy("test_mae", F.desc("created_at"), F.desc("version_id")).first())
+    return best["version_id"] if best else None
+
+
 def registry_state(versions: DataFrame, events: DataFrame) -> DataFrame:
     """One row per version with its hash, size and whether it is its type's champion."""
     champ = champions(events).select("model_type", F.col("version_id").alias("_champ"))

@@ -49,6 +49,15 @@ def request_model_choice(spark: SparkSession, data_dir: str) -> DataFrame:
                                _t(spark, data_dir, "champion_events"))
 
 
+def most_accurate_promoted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry after the CPU predictor with the smallest test error is made champion."""
+    versions, events = _t(spark, data_dir, "model_versions"), _t(spark, data_dir, "champion_events")
+    best = reg.most_accurate_version(versions)
+    if best is not None:
+        events = reg.promote_version(versions, events, "cpu_predictor", best)
+    return reg.registry_state(versions, events).select("version_id", "model_type", "is_champion")
+
+
 def version_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     from hostlens.operators.models import model_info
     return model_info(_t(spark, data_dir, "model_versions"), _t(spark, data_dir, "model_weights"))

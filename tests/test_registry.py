@@ -48,3 +48,37 @@ def test_register_rejects_unknown_type_and_promotes(spark):
     assert state[vid]["model_hash"] == "ba7816bf8f01cfea414140de5dae2223b00361a396177a9cb410ff61f20015ad"
     with pytest.raises(ValueError):
         reg.register_version(v2, e2, new)
+
+
+def test_promotions_and_retention_build_on_each_other(spark, tiny_dir, scratch_dir):
+    from hostlens.plans import jobs
+    from hostlens.sources.tables import read_table
+    versions = read_table(spark, tiny_dir, "model_versions")
+    oldest = {t: versions.where(versions["model_type"] == t).orderBy("created_at").first()["version_id"]
+              for t in ("cpu_predictor", "isolation_forest")}
+    for model_type, version_id in oldest.items():
+        jobs.promotion_job(spark, tiny_dir, scratch_dir, model_type, version_id)
+    events = jobs.newest_registry_table(spark, tiny_dir, scratch_dir, "champion_events")
+    assert {r["model_type"]: r["version_id"] for r in reg.champions(events).collect()} == oldest
+    assert events.count() == read_table(spark, tiny_dir, "champion_events").count() + 2
+    jobs.retention_job(spark, tiny_dir, scratch_dir, keep_count=1)
+    kept = jobs.newest_registry_table(spark, tiny_dir, scratch_dir, "model_versions")
+    assert {r["version_id"] for r in kept.collect()} == set(oldest.values())
+    with pytest.raises(ValueError):
+        jobs.promotion_job(spark, tiny_dir, scratch_dir, "cpu_predictor", oldest["isolation_forest"])
+
+
+def test_most_accurate_version_becomes_champion(spark, tiny_dir):
+    from hostlens.plans import registry
+    from hostlens.sources.tables import read_table
+    rows = read_table(spark, tiny_dir, "model_versions").where("model_type = 'cpu_predictor'").collect()
+
+    def error(r):
+        try:
+            return float(r["metadata"]["test_mae"])
+        except (KeyError, TypeError, ValueError):
+            return float("inf")
+    least = min(map(error, rows))
+    champion = registry.most_accurate_promoted(spark, tiny_dir).where("is_champion and model_type = 'cpu_predictor'").collect()
+    assert len(champion) == 1
+    assert champion[0]["version_id"] in {r["version_id"] for r in rows if error(r) == least}
