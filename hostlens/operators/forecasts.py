@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostlens.config import ROWS_PER_SLICE
-from hostlens.operators.series import RANK, SLICE, previous_row, ranked_series, running_totals, time_slices
+from hostlens.functions.display import capacity_level
+from hostlens.operators.series import RANK, previous_row, running_totals, time_slices
 
 
 def actual_vs_predicted(forecasts: DataFrame, clean: DataFrame) -> DataFrame:
@@ -53,15 +54,24 @@ def forecast_accuracy(avp: DataFrame) -> DataFrame:
     return regression_summary(rows, ["version_id", "horizon_steps"], "actual", "predicted_cpu")
 
 
+def alert_outcomes(avp: DataFrame) -> DataFrame:
+    """How often each alert level a version forecast met each level that followed, and how long ahead."""
+    lead = (F.unix_micros("actual_ts") - F.unix_micros("feature_ts")) / 1e6
+    return (avp.filter(F.col("predicted_cpu").isNotNull() & F.col("actual").isNotNull())
+            .groupBy("version_id", capacity_level(F.col("predicted_cpu")).alias("predicted_level"),
+                     capacity_level(F.col("actual")).alias("actual_level"))
+            .agg(F.count(F.lit(1)).alias("n"), F.avg(lead).alias("avg_lead_seconds")))
+
+
 def prediction_trend(forecasts: DataFrame, threshold: float = 0.1,
                      rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """Change of each agent's forecast from its previous one, labelled up/down/flat."""
     rows = forecasts.filter(F.col("predicted_cpu").isNotNull())
-    ranked = ranked_series(rows, ["agent_id"], "served_at", ["served_at", "forecast_id"], rows_per_slice)
+    sliced = time_slices(rows, ["agent_id"], "served_at", rows_per_slice)
     t = F.col("predicted_cpu") - F.col("prev_predicted_cpu")
     label = (F.when(t.isNull(), F.lit(None).cast("string")).when(t > threshold, F.lit("up"))
              .when(t < -threshold, F.lit("down")).otherwise(F.lit("flat")))
-    return previous_row(ranked, ["agent_id"], ["predicted_cpu"]).select(
+    return previous_row(sliced, ["agent_id"], ["served_at", "forecast_id"], ["predicted_cpu"]).select(
         "forecast_id", "agent_id", t.alias("trend"), label.alias("label"))
 
 

@@ -194,8 +194,16 @@ def ranked_series(df: DataFrame, keys: Sequence[str], ts: str, order: Sequence[s
     return running_totals(sliced, keys, order, {RANK: F.lit(1).cast("long")}).drop(SLICE)
 
 
-def previous_row(ranked: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    """Add ``prev_<col>``: the value on the previous row of the series (equi-join on rank)."""
-    prev = ranked.select(*keys, (F.col(RANK) + 1).alias(RANK),
-                         *[F.col(c).alias(f"prev_{c}") for c in cols])
-    return ranked.join(prev, [*keys, RANK], "left")
+def previous_row(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """Add ``prev_<col>``: the value on the previous row of the series (null on its first row).
+
+    A window looks back inside each slice; the first row of a slice takes the last
+    row of the slice before it from a table of one row per slice.
+    """
+    values = F.struct(*[F.col(c) for c in cols])
+    lagged = sliced.withColumn("_lagged", F.lag(values).over(Window.partitionBy(*keys, SLICE).orderBy(*order)))
+    last = sliced.groupBy(*keys, SLICE).agg(F.max_by(values, F.struct(*order)).alias("_last"))
+    before = last.select(*keys, SLICE, F.lag("_last").over(Window.partitionBy(*keys).orderBy(SLICE)).alias("_before"))
+    previous = F.coalesce("_lagged", "_before")
+    return _join_small(lagged, before, [*keys, SLICE]).select(
+        *sliced.columns, *[previous[c].alias(f"prev_{c}") for c in cols])

@@ -169,18 +169,22 @@ def corr_matrix(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.sparkSession.createDataFrame(out, "f1 string, f2 string, r double")
 
 
-def explain_topn(rows: DataFrame, feats: Sequence[str], n: int = 5) -> DataFrame:
-    """Per row, the n features deviating most from the population, in standard deviations."""
-    m = stats_map(scaler_stats(rows, feats))
+def top_deviations(stats: dict[str, tuple[float, float]], feats: Sequence[str], n: int = 5) -> Column:
+    """The n features of a row that deviate most from the population, in standard deviations."""
     items = []
     for f in feats:
         x = finite(F.col(f))
-        mean, std = m[f]
+        mean, std = stats[f]
         if mean is None:
             continue
         dev = F.abs(x - F.lit(float(mean))) / F.lit(float(std))
         items.append(F.when(x.isNotNull(), F.struct((-dev).alias("k"), F.lit(f).alias("feature"),
                                                     x.alias("value"), dev.alias("deviation"))))
-    ranked = F.slice(F.sort_array(F.filter(F.array(*items), lambda e: e.isNotNull())), 1, n)
+    return F.slice(F.sort_array(F.filter(F.array(*items), lambda e: e.isNotNull())), 1, n)
+
+
+def explain_topn(rows: DataFrame, feats: Sequence[str], n: int = 5) -> DataFrame:
+    """One row per row and rank: the features that ``top_deviations`` names."""
+    ranked = top_deviations(stats_map(scaler_stats(rows, feats)), feats, n)
     return (rows.select("seq", F.posexplode(ranked).alias("rank", "e"))
             .select("seq", (F.col("rank") + 1).cast("int").alias("rank"), "e.feature", "e.value", "e.deviation"))

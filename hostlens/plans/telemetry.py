@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostlens.operators import clean as clean_ops
-from hostlens.operators import dashboard, profile
+from hostlens.operators import dashboard, profile, uptime
 from hostlens.operators.features import FEATURE_COLUMNS, SOURCES, block_ema
 from hostlens.operators.series import BLOCK, OWN, RANK, halo_blocks, ranked_series
 from hostlens.plans import stages
@@ -170,6 +170,16 @@ def utc_micros(text: str) -> int:
     return int(dt.timestamp()) * 1_000_000 + dt.microsecond
 
 
+def agent_reboots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restarts seen in the samples' uptimes and in the watchdogs' reports, each source on its own."""
+    samples = uptime.sample_readings(checked_samples(read_table(spark, data_dir, "metric_samples")))
+    return uptime.reboots(samples.unionByName(uptime.report_readings(read_table(spark, data_dir, "uptime_reports"))))
+
+
+def exhaustion_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uptime.exhaustion(stages.clean_rows(spark, data_dir))
+
+
 def merged_flat(spark: SparkSession, data_dir: str, cutoff: str = "2026-03-06 00:00:00") -> DataFrame:
     """Existing flat table (samples received before the cutoff) merged with the rest."""
     from hostlens.operators.upsert import merge_flat, flat_snapshot

@@ -81,6 +81,14 @@ FORECAST_LOG = T.StructType([
     T.StructField("predicted_cpu", T.DoubleType()),
 ])
 
+UPTIME_REPORTS = T.StructType([
+    T.StructField("report_id", T.LongType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("agent_id", T.StringType()),
+    T.StructField("reported_at", T.TimestampType()),
+    T.StructField("uptime_seconds", T.DoubleType()),
+])
+
 MODEL_VERSIONS = T.StructType([
     T.StructField("version_id", T.StringType()),
     T.StructField("model_type", T.StringType()),
@@ -112,6 +120,7 @@ SCHEMAS = {
     "metric_posts": METRIC_POSTS,
     "api_requests": API_REQUESTS,
     "forecast_log": FORECAST_LOG,
+    "uptime_reports": UPTIME_REPORTS,
     "model_versions": MODEL_VERSIONS,
     "champion_events": CHAMPION_EVENTS,
     "model_weights": MODEL_WEIGHTS,
