@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -61,3 +63,14 @@ def session_checkpoint_dir(spark: SparkSession) -> str | None:
     except Exception:
         d = None
     return d or spark.conf.get("spark.checkpoint.dir", None)
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A name for a new folder under the session's shared checkpoint folder; in local mode
+    under a new temporary folder when none is set."""
+    base = session_checkpoint_dir(spark)
+    if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+        base = tempfile.mkdtemp(prefix="hostlens-")
+    return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from hostlens.functions.stats import column_variances, pairwise_moments
 
 from hostlens.operators.features import ENGINEERED
-from hostlens.operators.series import RANK
+from hostlens.operators.series import BLOCK, OWN, RANK, halo_blocks
 from hostlens.sources.samples import FLAT_METRICS
 
 TRAINING_FEATURES = FLAT_METRICS + ENGINEERED
@@ -40,12 +40,21 @@ def check_features(requested: Sequence[str] | None) -> list[str]:
     return list(requested)
 
 
-def with_target(features: DataFrame, horizon: int = HORIZON, target_col: str = "cpu_usage_percent",
-                keys: Sequence[str] = ("agent_id",)) -> DataFrame:
-    """Feature rows with ``target`` = the value ``horizon`` rows later in the series; rows
-    without one are dropped."""
-    later = features.select(*keys, (F.col(RANK) - horizon).alias(RANK), F.col(target_col).alias("target"))
-    return features.join(later, [*keys, RANK]).filter(F.col("target").isNotNull())
+def with_targets(features: DataFrame, pairs: Sequence[tuple[str, int]], rows_per_block: int = 2048) -> DataFrame:
+    """Feature rows with ``target_<column>_<h>`` per (column, h): the column's value h rows later in the
+    agent's series, and ``target_ts_<h>``, that row's time. Both are null where the series ends before.
+
+    Blocks of ranks with the next rows as a margin keep a hot agent spread over many tasks.
+    """
+    unknown = sorted({c for c, _ in pairs} - set(features.columns))
+    if unknown:
+        raise ValueError(f"no such target columns: {', '.join(unknown)}")
+    steps = sorted({h for _, h in pairs})
+    blocks = halo_blocks(features, rows_per_block, back=0, forward=max(steps))
+    w = Window.partitionBy("agent_id", BLOCK).orderBy(RANK)
+    return blocks.select(*features.columns, OWN, *[F.lead("ts", h).over(w).alias(f"target_ts_{h}") for h in steps],
+                         *[F.lead(c, h).over(w).cast("double").alias(f"target_{c}_{h}") for c, h in pairs]
+                         ).filter(F.col(OWN)).drop(OWN)
 
 
 def scaler_stats(rows: DataFrame, feats: Sequence[str]) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hostlens.config import new_folder
 from hostlens.operators import serving as sv
 from hostlens.sources.tables import read_table
 from hostlens.streaming import jobs
@@ -16,19 +17,19 @@ def _run(query) -> None:
 
 
 def streamed_post_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    ws = jobs.workspace(spark)
+    ws = new_folder(spark, "stream")
     _run(jobs.start_post_ingest(jobs.table_stream(spark, data_dir, "metric_posts"), ws, f"{ws}/_ck"))
     return jobs.ingested_post_table(spark, ws)
 
 
 def streamed_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    ws = jobs.workspace(spark)
+    ws = new_folder(spark, "stream")
     _run(jobs.start_latest_snapshot(jobs.table_stream(spark, data_dir, "metric_samples"), ws, f"{ws}/_ck"))
     return jobs.snapshot_table(spark, ws)
 
 
 def streamed_agent_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    ws = jobs.workspace(spark)
+    ws = new_folder(spark, "stream")
     _run(jobs.start_agent_features(jobs.table_stream(spark, data_dir, "metric_samples"), ws, f"{ws}/_ck"))
     return spark.read.parquet(f"{ws}/features")
 
@@ -38,7 +39,7 @@ def streamed_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     vid = sv.champion_linear_version(weights, read_table(spark, data_dir, "model_versions"),
                                      read_table(spark, data_dir, "champion_events"))
     intercept, coefs = sv.version_weights(weights, vid) if vid else (0.0, {})
-    ws = jobs.workspace(spark)
+    ws = new_folder(spark, "stream")
     _run(jobs.start_scoring(jobs.table_stream(spark, data_dir, "metric_samples"), ws, f"{ws}/_ck",
                             vid, intercept, coefs))
     return spark.read.parquet(f"{ws}/scored")

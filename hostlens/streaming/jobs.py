@@ -9,8 +9,6 @@ change the final table.
 
 from __future__ import annotations
 
-import uuid
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from hostlens.config import EMA_DECAY, session_checkpoint_dir
+from hostlens.config import EMA_DECAY
 from hostlens.operators.clean import CLIP_BOUNDS, clip_value
 from hostlens.sources.posts import ingest_posts
 from hostlens.sources.samples import accepted_flat, checked_samples
@@ -36,18 +34,6 @@ def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: i
     return reader.parquet(folder)
 
 
-def workspace(spark: SparkSession) -> str:
-    """A fresh folder for a job's sinks and checkpoints under the session's shared
-    checkpoint folder; in local mode a new temporary folder when none is set."""
-    base = session_checkpoint_dir(spark)
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder for streaming jobs")
-        import tempfile
-        base = tempfile.mkdtemp(prefix="hostlens-stream-")
-    return f"{base.rstrip('/')}/stream-{uuid.uuid4().hex}"
-
-
 def clip_columns(df: DataFrame) -> DataFrame:
     for name, (lo, hi) in CLIP_BOUNDS.items():
         if name in df.columns:

@@ -51,10 +51,12 @@ def test_array_file_and_head(spark, scratch_dir, tiny_dir):
 
 def test_model_files_and_formats(spark, scratch_dir):
     coef = np.array([1.5, 2.0, -3.0])
-    payload = models.save_linear_model(spark, f"{scratch_dir}/m", ["a", "b"], coef, {"test_mae": 1.0})
-    doc = models.load_linear_model(spark, f"{scratch_dir}/m")
-    assert np.allclose(doc["coef"], coef) and doc["features"] == ["a", "b"] and len(payload) > 0
-    hashes = models.file_hashes(spark, f"{scratch_dir}/m/*.txt").collect()
+    models.save_forecaster(spark, f"{scratch_dir}/m", "ridge", ["a", "b"], {"a": (1.0, 2.0), "b": (0.0, 1.0)}, coef, {"mae": 1.0})
+    doc = models.load_forecaster(spark, f"{scratch_dir}/m")
+    assert doc["coef"] == list(coef) and doc["features"] == ["a", "b"] and doc["metrics"] == {"mae": 1.0}
+    rows = spark.createDataFrame([(5.0, 1.0), (None, 2.0), (float("inf"), None)], "a double, b double")
+    assert [r["p"] for r in models.add_forecast(rows, doc, "p").collect()] == [2.5, -4.5, 1.5]
+    hashes = models.file_hashes(spark, f"{scratch_dir}/m/description/*.txt").collect()
     assert len(hashes) == 1 and len(hashes[0]["model_hash"]) == 64
     df = spark.createDataFrame([(950.0,), (2390.0,), (1536.0,), (None,)], "v double")
     dec = [r[0] for r in df.select(format_rate(F.col("v"))).collect()]
