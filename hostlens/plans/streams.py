@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hostlens.config import new_folder
 from hostlens.operators import serving as sv
+from hostlens.plans.stages import cut
 from hostlens.sources.tables import read_table
 from hostlens.streaming import jobs
 
@@ -31,7 +32,7 @@ def streamed_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def streamed_agent_features(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = new_folder(spark, "stream")
     _run(jobs.start_agent_features(jobs.table_stream(spark, data_dir, "metric_samples"), ws, f"{ws}/_ck"))
-    return spark.read.parquet(f"{ws}/features")
+    return jobs.agent_feature_table(spark, ws)
 
 
 def streamed_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,5 +42,11 @@ def streamed_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     intercept, coefs = sv.version_weights(weights, vid) if vid else (0.0, {})
     ws = new_folder(spark, "stream")
     _run(jobs.start_scoring(jobs.table_stream(spark, data_dir, "metric_samples"), ws, f"{ws}/_ck",
-                            vid, intercept, coefs))
-    return spark.read.parquet(f"{ws}/scored")
+                            vid, intercept, coefs, cut(spark)))
+    return jobs.scored_table(spark, ws)
+
+
+def streamed_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
+    ws = new_folder(spark, "stream")
+    _run(jobs.start_rollups(jobs.table_stream(spark, data_dir, "metric_samples"), ws, f"{ws}/_ck"))
+    return jobs.rollup_table(spark, ws)

@@ -1,24 +1,29 @@
 """Streaming jobs over arriving posts and samples.
 
-Every job is checkpointed and restartable and writes through Spark's file sink,
-whose metadata log commits each micro-batch exactly once (a replay after a
-restart never duplicates or overwrites rows). Keyed results (one row per agent,
-or per agent and time) are folded again when read, so batch boundaries never
-change the final table.
+Every job is checkpointed and restartable. Most write through Spark's file sink,
+whose metadata log commits each micro-batch exactly once; scoring and rollups append
+rows with their batch number. Keyed results (one row per agent, sample or bucket) are
+folded again when read, so batch boundaries and replays never change the final table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from hostlens.config import EMA_DECAY
-from hostlens.operators.clean import CLIP_BOUNDS, clip_value
+from hostlens.config import EMA_DECAY, ROWS_PER_SLICE, ema_horizon
+from hostlens.operators.clean import CLIP_BOUNDS, clean_with_slices, clip_value
+from hostlens.operators.dashboard import last_rows
+from hostlens.operators.features import block_ema, feature_table
+from hostlens.operators.series import BLOCK, OWN, RANK, halo_blocks, ranked_series
+from hostlens.operators.serving import linear_score
 from hostlens.sources.posts import ingest_posts
 from hostlens.sources.samples import accepted_flat, checked_samples
 from hostlens.sources.tables import SCHEMAS
@@ -133,75 +138,173 @@ FEATURE_SCHEMA = T.StructType([
     T.StructField("ts", T.TimestampType()), T.StructField("cpu_usage_percent", T.DoubleType()),
     T.StructField("prev_cpu", T.DoubleType()), T.StructField("cpu_rolling_mean_12", T.DoubleType()),
     T.StructField("cpu_rolling_std_12", T.DoubleType()), T.StructField("cpu_ema_12", T.DoubleType()),
-    T.StructField("trend", T.DoubleType()),
+    T.StructField("trend", T.DoubleType()), T.StructField("late", T.BooleanType()),
 ])
 STATE_SCHEMA = "last_seq long, recent array<double>, num double, den double"
+AGENT_FEATURES = [f.name for f in FEATURE_SCHEMA.fields if f.name != "late"]
 
 
 def running_cpu_features(key, batches, state):
-    """Per agent: lag, 12-row rolling mean/std and exact EMA recurrence over arrival order.
+    """Per agent: previous value, 12-row mean and deviation, and exact EMA in order of arrival.
 
-    State: last seq seen (copies and replays at or below it are skipped), the last
-    11 values, and the EMA numerator and denominator.
+    State: last seq seen, the last 11 values, and the EMA's numerator and denominator.
+    Rows at or below the last seq are copies or come late; they pass on without features.
     """
-    if state.exists:
-        last_seq, recent, num, den = state.get
-        recent = list(recent)
-    else:
-        last_seq, recent, num, den = -1, [], 0.0, 0.0
-    frames = [pdf for pdf in batches]
-    pdf = pd.concat(frames) if frames else pd.DataFrame(columns=["seq", "ts", "cpu_usage_percent"])
-    pdf = pdf.drop_duplicates("seq").sort_values("seq")
-    pdf = pdf[pdf["seq"] > last_seq]
-    out = []
-    for seq, ts, x in zip(pdf["seq"], pdf["ts"], pdf["cpu_usage_percent"]):
-        prev = recent[-1] if recent else None
-        window = np.array(recent[-(WINDOW - 1):] + [x], dtype=float)
-        std = float(window.std(ddof=1)) if len(window) > 1 else None
-        num = x + EMA_DECAY * num
-        den = 1.0 + EMA_DECAY * den
-        out.append((int(seq), key[0], ts, float(x), prev, float(window.mean()), std, num / den,
-                    None if prev is None else float(x) - prev))
-        recent = (recent + [float(x)])[-(WINDOW - 1):]
-        last_seq = int(seq)
-    state.update((int(last_seq), recent, float(num), float(den)))
-    yield pd.DataFrame(out, columns=[f.name for f in FEATURE_SCHEMA.fields])
-
-
-def agent_feature_stream(samples: DataFrame) -> DataFrame:
-    """Streaming frame of per-sample running CPU features."""
+    last_seq, recent, num, den = state.get if state.exists else (-1, [], 0.0, 0.0)
+    pdf = pd.concat(list(batches)).drop_duplicates("seq").sort_values("seq")
+    late = pdf["seq"] <= last_seq
+    if late.any():
+        yield pdf[late].assign(late=True).reindex(columns=[f.name for f in FEATURE_SCHEMA.fields])
+    pdf = pdf[~late]
+    if pdf.empty:
+        return
+    x = pdf["cpu_usage_percent"].to_numpy(float)
+    known = np.concatenate([np.full(WINDOW - 1 - len(recent), np.nan), np.array(recent, dtype=float), x])
+    windows = np.lib.stride_tricks.sliding_window_view(known, WINDOW)
+    n = np.isfinite(windows).sum(axis=1)
+    mean = np.nansum(windows, axis=1) / n
+    squares = np.nansum((windows - mean[:, None]) ** 2, axis=1)
+    ema = []
+    for value in x.tolist():
+        num, den = value + EMA_DECAY * num, 1.0 + EMA_DECAY * den
+        ema.append(num / den)
+    previous = windows[:, -2]
+    state.update((int(pdf["seq"].iloc[-1]), known[np.isfinite(known)][-(WINDOW - 1):].tolist(), num, den))
+    yield pdf.assign(prev_cpu=previous, cpu_rolling_mean_12=mean,
+                     cpu_rolling_std_12=np.where(n > 1, np.sqrt(squares / np.maximum(n - 1, 1)), np.nan),
+                     cpu_ema_12=ema, trend=x - previous, late=False)[[f.name for f in FEATURE_SCHEMA.fields]]
+
+
+def start_agent_features(samples: DataFrame, out: str, checkpoint: str,
+                         available_now: bool = True) -> StreamingQuery:
+    """Write each arriving sample with its running CPU features; read them with ``agent_feature_table``."""
     flat = accepted_flat(checked_samples(samples), drop_copies=False)
     cpu = clip_value(F.col("cpu_usage_percent"), 0.0, 100.0)
     rows = flat.filter(F.col("cpu_usage_percent").isNotNull()).select(
         "seq", "agent_id", "ts", cpu.alias("cpu_usage_percent"))
-    return rows.groupBy("agent_id").applyInPandasWithState(
+    features = rows.groupBy("agent_id").applyInPandasWithState(
         running_cpu_features, FEATURE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def start_agent_features(samples: DataFrame, out: str, checkpoint: str,
-                         available_now: bool = True) -> StreamingQuery:
-    writer = (agent_feature_stream(samples).writeStream.format("parquet").outputMode("append")
+    writer = (features.writeStream.format("parquet").outputMode("append")
               .option("path", f"{out}/features").option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def arrival_features(rows: DataFrame, rows_per_slice: int = ROWS_PER_SLICE, rows_per_block: int = 2048) -> DataFrame:
+    """The running CPU features of all ``rows`` at once, in order of ``seq``, from blocks of each agent's series."""
+    placed = rows.select("seq", "agent_id", "ts", "cpu_usage_percent", F.timestamp_micros("seq").alias("_arrival"))
+    ranked = ranked_series(placed, ["agent_id"], "_arrival", ["seq"], rows_per_slice)
+    horizon = ema_horizon()
+    w = Window.partitionBy("agent_id", BLOCK).orderBy(RANK)
+    last = w.rowsBetween(1 - WINDOW, 0)
+    x = F.col("cpu_usage_percent")
+    origin = F.col(BLOCK) * F.lit(rows_per_block) - F.lit(horizon)
+    return (halo_blocks(ranked, rows_per_block, back=horizon)
+            .select("seq", "agent_id", "ts", x, F.lag(x).over(w).alias("prev_cpu"),
+                    F.avg(x).over(last).alias("cpu_rolling_mean_12"), F.stddev_samp(x).over(last).alias("cpu_rolling_std_12"),
+                    block_ema(x, w, F.col(RANK), origin).alias("cpu_ema_12"), OWN)
+            .withColumn("trend", x - F.col("prev_cpu")).filter(F.col(OWN)).select(*AGENT_FEATURES))
+
+
+def agent_feature_table(spark: SparkSession, out: str) -> DataFrame:
+    """One row per sample with its features, whatever the order in which the files came.
+
+    A sample that came after a higher seq of its agent changes the features of later
+    ones, so agents with such samples are computed again from all their stored rows.
+    """
+    log = spark.read.schema(FEATURE_SCHEMA).parquet(f"{out}/features")
+    on_time = log.filter(~F.col("late"))
+    late = log.filter("late").dropDuplicates(["seq"]).join(on_time.select("seq"), "seq", "left_anti").select(*log.columns)
+    agents = late.select("agent_id").distinct()
+    again = on_time.join(agents, "agent_id", "left_semi").unionByName(late)
+    return (on_time.join(agents, "agent_id", "left_anti").select(*AGENT_FEATURES)
+            .unionByName(arrival_features(again)))
+
+
 def start_scoring(samples: DataFrame, out: str, checkpoint: str, version_id: str | None,
-                  intercept: float, coefs: dict[str, float], available_now: bool = True) -> StreamingQuery:
-    """Running features of each arriving sample, the champion's forecast from the
-    features available on arrival (others count as 0) and a z-score anomaly flag."""
-    feats = agent_feature_stream(samples)
-    pred = F.lit(float(intercept))
-    for name, w in coefs.items():
-        if name in feats.columns:
-            pred = pred + F.lit(float(w)) * F.coalesce(F.col(name), F.lit(0.0))
-    std = F.col("cpu_rolling_std_12")
-    z = F.abs(F.col("cpu_usage_percent") - F.col("cpu_rolling_mean_12")) / std / 3
-    score = F.when(std.isNull() | (std == 0), F.lit(0.1)).otherwise(F.least(F.lit(1.0), z))
-    scored = feats.select("seq", "agent_id", "ts", "cpu_usage_percent", "cpu_ema_12",
-                          F.lit(version_id).alias("version_id"), pred.alias("predicted_cpu"),
-                          score.alias("anomaly_score"), (score > 0.7).alias("is_anomaly"))
-    writer = (scored.writeStream.format("parquet").outputMode("append")
-              .option("path", f"{out}/scored").option("checkpointLocation", checkpoint))
+                  intercept: float, coefs: dict[str, float], cut: Callable[[DataFrame], DataFrame],
+                  available_now: bool = True) -> StreamingQuery:
+    """Score arriving samples with all features of a saved linear predictor and flag unusual CPU readings.
+
+    Each batch joins the last rows of every agent, as many as the longest feature looks
+    back, and goes through the same cleaning and feature steps as stored telemetry. A
+    sample older than those rows is scored from what is left of its past. Batches that
+    run again after a failure add equal rows, which ``scored_table`` reads once.
+    """
+    spark = samples.sparkSession
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        new = cut(accepted_flat(checked_samples(batch)))
+        known = new
+        if batch_id:
+            tail = spark.read.schema(new.schema).parquet(f"{out}/recent/batch={batch_id - 1}").dropDuplicates(["seq"])
+            known = cut(tail.unionByName(new).dropDuplicates(["seq"]))
+        clean = cut(clean_with_slices(known, cut=cut))
+        last = last_rows(clean.select("seq", "agent_id", RANK), ema_horizon() + WINDOW)
+        known.join(last.select("seq"), "seq", "left_semi").write.mode("append").parquet(f"{out}/recent/batch={batch_id}")
+        rows = feature_table(clean, cut=cut).join(new.select("seq", "per_cpu"), "seq")
+        std = F.col("cpu_rolling_std_12")
+        z = F.abs(F.col("cpu_usage_percent") - F.col("cpu_rolling_mean_12")) / std / 3
+        anomaly = F.when(std.isNull() | (std == 0), F.lit(0.1)).otherwise(F.least(F.lit(1.0), z))
+        (rows.select("seq", "agent_id", "ts", "cpu_usage_percent", "cpu_ema_12", F.lit(version_id).cast("string").alias("version_id"),
+                     linear_score(rows, intercept, coefs).alias("predicted_cpu"), anomaly.alias("anomaly_score"),
+                     (anomaly > 0.7).alias("is_anomaly"), F.lit(batch_id).cast("long").alias("batch"))
+         .write.mode("append").parquet(f"{out}/scored"))
+
+    writer = samples.writeStream.foreachBatch(score).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def scored_table(spark: SparkSession, out: str) -> DataFrame:
+    """Each scored sample once, as scored when it first arrived."""
+    rows = spark.read.parquet(f"{out}/scored")
+    values = [c for c in rows.columns if c not in ("seq", "batch")]
+    return rows.groupBy("seq").agg(F.min_by(F.struct(*values), "batch").alias("_r")).select("seq", "_r.*")
+
+
+ROLLUP_METRICS = {"cpu": "cpu_usage_percent", "memory": "memory_usage_percent"}
+
+
+def _bucket(ts: Column, seconds: int) -> Column:
+    width = seconds * 1_000_000
+    return F.timestamp_micros((F.floor(F.unix_micros(ts) / F.lit(width)) * F.lit(width)).cast("long"))
+
+
+def start_rollups(samples: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep five-minute sums of each agent's CPU and memory; read them with ``rollup_table``.
+
+    State holds the samples of every bucket (five minutes of one agent), so a late sample
+    revises its bucket however old that is, and of samples of one time the one with the
+    smallest seq counts. Each batch appends the buckets that it changed.
+    """
+    flat = clip_columns(accepted_flat(checked_samples(samples), drop_copies=False))
+    buckets = (flat.groupBy("agent_id", _bucket(F.col("ts"), 300).alias("bucket_start"))
+               .agg(F.array_sort(F.collect_set(F.struct("ts", "seq", *ROLLUP_METRICS.values()))).alias("_all")))
+    first = F.filter("_all", lambda e, i: (i == 0) | (F.get("_all", i - 1)["ts"] != e["ts"]))
+    sums = [F.size("_rows").cast("long").alias("n")]
+    for name, metric in ROLLUP_METRICS.items():
+        values = F.filter(F.col("_rows")[metric], lambda v: v.isNotNull())
+        sums += [F.size(values).cast("long").alias(f"n_{name}"), F.array_max(values).alias(f"max_{name}"),
+                 F.aggregate(values, F.lit(0.0), lambda total, v: total + v).alias(f"sum_{name}")]
+    changed = buckets.withColumn("_rows", first).select("agent_id", "bucket_start", *sums)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{out}/rollups")
+
+    writer = changed.writeStream.outputMode("update").foreachBatch(append).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+def rollup_table(spark: SparkSession, out: str) -> DataFrame:
+    """Five-minute and hourly rollups from the newest state of every bucket."""
+    rows = spark.read.parquet(f"{out}/rollups")
+    values = [c for c in rows.columns if c not in ("agent_id", "bucket_start", "batch")]
+    fine = (rows.groupBy("agent_id", "bucket_start").agg(F.max_by(F.struct(*values), "batch").alias("_r"))
+            .select("agent_id", F.lit("5m").alias("grain"), "bucket_start", "_r.*"))
+    hours = (fine.groupBy("agent_id", F.lit("1h").alias("grain"), _bucket(F.col("bucket_start"), 3600).alias("bucket_start"))
+             .agg(*[(F.max(c) if c.startswith("max") else F.sum(c)).alias(c) for c in values]))
+    return fine.unionByName(hours).select("agent_id", "grain", "bucket_start", "n", *[
+        c for name in ROLLUP_METRICS for c in (
+            F.when(F.col(f"n_{name}") > 0, F.col(f"sum_{name}") / F.col(f"n_{name}")).alias(f"avg_{name}"), f"max_{name}")])

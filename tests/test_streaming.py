@@ -6,7 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from hostlens.sources.tables import table_path
+from hostlens.plans import stages
+from hostlens.sources.samples import accepted_flat, checked_samples
+from hostlens.sources.tables import read_table, table_path
 from hostlens.streaming import jobs
 
 
@@ -37,29 +39,87 @@ def _run(q):
     assert q.exception() is None
 
 
-def test_agent_features_equal_batch_and_survive_restart(spark, tiny_dir, scratch_dir):
-    src = f"{scratch_dir}/in"
-    split_table(table_path(tiny_dir, "metric_samples"), src, "metric_samples", "sample_seq", 4)
+def interleave_table(src: str, dest: str, name: str, parts: int) -> None:
+    """Copy a stored table into several files that each hold every so-many-th row (test input for streams)."""
+    os.makedirs(dest, exist_ok=True)
+    table = pq.read_table(src)
+    for i in range(parts):
+        pq.write_table(table.take(np.arange(i, table.num_rows, parts)), f"{dest}/{name}-{i:03d}.parquet")
+
+
+def flat_samples(spark, folder):
+    return accepted_flat(checked_samples(read_table(spark, folder, "metric_samples")))
+
+
+@pytest.mark.parametrize("interleaved", [False, True])
+def test_agent_features_equal_batch_in_any_order_and_survive_restart(spark, tiny_dir, scratch_dir, interleaved):
+    src, name = f"{scratch_dir}/in", "metric_samples"
+    if interleaved:
+        interleave_table(table_path(tiny_dir, name), src, name, 3)
+    else:
+        split_table(table_path(tiny_dir, name), src, name, "sample_seq", 4)
     out, ck = f"{scratch_dir}/out", f"{scratch_dir}/ck"
-    # Two runs on the same checkpoint: the second must neither repeat nor lose rows.
-    stream = jobs.table_stream(spark, src, "metric_samples", files_per_batch=1)
-    _run(jobs.start_agent_features(stream, out, ck))
-    _run(jobs.start_agent_features(jobs.table_stream(spark, src, "metric_samples", files_per_batch=2), out, ck))
-    got = spark.read.parquet(f"{out}/features").toPandas()
-    assert got["seq"].is_unique
-    from hostlens.sources.samples import accepted_flat, checked_samples
-    from hostlens.sources.tables import read_table
-    flat = accepted_flat(checked_samples(read_table(spark, tiny_dir, "metric_samples")))
-    rows = (flat.filter(F.col("cpu_usage_percent").isNotNull())
+    # The first run stops after one file; the second goes on from the checkpoint.
+    held = [f for f in sorted(os.listdir(src))[1:]]
+    first = f"{scratch_dir}/arriving"
+    os.makedirs(first)
+    os.link(f"{src}/{sorted(os.listdir(src))[0]}", f"{first}/{name}-000.parquet")
+    _run(jobs.start_agent_features(jobs.table_stream(spark, first, name, files_per_batch=1), out, ck))
+    for f in held:
+        os.link(f"{src}/{f}", f"{first}/{f}")
+    _run(jobs.start_agent_features(jobs.table_stream(spark, first, name, files_per_batch=1), out, ck))
+    got = jobs.agent_feature_table(spark, out).toPandas().set_index("seq").sort_index()
+    rows = (flat_samples(spark, tiny_dir).filter(F.col("cpu_usage_percent").isNotNull())
             .select("seq", "agent_id", F.least(F.greatest(F.col("cpu_usage_percent"), F.lit(0.0)), F.lit(100.0))
                     .alias("cpu_usage_percent")).toPandas())
     want = batch_features(rows)
-    got = got.set_index("seq").sort_index()
     assert list(got.index) == list(want.index)
     for c in ["prev_cpu", "cpu_rolling_mean_12", "cpu_rolling_std_12", "cpu_ema_12", "trend"]:
         assert np.allclose(got[c].to_numpy(float), want[c].to_numpy(float), equal_nan=True), c
 
 
+def test_rollups_count_late_samples_whatever_the_batches(spark, tiny_dir, scratch_dir):
+    src, out = f"{scratch_dir}/in", f"{scratch_dir}/out"
+    interleave_table(table_path(tiny_dir, "metric_samples"), src, "metric_samples", 3)
+    _run(jobs.start_rollups(jobs.table_stream(spark, src, "metric_samples", 1), out, f"{out}/_ck"))
+    got = jobs.rollup_table(spark, out).toPandas()
+    rows = flat_samples(spark, tiny_dir).toPandas().sort_values("seq").drop_duplicates(["agent_id", "ts"])
+    for c in ("cpu_usage_percent", "memory_usage_percent"):
+        rows[c] = rows[c].clip(0, 100)
+    for grain, width in (("5m", "5min"), ("1h", "1h")):
+        want = rows.groupby(["agent_id", rows["ts"].dt.floor(width)]).agg(
+            n=("seq", "size"), avg_cpu=("cpu_usage_percent", "mean"), max_cpu=("cpu_usage_percent", "max"),
+            avg_memory=("memory_usage_percent", "mean"), max_memory=("memory_usage_percent", "max"))
+        part = got[got["grain"] == grain].set_index(["agent_id", "bucket_start"])
+        assert len(part) == len(want)
+        assert np.allclose(part.loc[want.index, want.columns].to_numpy(float), want.to_numpy(float), equal_nan=True)
+
+
+def test_scores_in_batches_equal_the_stored_features(spark, tiny_dir, scratch_dir):
+    rows = stages.feature_rows(spark, tiny_dir).toPandas().set_index("seq")
+    coefs = {"cpu_ema_12": 0.5, "memory_lag_6": 0.25, "cpu_momentum": -1.0, "hour_sin": 3.0}
+    want = 2.0 + sum(w * rows[f].fillna(0) for f, w in coefs.items())
+    src, out = f"{scratch_dir}/in", f"{scratch_dir}/out"
+    # Samples in order of time: then all that a feature looks back on has arrived.
+    table = flat_samples(spark, tiny_dir).select(F.col("seq").alias("sample_seq"), "ts")
+    ordered = read_table(spark, tiny_dir, "metric_samples").join(table, "sample_seq").dropDuplicates(["sample_seq"]).orderBy("ts")
+    cuts = table.agg(F.percentile_approx("ts", [0.4, 0.7])).first()[0]
+    for i, part in enumerate([F.col("ts") <= cuts[0], (F.col("ts") > cuts[0]) & (F.col("ts") <= cuts[1]), F.col("ts") > cuts[1]]):
+        os.makedirs(f"{src}{i}")
+        ordered.filter(part).drop("ts").coalesce(1).write.parquet(f"{src}{i}/part")
+    os.makedirs(src)
+    for i in range(3):
+        file = next(f for f in os.listdir(f"{src}{i}/part") if f.endswith(".parquet"))
+        os.link(f"{src}{i}/part/{file}", f"{src}/metric_samples-{i}.parquet")
+    stream = jobs.table_stream(spark, src, "metric_samples", 1)
+    _run(jobs.start_scoring(stream, out, f"{out}/_ck", "v1", 2.0, coefs, stages.cut(spark)))
+    got = jobs.scored_table(spark, out).toPandas().set_index("seq")
+    assert set(got.index) == set(rows.index)
+    # The first rows of a series take values from later ones, which a stream can't know yet.
+    settled = rows.index[rows["_rank"] > 12]
+    assert len(settled) and np.allclose(got.loc[settled, "predicted_cpu"], want[settled])
+
+
 def test_post_ingest_does_not_depend_on_batches(spark, tiny_dir, scratch_dir):
     results = []
     for parts, per_batch in [(1, None), (5, 1)]:
@@ -77,9 +137,7 @@ def test_latest_snapshot_keeps_newest(spark, tiny_dir, scratch_dir):
     out = f"{scratch_dir}/snap"
     _run(jobs.start_latest_snapshot(jobs.table_stream(spark, src, "metric_samples", 1), out, f"{out}/_ck"))
     snap = {r["agent_id"]: r for r in jobs.snapshot_table(spark, out).collect()}
-    from hostlens.sources.samples import accepted_flat, checked_samples
-    from hostlens.sources.tables import read_table
-    flat = accepted_flat(checked_samples(read_table(spark, tiny_dir, "metric_samples"))).toPandas()
+    flat = flat_samples(spark, tiny_dir).toPandas()
     for agent, g in flat.groupby("agent_id"):
         top = g.sort_values(["ts", "seq"]).iloc[-1]
         assert snap[agent]["seq"] == top["seq"]
