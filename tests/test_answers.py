@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 
 from hostlens.operators import uptime
+from hostlens.operators.serving import version_coefficients, version_weights
 from hostlens.plans import anomaly, forecasting, serving, stages, telemetry
 from hostlens.sources.tables import read_table
 
@@ -95,3 +96,13 @@ def test_request_forecasts_agree_with_the_champions_forecasts(spark, small_dir):
         asked = minutes.loc[request, "horizon_minutes"]
         steps = (10 if pd.isna(asked) else asked) * 60 / interval[r["agent_id"]]
         assert r["horizon_steps"] == max(1, np.floor(steps + 0.5))
+
+
+def test_repeated_weights_count_once(spark):
+    # Made-up weights of one version, one row of them stored twice.
+    weights = spark.createDataFrame([("v", None, "intercept", 1.0), ("v", "b", "coefficient", 2.0), ("v", "b", "coefficient", 2.0),
+                                     ("v", None, "intercept", 1.0), ("v", "a", "coefficient", 3.0), ("w", "a", "importance", 1.0)],
+                                    "version_id string, feature string, kind string, weight double")
+    names, table = version_coefficients(weights)
+    assert names == ["a", "b"] and [tuple(r) for r in table.collect()] == [("v", [1.0, 3.0, 2.0])]
+    assert version_weights(weights, "v") == (1.0, {"a": 3.0, "b": 2.0})
