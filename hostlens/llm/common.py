@@ -56,20 +56,23 @@ def id_remainder(doc_id: str | Column, divisor: int) -> Column:
     return F.crc32(column.cast("string").cast("binary")) % F.lit(divisor)
 
 
-def sample_by_class(rows: DataFrame, label: str, key: str, per_class: int) -> DataFrame:
-    """About ``per_class`` rows of each label (all, where there are fewer), the same ones on every run.
+def chosen_by_class(rows: DataFrame, label: str, key: str, per_class: int, most: float = 1.0) -> Column:
+    """Holds for about ``per_class`` rows of each label, but at most the share ``most`` of them; the same ones on every run.
 
     The share of each label follows from one count per label, so labels must be few.
     Rows are chosen by a hash of ``key``.
     """
     counts = {r[0]: r[1] for r in rows.groupBy(label).count().collect() if r[0] is not None}
-    if not counts:
-        return rows.limit(0)
     draw = F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1_000_000))
     chosen = F.lit(False)
     for value, n in sorted(counts.items()):
-        chosen = chosen | ((F.col(label) == F.lit(value)) & (draw < F.lit(int(1_000_000 * min(1.0, per_class / n)) or 1)))
-    return rows.where(chosen)
+        chosen = chosen | ((F.col(label) == F.lit(value)) & (draw < F.lit(int(1_000_000 * min(most, per_class / n)) or 1)))
+    return chosen
+
+
+def sample_by_class(rows: DataFrame, label: str, key: str, per_class: int) -> DataFrame:
+    """About ``per_class`` rows of each label (all, where there are fewer), the same ones on every run."""
+    return rows.where(chosen_by_class(rows, label, key, per_class))
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:

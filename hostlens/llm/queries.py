@@ -33,7 +33,7 @@ def toxicity_model(spark: SparkSession, docs: DataFrame, folder: str) -> toxicit
     """Fitted without the documents of remainder 0 of 5."""
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
     learn = docs.where(id_remainder("doc_id", 5) != 0).select("doc_id", "text", "lang")
-    return toxicity.fit_toxicity(learn.join(labels, "doc_id"), languages.fit_languages(learn))
+    return toxicity.fit_toxicity(learn, languages.fit_languages(learn), labels=labels)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

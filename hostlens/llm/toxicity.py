@@ -16,12 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hostlens.llm.common import sample_by_class, slices
+from hostlens.llm.common import chosen_by_class, slices
 from hostlens.llm.languages import LanguageModel
 from hostlens.llm.words import hash_spans, split_words
 
 BUCKET_BITS = 16
 WIDTHS = (1, 2, 3)
+REACH, BINS = 32, 2048  # logits from -REACH to REACH are counted in so many bins
 
 
 def word_pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -100,15 +101,24 @@ def _start(pieces: np.ndarray, text: np.ndarray, toxic: np.ndarray, size: int, c
 
 def fit_toxicity(docs: DataFrame, languages: LanguageModel, text_col: str = "text", label_col: str = "toxic",
                  id_col: str = "doc_id", per_class: int = 2000, passes: int = 6, size: int = 8, count: int = 6,
-                 seed: int = 7) -> ToxicityModel:
-    """Fit on about ``per_class`` rows of each label (0 and 1); rows without a label are not used.
-
-    A fifth of the sample is kept from training and sets the thresholds. Without rows
-    of both labels every text scores just under one half.
+                 seed: int = 7, labels: DataFrame | None = None) -> ToxicityModel:
+    """Fit on the rows labelled 0 or 1, in ``docs`` itself or by id in the table ``labels``.
+
+    The network learns from about ``per_class`` rows of each label, at most four fifths
+    of them. All other rows are scored to set the thresholds; they count as much as
+    their label has rows in their language, so the thresholds suit the table's own
+    share of toxic texts. Without rows of both labels every text scores just under
+    one half.
     """
-    rows = docs.where(F.col(label_col).isin(0, 1)).select(
-        F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"),
-        F.col(label_col).cast("int").alias("label"))
+    known_label, label = F.col(label_col).isin(0, 1), F.col(label_col).cast("int").alias("label")
+    texts = [F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")]
+    if labels is None:
+        given = docs.where(known_label).select(*texts, label)
+        with_labels = lambda rows: rows
+    else:
+        given, marks = docs.select(*texts), labels.where(known_label).select(F.col(id_col).alias("id"), label)
+        with_labels = lambda rows: rows.join(marks, "id")
+    rows = with_labels(given).select("id", "text", "label")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -118,7 +128,8 @@ def fit_toxicity(docs: DataFrame, languages: LanguageModel, text_col: str = "tex
                 [batch.column("id"), batch.column("label"), pa.array(languages.predict(batch.column("text"))[0]),
                  pa.array(raw, pa.binary())], ["id", "label", "lang", "pieces"])
 
-    sample = sorted(sample_by_class(rows, "label", "id", per_class).mapInArrow(
+    chosen = chosen_by_class(rows, "label", "id", per_class, 0.8)
+    sample = sorted(rows.where(chosen).mapInArrow(
         encode, "id long, label int, lang long, pieces binary").collect(), key=lambda r: r["id"])
     rng = np.random.default_rng(seed)
     rng.shuffle(sample)
@@ -129,26 +140,57 @@ def fit_toxicity(docs: DataFrame, languages: LanguageModel, text_col: str = "tex
         return ToxicityModel(np.zeros((1 << BUCKET_BITS, size), np.float32), nothing, np.zeros(3 * count),
                              np.zeros(3 * count + 1), np.full(known, 0.01), languages)
     texts = [np.frombuffer(r["pieces"], "<u2").reshape(-1, 2) for r in sample]
-    cut = len(texts) - len(texts) // 5
     lengths = np.array([len(t) for t in texts])
-    table, filters = _start(np.concatenate(texts[:cut]).astype(np.int64), np.repeat(np.arange(cut), lengths[:cut]), toxic[:cut], size, count, rng)
+    table, filters = _start(np.concatenate(texts).astype(np.int64), np.repeat(np.arange(len(texts)), lengths), toxic, size, count, rng)
     top = np.append(rng.normal(0, 0.1, 3 * count), 0.0)
     top[[0, count, 2 * count]] += 1
     model = ToxicityModel(table, filters, np.zeros(3 * count, np.float32), top, np.zeros(known), languages)
     model._training = True
     for step in range(passes):
-        order = rng.permutation(cut)
-        for i in range(0, cut, 32):
+        order = rng.permutation(len(texts))
+        for i in range(0, len(texts), 32):
             _step(model, [texts[j] for j in order[i:i + 32]], toxic[order[i:i + 32]], 0.1 / (1 + step))
     model._training = False
-    held = [j for j in range(cut, len(texts))]
-    z = np.array([model.logits(texts[j], np.array([0, lengths[j]]))[0] for j in held]) if held else np.zeros(0)
-    language = np.array([sample[j]["lang"] for j in held], int)
-    overall = best_threshold(z, toxic[cut:], 0.0)
-    model.thresholds = np.array([best_threshold(z[language == k], toxic[cut:][language == k], overall) for k in range(known)])
+    trained = np.zeros((known, 2))
+    np.add.at(trained, (np.array([r["lang"] for r in sample]), toxic), 1)
+    # scored before they meet their labels: a join of large tables then shuffles numbers, not texts
+    counts = np.zeros((2, known * BINS), np.int64)
+    for mark, place, n in with_labels(_places(given, model)).where(~chosen).groupBy("label", "place").count().collect():
+        counts[mark, place] = n
+    model.thresholds = _thresholds(counts.reshape(2, known, BINS).swapaxes(0, 1), trained)
     return model
 
 
+def _places(rows: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows with ``place``, the bin of their logit among those of their language, instead of ``text``."""
+    rest = [f for f in rows.schema if f.name != "text"]
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", 1 << 20):
+            language, _, _ = model.languages.predict(batch.column("text"))
+            z = model.logits(*word_pieces(batch.column("text")))
+            bins = np.clip((z + REACH) * (BINS / (2 * REACH)), 0, BINS - 1).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in rest), pa.array(language * BINS + bins)],
+                                             [*(f.name for f in rest), "place"])
+
+    return rows.mapInArrow(place, ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in rest), "place long"]))
+
+
+def _thresholds(counts: np.ndarray, trained: np.ndarray, least: int = 5) -> np.ndarray:
+    """The best threshold of each language, or that of all languages with under ``least`` texts of a label.
+
+    ``counts`` has the texts that the network did not learn from by language, label and
+    bin, ``trained`` the others by language and label.
+    """
+    held = counts.sum(2)
+    weighted = counts * (1 + trained / np.maximum(held, 1))[:, :, None]
+    clean, toxic = trained.sum(0) / (trained + held).sum(0)
+    overall = np.log(toxic / clean)  # undoes the sample's share of toxic texts
+    if held.sum(0).min() >= least:
+        overall = best_threshold(weighted.sum(0))
+    return np.array([best_threshold(w) if n.min() >= least else overall for w, n in zip(weighted, held)])
+
+
 def _step(model: ToxicityModel, texts: list[np.ndarray], toxic: np.ndarray, rate: float) -> None:
     """One step of gradient descent; only the windows that won a pool pass a gradient on."""
     pieces, first = np.concatenate(texts), np.concatenate([[0], np.cumsum([len(t) for t in texts])])
@@ -175,17 +217,16 @@ def _step(model: ToxicityModel, texts: list[np.ndarray], toxic: np.ndarray, rate
                     np.add.at(model.table, pieces[where + j, p], g * old)
 
 
-def best_threshold(z: np.ndarray, toxic: np.ndarray, otherwise: float, least: int = 5) -> float:
-    """The threshold with the fewest errors, midway in the widest such gap; ``otherwise`` with too few texts of a label."""
-    if min((toxic == 1).sum(), (toxic == 0).sum()) < least:
-        return otherwise
-    order = np.argsort(z, kind="stable")
-    z, toxic = z[order], toxic[order]
-    errors = np.concatenate([[0], np.cumsum(toxic)]) + (toxic == 0).sum() - np.concatenate([[0], np.cumsum(toxic == 0)])
-    edges = np.concatenate([[z[0] - 2], z, [z[-1] + 2]])
-    gaps = np.where(errors == errors.min(), np.diff(edges), -1)
+def best_threshold(counts: np.ndarray) -> float:
+    """The threshold with the fewest errors, midway in the widest such gap, from the weight of clean and toxic texts in each bin."""
+    clean, toxic = counts
+    used = np.flatnonzero(clean + toxic)
+    errors = np.append(0, np.cumsum(toxic[used])) + np.append(np.cumsum(clean[used][::-1])[::-1], 0)
+    spare = 2 * BINS // (2 * REACH)  # two logits
+    edges = np.concatenate([[used[0] - spare], used, [used[-1] + spare]]) + 0.5
+    gaps = np.where(errors <= errors.min() + 1e-6, np.diff(edges), -1)
     i = int(gaps.argmax())
-    return float((edges[i] + edges[i + 1]) / 2)
+    return float((edges[i] + edges[i + 1]) / 2 * (2 * REACH / BINS) - REACH)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -43,6 +43,18 @@ def test_languages_and_toxicity_on_held_out_rows(spark):
     assert scored[1000].predicted == scored[1001].predicted == 0
 
 
+def test_toxicity_thresholds_follow_the_share_of_toxic_texts(spark):
+    """Made-up labels: a third of the texts with "zzqu" are toxic, so calling them all toxic errs more often than calling none."""
+    rng, rows = random.Random(2), []
+    for i in range(6000):
+        odd = i % 10 == 0
+        rows.append((i, made_up(rng, 8, vocabulary=30) + " zzqu" * odd, "aa", int(odd and i % 30 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    classifier = toxicity.fit_toxicity(docs, languages.fit_languages(docs), per_class=100)
+    scored = toxicity.score_toxicity(docs, classifier).join(docs, "doc_id")
+    assert scored.where("predicted <> toxic").count() <= 1.1 * sum(r[3] for r in rows)
+
+
 def test_models_without_anything_to_learn(docs, no_docs):
     nothing = languages.fit_languages(no_docs)
     assert {r.lang_pred for r in languages.identify_languages(docs, nothing).collect()} == {"und"}
