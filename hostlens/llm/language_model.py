@@ -3,13 +3,15 @@
 The output is factored by class: the most frequent words are split into classes whose
 members are predicted from the state, and all rarer words fall into classes by how
 often they occur, where a word's share follows from its count. So the model gives a
-probability to every text. Word counts come from all documents. The network is
-trained in numpy, by truncated backpropagation, on a bounded sample; in scoring, its
+probability to every text. Word counts come from all documents. The network learns
+from a fixed share of all texts, by truncated backpropagation: in each round, every
+task trains a copy on its part of them, and the copies are averaged. In scoring, the
 state is carried from the first word of a text to the last.
 """
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,14 +21,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostlens.llm.common import saved, slices
-from hostlens.llm.words import split_words
+from hostlens.llm.words import mix, split_words
 
 END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text
 RARE = 48  # classes of rarer words, by powers of two of their count; the first is for unknown words
 
 
-def _tokens(docs: DataFrame) -> DataFrame:
-    """Groups of texts as one row each: ids, lengths, tokens as places in the sorted distinct hashes, and training counts of these."""
+def _tokens(docs: DataFrame, share: float) -> DataFrame:
+    """Groups of texts as one row each: ids, lengths, tokens as places in the sorted distinct hashes, and training counts of these.
+
+    The columns ``own_...`` hold about ``share`` of the texts to learn from once more,
+    each one whole, chosen by a hash of the id.
+    """
+    names = ["ids", "lengths", "tokens", "hashes", "counts", "own_ids", "own_lengths", "own_tokens", "own_hashes", "own_places"]
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 2 << 20):
             words = split_words(batch.column("text"), lower=True)
@@ -36,11 +44,20 @@ def _tokens(docs: DataFrame) -> DataFrame:
             learn = batch.column("learn").to_numpy(zero_copy_only=False)
             counts = np.bincount(tokens[np.repeat(learn, lengths)], minlength=len(distinct))
             ids = batch.column("doc_id").to_numpy()
-            row = [ids[0], ids.astype("<i8"), lengths.astype("<i4"), tokens.astype("<u4"), distinct.astype("<u8"), counts.astype("<u4"), learn]
-            yield pa.RecordBatch.from_arrays([pa.array([x if i == 0 else x.tobytes()]) for i, x in enumerate(row)],
-                                             ["part", "ids", "lengths", "tokens", "hashes", "counts", "learns"])
+            own = learn & (mix(ids.astype("<i8").view(np.uint64)) <= share * 2.0 ** 64)
+            places, own_tokens = np.unique(tokens[np.repeat(own, lengths)], return_inverse=True)
+            row = [ids.astype("<i8"), lengths.astype("<i4"), tokens.astype("<u4"), distinct.astype("<u8"), counts.astype("<u4"),
+                   ids[own].astype("<i8"), lengths[own].astype("<i4"), own_tokens.astype("<u4"), distinct[places].astype("<u8"), places.astype("<u4")]
+            yield pa.RecordBatch.from_arrays([pa.array([ids[0]]), *(pa.array([x.tobytes()]) for x in row)], ["part", *names])
+
+    return docs.mapInArrow(read, "part long, " + ", ".join(f"{n} binary" for n in names))
+
 
-    return docs.mapInArrow(read, "part long, ids binary, lengths binary, tokens binary, hashes binary, counts binary, learns binary")
+def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """One row at a time, as rows are large."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
 
 
 def _requests(groups: DataFrame, bits: int) -> DataFrame:
@@ -260,21 +277,76 @@ def _decode(row: dict, vocabulary: Vocabulary) -> tuple[np.ndarray, ...]:
             totals, vocabulary.codes(np.frombuffer(row["hashes"], "<u8"), totals))
 
 
-def score_documents(docs: DataFrame, learn: Column, most_words: int = 2048, sample_tokens: int = 200_000, sample_groups: int = 16,
-                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _training_texts(groups: DataFrame, replies: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``doc_id`` and ``codes`` of each text that the network learns from."""
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _each(batches):
+            totals = np.frombuffer(b"".join(r["totals"] for r in row["replies"]), "<i8")[np.frombuffer(row["own_places"], "<u4")]
+            codes = vocabulary.codes(np.frombuffer(row["own_hashes"], "<u8"), totals)[np.frombuffer(row["own_tokens"], "<u4")]
+            texts = np.split(codes.astype("<i4"), np.cumsum(np.frombuffer(row["own_lengths"], "<i4"))[:-1])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.frombuffer(row["own_ids"], "<i8")), pa.array([t.tobytes() for t in texts], pa.binary())], ["doc_id", "codes"])
+
+    own = groups.where(F.length("own_ids") > 0).select("part", "own_ids", "own_lengths", "own_tokens", "own_hashes", "own_places")
+    return own.join(replies, "part").mapInArrow(encode, "doc_id long, codes binary")
+
+
+def _train(model: RecurrentModel, texts: DataFrame, tasks: int, rounds: int) -> None:
+    """In each round ``tasks`` copies learn from a part of the texts each; their mean, by tokens, is the next model."""
+    spark = texts.sparkSession
+    names, sizes = list(model.p), [v.size for v in model.p.values()]
+    schema = "part long, tokens long, total binary"
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, tokens, total = None, 0, np.zeros(sum(sizes))
+        for batch in batches:
+            for p, n, t in zip(*(c.to_pylist() for c in batch.columns)):
+                part, tokens, total = p, tokens + n, total + np.frombuffer(t)
+        if tokens:
+            yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([tokens]), pa.array([total.tobytes()])], ["part", "tokens", "total"])
+
+    for step in range(rounds):
+        shared = spark.sparkContext.broadcast(model)
+
+        def learn(batches: Iterator[pa.RecordBatch], rate: float = 0.01 / (1 + step / 2)) -> Iterator[pa.RecordBatch]:
+            rows = [row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns))]
+            if rows:
+                own, part = copy.deepcopy(shared.value), [np.frombuffer(codes, "<i4").astype(np.int64) for _, codes in rows]
+                own.fit(part, passes=1, rate=rate)
+                tokens = sum(map(len, part))
+                total = np.concatenate([v.ravel() for v in own.p.values()]).astype(float) * tokens
+                yield pa.RecordBatch.from_arrays([pa.array([rows[0][0]], pa.int64()), pa.array([tokens]), pa.array([total.tobytes()])],
+                                                 ["part", "tokens", "total"])
+
+        copies = texts.repartition(tasks).sortWithinPartitions("doc_id", "codes").mapInArrow(learn, schema)
+        # the driver gets few sums, however many copies there are
+        sums = copies.repartition(8 + int(np.sqrt(tasks))).sortWithinPartitions("part").mapInArrow(add, schema)
+        sums = sorted(sums.collect(), key=lambda r: (r["part"] is not None, r["part"]))
+        if not sums:
+            return
+        mean = sum(np.frombuffer(r["total"]) for r in sums) / sum(r["tokens"] for r in sums)
+        for name, values in zip(names, np.split(mean.astype(np.float32), np.cumsum(sizes)[:-1])):
+            model.p[name] = values.reshape(model.p[name].shape)
+
+
+def score_documents(docs: DataFrame, learn: Column, most_words: int = 2048, share: float = 0.02, task_bytes: int = 3 << 19,
+                    rounds: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log-probability (base 10) of every whole text, learned from the rows where ``learn`` holds.
 
     Returns ``doc_id``, ``n_tokens`` (words and one end), ``n_known``, ``train_tokens``,
     ``base_score`` (words drawn by their smoothed counts) and ``score`` (the model's).
-    The network is trained on at most ``sample_tokens`` tokens, taken evenly from
-    ``sample_groups`` groups of texts; counts cover all documents. Null and empty
-    texts are an end alone; without any text to learn from all tokens are unknown; an
-    empty table gives an empty one; other columns are ignored.
+    The network learns from about ``share`` of the texts, or from as many as make up
+    ``task_bytes`` of text where that is more, in one task for every ``task_bytes``;
+    counts cover all documents. Null and empty texts are an end alone; without any text
+    to learn from all tokens are unknown; an empty table gives an empty one; other
+    columns are ignored.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"),
                        F.coalesce(learn, F.lit(False)).alias("learn"))
-    groups = saved(_tokens(rows))
+    size = rows.where("learn").agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    share = min(1.0, max(share, task_bytes / max(size, 1)))
+    groups = saved(_tokens(rows, share))
     bits = int(np.ceil(np.log2(2 * int(spark.conf.get("spark.sql.shuffle.partitions")))))
     answers = saved(_totals(_requests(groups, bits), most_words))
     about = answers.where(F.col("part").isNull())
@@ -289,43 +361,25 @@ def score_documents(docs: DataFrame, learn: Column, most_words: int = 2048, samp
                             int(bins[1].sum()), int(bins[0].sum()))
     replies = answers.where(F.col("part").isNotNull()).groupBy("part").agg(
         F.sort_array(F.collect_list(F.struct("range", "totals"))).alias("replies"))
-    some = groups.select("part").orderBy(F.xxhash64("part")).limit(sample_groups)
-    each = sample_tokens // sample_groups
-
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                _, lengths, tokens, _, codes = _decode(row, vocabulary)
-                ends, chosen = np.cumsum(lengths), np.frombuffer(row["learns"], bool)
-                left = each
-                for i in np.random.default_rng(0).permutation(np.flatnonzero(chosen)).tolist():
-                    text = codes[tokens[ends[i] - lengths[i]:ends[i]]][:left]
-                    left -= len(text)
-                    if len(text):
-                        yield pa.RecordBatch.from_arrays([pa.array([text.astype("<i4").tobytes()])], ["codes"])
-
-    texts = [np.frombuffer(r[0], "<i4").astype(np.int64)
-             for r in groups.join(F.broadcast(some), "part", "left_semi").join(replies, "part").mapInArrow(sample, "codes binary").collect()]
     model = RecurrentModel(vocabulary)
-    model.fit(texts)
+    _train(model, saved(_training_texts(groups, replies, vocabulary)), max(1, round(share * size / task_bytes)), rounds)
     shared = spark.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, log10 = shared.value, np.log(10)
         v = model.vocabulary
-        for batch in batches:
-            for row in batch.to_pylist():
-                ids, lengths, tokens, totals, codes = _decode(row, v)
-                first = np.cumsum(lengths) - lengths
-                base = np.log10((totals + 0.5) / (v.tokens + 0.5 * (v.distinct + 1)))
-                rare = (codes >= len(v.words)) & (totals > 0)
-                inside = np.where(rare, np.log(np.maximum(totals, 1) / np.maximum(v.rare[rare_class(totals)], 1)), 0)
-                by_text = lambda x: np.add.reduceat(x[tokens], first)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids), pa.array(lengths), pa.array(by_text((totals > 0).astype(np.int64))),
-                     pa.array(np.full(len(ids), v.tokens)), pa.array(by_text(base)),
-                     pa.array((model.score(codes[tokens], lengths) + by_text(inside)) / log10)],
-                    ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+        for row in _each(batches):
+            ids, lengths, tokens, totals, codes = _decode(row, v)
+            first = np.cumsum(lengths) - lengths
+            base = np.log10((totals + 0.5) / (v.tokens + 0.5 * (v.distinct + 1)))
+            rare = (codes >= len(v.words)) & (totals > 0)
+            inside = np.where(rare, np.log(np.maximum(totals, 1) / np.maximum(v.rare[rare_class(totals)], 1)), 0)
+            by_text = lambda x: np.add.reduceat(x[tokens], first)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids), pa.array(lengths), pa.array(by_text((totals > 0).astype(np.int64))),
+                 pa.array(np.full(len(ids), v.tokens)), pa.array(by_text(base)),
+                 pa.array((model.score(codes[tokens], lengths) + by_text(inside)) / log10)],
+                ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     return groups.select("part", "ids", "lengths", "tokens", "hashes").join(replies, "part").mapInArrow(
         score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")

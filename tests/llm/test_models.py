@@ -87,3 +87,11 @@ def test_network_learns_order():
     together = model.score(np.concatenate(texts), np.array([len(t) for t in texts]))
     assert together.sum() > before / 4
     assert np.allclose(together[:3], [model.score(t, np.array([len(t)]))[0] for t in texts[:3]], atol=1e-3)
+
+
+def test_long_texts_are_learned_to_their_end(spark):
+    """A made-up text whose order only shows after its first 20,000 words."""
+    circle = " ".join(f"w{i}" for i in range(40))
+    docs = spark.createDataFrame([(0, made_up(random.Random(3), 20_000) + f" {circle}" * 1500), (1, f"{circle} " * 20)], "doc_id long, text string")
+    found = {r.doc_id: r for r in language_model.score_documents(docs, F.col("doc_id") == 0).collect()}
+    assert found[1].score > found[1].base_score / 2
