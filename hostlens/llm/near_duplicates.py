@@ -287,6 +287,24 @@ def group_near_duplicates(docs: DataFrame, least: float = 0.8, bands: int = 14,
     return grouped.union(texts.where(F.col("text").isNull()).select("doc_id", F.col("doc_id").alias("class_id")))
 
 
-def keep_one_of_each(docs: DataFrame, classes: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The documents with the smallest id of their class, in their own columns."""
-    return with_ids(docs, classes.where("doc_id = class_id"), id_col)
+def keep_one_of_each(docs: DataFrame, classes: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents with the smallest id of their class, in their own columns; of rows with the same id and text one stays."""
+    chosen = saved(classes.where("doc_id = class_id").groupBy("doc_id").count())
+    repeated = chosen.where("count > 1")
+    if repeated.isEmpty():
+        return with_ids(docs, chosen, id_col)
+    # mostly few: Spark sees the size of the written table and spares a second shuffle of all texts where it is small
+    return with_ids(docs, chosen.where("count = 1"), id_col).union(
+        with_ids(docs, saved(repeated), id_col).dropDuplicates([id_col, text_col]))
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One document of each class of near duplicates, in its own columns: the one with the smallest id.
+
+    Repeated rows count as one document. Rows without an id come after all others: they
+    are told apart by their text, so one of each text takes part, and one stays if its
+    class has no row with an id.
+    """
+    stand_in = F.xxhash64(F.col(text_col)).bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)  # above usual ids
+    rows = docs.withColumn("_row", F.coalesce(F.col(id_col).cast("long"), stand_in))
+    return keep_one_of_each(rows, group_near_duplicates(rows, id_col="_row", text_col=text_col), "_row", text_col).drop("_row")

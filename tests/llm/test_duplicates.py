@@ -1,13 +1,17 @@
 import hashlib
+import random
 import re
 from collections import Counter
 
 import numpy as np
 
+import corpus_pipeline
 from hostlens.llm import near_duplicates, repeats
 from hostlens.llm.near_duplicates import group_near_duplicates, join_links, keep_one_of_each
 from hostlens.llm.repeats import cut_repeats, find_repeats
 
+from .conftest import made_up
+
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -43,6 +47,18 @@ def test_one_of_each_class_stays(docs, texts):
     assert {r.doc_id for r in kept.collect()} == set(expected_classes(texts).values())
 
 
+def test_repeated_rows_and_rows_without_an_id_stay_once(spark):
+    """Made-up texts; what stays has no copies, so cutting repeats leaves all of it."""
+    a, b, c, d = (made_up(random.Random(i), 60) for i in range(4))
+    rows = [(1, a), (1, a), (2, b), (None, b), (None, c), (None, c), (None, f"{c} end"), (3, d), (4, d), (4, d), (5, None), (5, None)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    found = [tuple(r) for r in kept.collect()]
+    left = [r for r in found if r[0] is not None]
+    assert sorted(left, key=lambda r: r[0]) == [(1, a), (2, b), (3, d), (5, None)]
+    assert len(found) == 5 and {r[1] for r in found if r[0] is None} < {c, f"{c} end"}
+    assert cut_repeats(kept, find_repeats(kept)).count() == 5
+
+
 def test_samples_agree_as_often_as_texts_are_similar():
     sampler = near_duplicates.WeightedSampler(2000)
     a, b = np.arange(0, 90, dtype=np.uint32), np.arange(10, 100, dtype=np.uint32)
