@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hostlens.llm import captures, language_model, languages, leaks, lengths, near_duplicates, packing, quality, repeats, toxicity
+from hostlens.llm import captures, language_model, languages, leaks, lengths, near_duplicates, packing, quality, repeats, toxicity, vector_clusters, vector_duplicates
 from hostlens.llm.common import id_remainder, read_table, saved, shared_folder
 from hostlens.llm.encoding import tokenizer_file
 
@@ -65,3 +66,15 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     scored = language_model.score_documents(read_table(spark, folder, "documents"), id_remainder("doc_id", 5) != 1)
     return scored.select("doc_id", (id_remainder("doc_id", 5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """One vector of each component is kept: the one with the smallest id."""
+    found = vector_duplicates.link_vectors(read_table(spark, folder, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first centroids are drawn by a hash of the id."""
+    draw = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")).cast("binary"), 256)
+    return vector_clusters.cluster_vectors(read_table(spark, folder, "embeddings"), draw)
