@@ -4,8 +4,8 @@ Series operators (fill, lags, rolling statistics, exponential averages, leads)
 need each agent's rows in order. Partitioning by agent alone would put a hot
 agent, which may hold a large share of all rows, into one task. Instead:
 
-* ``time_slices`` cuts every series into time slices of about ``rows_per_slice``
-  rows (one slice for a small agent, many for a hot one);
+* ``time_slices`` cuts every series in time, by counts of rows, into slices of about
+  ``rows_per_slice`` rows (one slice for a small agent, many for a hot one);
 * ``running_totals`` / ``ranked_series`` give running sums and every row's 1-based
   rank in its whole series from a window inside the slice plus the totals of
   earlier slices (a small table);
@@ -33,6 +33,7 @@ SLICE = "_slice"
 RANK = "_rank"
 BLOCK = "_block"
 OWN = "_own"
+BUCKET_BITS = (32, 22, 12, 0)  # of microseconds: about 72 minutes, 4 seconds, 4 milliseconds, one
 
 
 def _join_small(df: DataFrame, small: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -47,20 +48,58 @@ def _join_small(df: DataFrame, small: DataFrame, on: Sequence[str]) -> DataFrame
     return df.join(small, list(on))
 
 
+def _slice_starts(series: DataFrame, keys: Sequence[str], rows_per_slice: int) -> DataFrame:
+    """Per series an array ``_starts`` of the times (column ``_t``) at which its second, third, ... slice starts.
+
+    Rows are counted in buckets of about an hour; buckets that hold more than a slice
+    are counted again in buckets a thousand times shorter, down to a microsecond. So
+    neither bursts nor single rows years away make a slice of over twice the target,
+    unless more rows than that share one time.
+    """
+    leaves = None
+    for bits in BUCKET_BITS:
+        bucket = F.shiftright("_t", bits)
+        counts = series.groupBy(*keys, bucket.alias("_bucket")).agg(F.count("*").alias("_rows"))
+        full = (F.col("_rows") > rows_per_slice) & F.lit(bits > 0)
+        part = counts.where(~full).select(*keys, F.shiftleft("_bucket", bits).alias("_from"), "_rows")
+        leaves = part if leaves is None else leaves.union(part)
+        again = counts.where(full).select(*[F.col(k).alias(f"_of_{k}") for k in keys], "_bucket")
+        if bits == 0 or again.isEmpty():
+            break
+        series = series.join(again, [*[F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys], bucket == F.col("_bucket")], "left_semi")
+    before = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_from").rowsBetween(Window.unboundedPreceding, -1))
+    numbered = leaves.withColumn("_number", F.floor(F.coalesce(before, F.lit(0)) / F.lit(rows_per_slice)))
+    starts = numbered.groupBy(*keys, "_number").agg(F.min("_from").alias("_from")).where("_number > 0")
+    return starts.groupBy(*keys).agg(F.sort_array(F.collect_list("_from")).alias("_starts"))
+
+
+def _count_up_to(values: Column, limit: Column, most_bits: int = 31) -> Column:
+    """How many values of a sorted array are at most ``limit``, by bisection."""
+    steps = F.array(*[F.lit(1 << b) for b in range(most_bits - 1, -1, -1)])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        (step <= F.size(values) - at) & (F.get(values, at + step - 1) <= limit), at + step).otherwise(at))
+
+
 def time_slices(df: DataFrame, keys: Sequence[str], ts: str = "ts",
                 rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
-    """Add ``_slice``: equal-width time slices per series, about rows_per_slice rows each."""
-    micros = F.unix_micros(F.col(ts))
-    stats = (df.groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("_n"), F.min(micros).alias("_t0"),
-                  F.max(micros).alias("_t1"))
-             .withColumn("_nslices", F.ceil(F.col("_n") / F.lit(rows_per_slice)))
-             .withColumn("_width", F.greatest(
-                 F.lit(1), F.ceil((F.col("_t1") - F.col("_t0") + 1) / F.col("_nslices"))))
-             .select(*keys, "_t0", "_width"))
-    out = _join_small(df, stats, keys)
-    return (out.withColumn(SLICE, F.floor((micros - F.col("_t0")) / F.col("_width")).cast("long"))
-            .drop("_t0", "_width"))
+    """Add ``_slice``: consecutive numbers of time slices per series, of at most twice ``rows_per_slice`` rows each.
+
+    Only series of more rows than that are cut; counting the rows of each series is
+    a job of its own. Rows of the same time share a slice.
+    """
+    series = df.select(*keys, F.unix_micros(F.col(ts)).alias("_t"))
+    long = series.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > rows_per_slice)
+    if long.isEmpty():
+        # taken from the time, as Spark wouldn't reuse an exchange by a constant
+        return df.withColumn(SLICE, F.coalesce(F.unix_micros(F.col(ts)) * 0, F.lit(0)))
+    other = [f"_of_{k}" for k in keys]
+    same = [F.col(k).eqNullSafe(F.col(o)) for k, o in zip(keys, other)]
+    if keys:
+        series = series.join(long.select(*[F.col(k).alias(o) for k, o in zip(keys, other)]), same, "left_semi")
+    starts = _slice_starts(series, keys, rows_per_slice).withColumnsRenamed(dict(zip(keys, other)))
+    out = df.join(starts, same, "left") if keys else df.crossJoin(F.broadcast(starts))
+    place = F.coalesce(_count_up_to(F.col("_starts"), F.unix_micros(F.col(ts))), F.lit(0))
+    return out.withColumn(SLICE, place.cast("long")).select(*df.columns, SLICE)
 
 
 def halo_blocks(df: DataFrame, block_rows: int, back: int, forward: int = 0,
