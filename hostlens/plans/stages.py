@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostlens.config import ROWS_PER_SLICE, session_checkpoint_dir
+from hostlens.operators import rollups
 from hostlens.operators.clean import clean_with_slices
 from hostlens.operators.features import feature_table
 from hostlens.sources.samples import ingest_samples
@@ -70,6 +71,11 @@ def flat_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stage(spark, ("flat", data_dir), build)
 
 
+def usage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CPU totals of the flat samples by hour, day and month."""
+    return _stage(spark, ("totals", data_dir), lambda: cut(spark)(rollups.usage_totals(flat_rows(spark, data_dir))))
+
+
 def clean_rows(spark: SparkSession, data_dir: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """Clean rows with their ``_slice`` and series ``_rank``."""
     def build():
