@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from hostlens.config import EMA_DECAY, ROWS_PER_SLICE, ema_horizon
@@ -98,18 +98,18 @@ SNAPSHOT_STATE = "ts_us long, seq long"
 
 def newer_snapshot(key, batches, state):
     """Emit the agent's newest sample of the batch only when it is newer, by (ts, seq),
-    than the snapshot held in state; late or repeated samples emit nothing."""
-    frames = [pdf for pdf in batches]
-    if not frames:
-        return
-    pdf = pd.concat(frames)
-    pdf = pdf.assign(_us=pdf["ts"].astype("int64") // 1000)
-    top = pdf.sort_values(["_us", "seq"]).iloc[-1]
-    current = (int(top["_us"]), int(top["seq"]))
-    if state.exists and tuple(state.get) >= current:
-        return
-    state.update(current)
-    yield pd.DataFrame([{"agent_id": key[0], **{c: top[c] for c in SNAPSHOT_COLUMNS}}])
+    than the snapshot held in state; late or repeated samples emit nothing.
+
+    Rows come in chunks, and only the newest row so far is kept of them.
+    """
+    current, newest = tuple(state.get) if state.exists else None, None
+    for pdf in batches:
+        top = pdf.assign(_us=pdf["ts"].astype("int64") // 1000).nlargest(1, ["_us", "seq"]).iloc[0] if len(pdf) else None
+        if top is not None and (current is None or (int(top["_us"]), int(top["seq"])) > current):
+            current, newest = (int(top["_us"]), int(top["seq"])), top
+    if newest is not None:
+        state.update(current)
+        yield pd.DataFrame([{"agent_id": key[0], **{c: newest[c] for c in SNAPSHOT_COLUMNS}}])
 
 
 def start_latest_snapshot(samples: DataFrame, out: str, checkpoint: str,
@@ -140,24 +140,22 @@ FEATURE_SCHEMA = T.StructType([
     T.StructField("cpu_rolling_std_12", T.DoubleType()), T.StructField("cpu_ema_12", T.DoubleType()),
     T.StructField("trend", T.DoubleType()), T.StructField("late", T.BooleanType()),
 ])
-STATE_SCHEMA = "last_seq long, recent array<double>, num double, den double"
 AGENT_FEATURES = [f.name for f in FEATURE_SCHEMA.fields if f.name != "late"]
 
 
-def running_cpu_features(key, batches, state):
-    """Per agent: previous value, 12-row mean and deviation, and exact EMA in order of arrival.
+def fold_cpu_features(pdf: pd.DataFrame, last_seq: int, recent: list[float], num: float, den: float):
+    """Features of one chunk of an agent's samples, and what the next chunk has to know.
 
-    State: last seq seen, the last 11 values, and the EMA's numerator and denominator.
-    Rows at or below the last seq are copies or come late; they pass on without features.
+    ``last_seq`` is the last seq seen, ``recent`` the last 11 values, ``num`` and ``den``
+    are the exponential average's sums. Rows at or below the last seq are copies or come
+    late; they pass on without features.
     """
-    last_seq, recent, num, den = state.get if state.exists else (-1, [], 0.0, 0.0)
-    pdf = pd.concat(list(batches)).drop_duplicates("seq").sort_values("seq")
-    late = pdf["seq"] <= last_seq
-    if late.any():
-        yield pdf[late].assign(late=True).reindex(columns=[f.name for f in FEATURE_SCHEMA.fields])
-    pdf = pdf[~late]
+    pdf = pdf.drop_duplicates("seq").sort_values("seq")
+    names = [f.name for f in FEATURE_SCHEMA.fields]
+    late = pdf[pdf["seq"] <= last_seq].assign(late=True).reindex(columns=names)
+    pdf = pdf[pdf["seq"] > last_seq]
     if pdf.empty:
-        return
+        return late, last_seq, recent, num, den
     x = pdf["cpu_usage_percent"].to_numpy(float)
     known = np.concatenate([np.full(WINDOW - 1 - len(recent), np.nan), np.array(recent, dtype=float), x])
     windows = np.lib.stride_tricks.sliding_window_view(known, WINDOW)
@@ -169,10 +167,49 @@ def running_cpu_features(key, batches, state):
         num, den = value + EMA_DECAY * num, 1.0 + EMA_DECAY * den
         ema.append(num / den)
     previous = windows[:, -2]
-    state.update((int(pdf["seq"].iloc[-1]), known[np.isfinite(known)][-(WINDOW - 1):].tolist(), num, den))
-    yield pdf.assign(prev_cpu=previous, cpu_rolling_mean_12=mean,
-                     cpu_rolling_std_12=np.where(n > 1, np.sqrt(squares / np.maximum(n - 1, 1)), np.nan),
-                     cpu_ema_12=ema, trend=x - previous, late=False)[[f.name for f in FEATURE_SCHEMA.fields]]
+    done = pdf.assign(prev_cpu=previous, cpu_rolling_mean_12=mean,
+                      cpu_rolling_std_12=np.where(n > 1, np.sqrt(squares / np.maximum(n - 1, 1)), np.nan),
+                      cpu_ema_12=ema, trend=x - previous, late=False)[names]
+    out = done if late.empty else pd.concat([late.astype(done.dtypes), done])
+    return out, int(pdf["seq"].iloc[-1]), known[np.isfinite(known)][-(WINDOW - 1):].tolist(), num, den
+
+
+class RunningCpuFeatures(StatefulProcessor):
+    """Per agent: previous value, 12-row mean and deviation, and exact EMA in order of arrival.
+
+    A batch's rows are folded one chunk at a time, so memory doesn't grow with them.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.recent = handle.getListState("recent", "cpu double")
+        self.sums = handle.getValueState("sums", "last_seq long, num double, den double")
+
+    def handleInputRows(self, key, rows, timerValues):
+        last_seq, num, den = self.sums.get() if self.sums.exists() else (-1, 0.0, 0.0)
+        recent = [r[0] for r in self.recent.get()] if self.recent.exists() else []
+        for pdf in rows:
+            out, last_seq, recent, num, den = fold_cpu_features(pdf, last_seq, recent, num, den)
+            yield out
+        self.sums.update((last_seq, num, den))
+        if recent:
+            self.recent.put([(x,) for x in recent])
+
+    def close(self) -> None:
+        pass
+
+
+def _start_with_rocksdb(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+    """Start a query whose state needs the RocksDB store; the session's own choice stays for other queries."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        return writer.start()
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 def start_agent_features(samples: DataFrame, out: str, checkpoint: str,
@@ -182,12 +219,11 @@ def start_agent_features(samples: DataFrame, out: str, checkpoint: str,
     cpu = clip_value(F.col("cpu_usage_percent"), 0.0, 100.0)
     rows = flat.filter(F.col("cpu_usage_percent").isNotNull()).select(
         "seq", "agent_id", "ts", cpu.alias("cpu_usage_percent"))
-    features = rows.groupBy("agent_id").applyInPandasWithState(
-        running_cpu_features, FEATURE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    features = rows.groupBy("agent_id").transformWithStateInPandas(RunningCpuFeatures(), FEATURE_SCHEMA, "Append", "None")
     writer = (features.writeStream.format("parquet").outputMode("append")
               .option("path", f"{out}/features").option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start_with_rocksdb(writer, samples.sparkSession)
 
 
 def arrival_features(rows: DataFrame, rows_per_slice: int = ROWS_PER_SLICE, rows_per_block: int = 2048) -> DataFrame:
@@ -271,40 +307,66 @@ def _bucket(ts: Column, seconds: int) -> Column:
     return F.timestamp_micros((F.floor(F.unix_micros(ts) / F.lit(width)) * F.lit(width)).cast("long"))
 
 
-def start_rollups(samples: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def _bucket_sums(rows: DataFrame) -> DataFrame:
+    """Number of samples, and number, sum and maximum of each metric, per agent and five minutes."""
+    sums = [F.count("*").alias("n")]
+    for name, metric in ROLLUP_METRICS.items():
+        sums += [F.count(metric).alias(f"n_{name}"), F.max(metric).alias(f"max_{name}"),
+                 F.coalesce(F.sum(metric), F.lit(0.0)).alias(f"sum_{name}")]
+    return rows.groupBy("agent_id", "bucket_start").agg(*sums)
+
+
+def start_rollups(samples: DataFrame, out: str, checkpoint: str, delay: str = "2 hours", available_now: bool = True) -> StreamingQuery:
     """Keep five-minute sums of each agent's CPU and memory; read them with ``rollup_table``.
 
-    State holds the samples of every bucket (five minutes of one agent), so a late sample
-    revises its bucket however old that is, and of samples of one time the one with the
-    smallest seq counts. Each batch appends the buckets that it changed.
+    The first sample of each agent and time adds to its bucket. State holds the times of
+    the last ``delay`` only: a sample that isn't new, or comes after the watermark has
+    passed it, has its bucket computed again from the stored samples of that day, where
+    of one time the sample with the smallest seq counts. Each batch writes folders of
+    its own, so one that runs again after a failure replaces what it wrote.
     """
+    spark = samples.sparkSession
     flat = clip_columns(accepted_flat(checked_samples(samples), drop_copies=False))
-    buckets = (flat.groupBy("agent_id", _bucket(F.col("ts"), 300).alias("bucket_start"))
-               .agg(F.array_sort(F.collect_set(F.struct("ts", "seq", *ROLLUP_METRICS.values()))).alias("_all")))
-    first = F.filter("_all", lambda e, i: (i == 0) | (F.get("_all", i - 1)["ts"] != e["ts"]))
-    sums = [F.size("_rows").cast("long").alias("n")]
-    for name, metric in ROLLUP_METRICS.items():
-        values = F.filter(F.col("_rows")[metric], lambda v: v.isNotNull())
-        sums += [F.size(values).cast("long").alias(f"n_{name}"), F.array_max(values).alias(f"max_{name}"),
-                 F.aggregate(values, F.lit(0.0), lambda total, v: total + v).alias(f"sum_{name}")]
-    changed = buckets.withColumn("_rows", first).select("agent_id", "bucket_start", *sums)
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{out}/rollups")
-
-    writer = changed.writeStream.outputMode("update").foreachBatch(append).option("checkpointLocation", checkpoint)
+    rows = flat.select("agent_id", "ts", "seq", *ROLLUP_METRICS.values(), _bucket(F.col("ts"), 300).alias("bucket_start"))
+    first = rows.withWatermark("ts", delay).dropDuplicatesWithinWatermark(["agent_id", "ts"])
+    both = rows.withColumn("first", F.lit(False)).union(first.withColumn("first", F.lit(True)))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        kept = f"{out}/arrived/batch={batch_id}"
+        batch.withColumn("day", F.to_date("bucket_start")).write.mode("overwrite").partitionBy("first", "day").parquet(kept)
+        arrived = spark.read.schema(batch.schema.add("day", "date")).parquet(kept)
+        new = arrived.filter("first")
+        ids = ["agent_id", "ts", "seq"]
+        # a copy of a new sample is no reason to compute its bucket again
+        other = (arrived.filter("not first").select(*ids, "bucket_start", "day").distinct()
+                 .join(new.select(*[F.col(c).alias(f"_{c}") for c in ids]), [F.col(c) == F.col(f"_{c}") for c in ids], "left_anti"))
+        again = other.select("agent_id", "bucket_start", "day").distinct()
+        days = [r[0] for r in again.select("day").distinct().collect()]
+        sums = _bucket_sums(new).withColumn("whole", F.lit(False))
+        if days:
+            stored = (spark.read.schema(arrived.schema.add("batch", "long")).parquet(f"{out}/arrived")
+                      .filter(~F.col("first") & F.col("day").isin(days) & (F.col("batch") <= batch_id))
+                      .join(again, ["agent_id", "bucket_start", "day"], "left_semi"))
+            values = F.struct(*ROLLUP_METRICS.values())
+            one = stored.groupBy("agent_id", "bucket_start", "ts").agg(F.min_by(values, "seq").alias("r")).select("agent_id", "bucket_start", "r.*")
+            sums = sums.union(_bucket_sums(one).withColumn("whole", F.lit(True)))
+        sums.write.mode("overwrite").parquet(f"{out}/rollups/batch={batch_id}")
+
+    writer = both.writeStream.outputMode("append").foreachBatch(add).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def rollup_table(spark: SparkSession, out: str) -> DataFrame:
-    """Five-minute and hourly rollups from the newest state of every bucket."""
+    """Five-minute and hourly rollups: each bucket's last whole sums and what later batches added to them."""
     rows = spark.read.parquet(f"{out}/rollups")
-    values = [c for c in rows.columns if c not in ("agent_id", "bucket_start", "batch")]
-    fine = (rows.groupBy("agent_id", "bucket_start").agg(F.max_by(F.struct(*values), "batch").alias("_r"))
-            .select("agent_id", F.lit("5m").alias("grain"), "bucket_start", "_r.*"))
-    hours = (fine.groupBy("agent_id", F.lit("1h").alias("grain"), _bucket(F.col("bucket_start"), 3600).alias("bucket_start"))
-             .agg(*[(F.max(c) if c.startswith("max") else F.sum(c)).alias(c) for c in values]))
+    values = [c for c in rows.columns if c not in ("agent_id", "bucket_start", "whole", "batch")]
+    last = F.max(F.when(F.col("whole"), F.col("batch"))).over(Window.partitionBy("agent_id", "bucket_start"))
+    valid = rows.withColumn("_last", last).filter(
+        F.col("_last").isNull() | (F.col("batch") > F.col("_last")) | (F.col("whole") & (F.col("batch") == F.col("_last"))))
+    added = [(F.max(c) if c.startswith("max") else F.sum(c)).alias(c) for c in values]
+    fine = valid.groupBy("agent_id", F.lit("5m").alias("grain"), "bucket_start").agg(*added)
+    hours = fine.groupBy("agent_id", F.lit("1h").alias("grain"), _bucket(F.col("bucket_start"), 3600).alias("bucket_start")).agg(*added)
     return fine.unionByName(hours).select("agent_id", "grain", "bucket_start", "n", *[
         c for name in ROLLUP_METRICS for c in (
             F.when(F.col(f"n_{name}") > 0, F.col(f"sum_{name}") / F.col(f"n_{name}")).alias(f"avg_{name}"), f"max_{name}")])

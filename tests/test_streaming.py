@@ -78,10 +78,21 @@ def test_agent_features_equal_batch_in_any_order_and_survive_restart(spark, tiny
         assert np.allclose(got[c].to_numpy(float), want[c].to_numpy(float), equal_nan=True), c
 
 
-def test_rollups_count_late_samples_whatever_the_batches(spark, tiny_dir, scratch_dir):
+@pytest.mark.parametrize("late", [False, True])
+def test_rollups_count_late_samples_whatever_the_batches(spark, tiny_dir, scratch_dir, late):
     src, out = f"{scratch_dir}/in", f"{scratch_dir}/out"
-    interleave_table(table_path(tiny_dir, "metric_samples"), src, "metric_samples", 3)
-    _run(jobs.start_rollups(jobs.table_stream(spark, src, "metric_samples", 1), out, f"{out}/_ck"))
+    if late:  # the newest samples come first, so all later files lie behind the watermark
+        newest = pq.read_table(table_path(tiny_dir, "metric_samples")).sort_by([("sample_seq", "descending")])
+        os.makedirs(src)
+        for i in range(4):
+            pq.write_table(newest.slice(i * newest.num_rows // 4, newest.num_rows // 4 + 4), f"{src}/metric_samples-{i}.parquet")
+    else:
+        interleave_table(table_path(tiny_dir, "metric_samples"), src, "metric_samples", 3)
+    query = jobs.start_rollups(jobs.table_stream(spark, src, "metric_samples", 1), out, f"{out}/_ck", delay="10 minutes")
+    _run(query)
+    # state holds minutes of the week, not all of it
+    held = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress]
+    assert held[-1] < flat_samples(spark, tiny_dir).count() / 10
     got = jobs.rollup_table(spark, out).toPandas()
     rows = flat_samples(spark, tiny_dir).toPandas().sort_values("seq").drop_duplicates(["agent_id", "ts"])
     for c in ("cpu_usage_percent", "memory_usage_percent"):
@@ -141,3 +152,17 @@ def test_latest_snapshot_keeps_newest(spark, tiny_dir, scratch_dir):
     for agent, g in flat.groupby("agent_id"):
         top = g.sort_values(["ts", "seq"]).iloc[-1]
         assert snap[agent]["seq"] == top["seq"]
+
+
+def test_running_features_do_not_depend_on_chunks():
+    rng = np.random.default_rng(3)
+    rows = pd.DataFrame({"seq": np.arange(200) * 3, "agent_id": "a", "ts": pd.Timestamp("2026-03-02"), "cpu_usage_percent": rng.random(200) * 100})
+    state, parts = (-1, [], 0.0, 0.0), []
+    for a, b in [(0, 1), (1, 5), (5, 90), (80, 200)]:  # ten rows come twice
+        part, *state = jobs.fold_cpu_features(rows[a:b], *state)
+        parts.append(part)
+    got = pd.concat([p[~p["late"].astype(bool)] for p in parts]).set_index("seq")
+    want = batch_features(rows)
+    for c in ["prev_cpu", "cpu_rolling_mean_12", "cpu_rolling_std_12", "cpu_ema_12", "trend"]:
+        assert np.allclose(got[c].to_numpy(float), want[c].to_numpy(float), equal_nan=True), c
+    assert sum(len(p) for p in parts) == 210
