@@ -1,102 +1,81 @@
 """Exact quantiles without holding a whole column in one task.
 
-For each requested order statistic the value range that contains it is narrowed
-step by step: approximate split points (``percentile_approx``) cut the current
-range into buckets, one distributed count per bucket finds the bucket holding
-the wanted rank, and the search continues inside it. Once a range holds at most
-``collect_limit`` rows (or a single distinct value) those rows are fetched and
-the statistic is read off exactly. Quartiles are linear between the order
-statistics at positions floor((n-1)q) and the next one.
+A mergeable KLL sketch of every metric, built in one scan, tells between which two
+values a wanted order statistic lies. Another scan counts the values below that bracket
+and fetches the distinct ones inside it with their counts. Where a bracket would hold
+too many rows, a sketch of its own narrows it first. So up to a hundred million values
+of a metric take two scans, and up to 10^10 three. Quartiles are linear between the
+order statistics at positions floor((n-1)q) and the next one.
 """
 
 from __future__ import annotations
 
 import math
-
-import numpy as np
+from collections import defaultdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 COLLECT_LIMIT = 200_000
-SPLITS = 256
+SKETCH_SIZE = 4000
+BRACKET = ["metric", "low", "high"]
+
+
+def _within(data: DataFrame, asked: DataFrame) -> DataFrame:
+    """Values of each bracket as ``inside``; it is null for the smaller ones of the metric."""
+    brackets = asked.select(*BRACKET).distinct()  # at most one for each wanted statistic
+    return data.join(F.broadcast(brackets), "metric").filter(F.col("value") <= F.col("high")).withColumn(
+        "inside", F.when(F.col("value") >= F.col("low"), F.col("value")))
+
+
+def _narrowed(data: DataFrame, asked: DataFrame, sketch_size: int, error: float) -> list[tuple]:
+    """``metric``, ``k``, a narrower ``low`` and ``high``, and the rows that the bracket held so far."""
+    steps = math.ceil(1 / error)
+    sketches = _within(data, asked).groupBy(*BRACKET).agg(
+        F.count_if(F.col("inside").isNull()).alias("below"), F.count("inside").alias("n"),
+        F.kll_sketch_agg_double("inside", F.lit(sketch_size)).alias("sketch")).filter("n > 0")
+    points = F.kll_sketch_get_quantile_double("sketch", F.array(*[F.lit(i / steps) for i in range(steps + 1)]))
+    out = []
+    for r in asked.join(sketches.select(*BRACKET, "below", "n", points.alias("points")), BRACKET).collect():
+        at = min(max((r["k"] - r["below"]) / r["n"], 0.0), 1.0) * steps
+        out.append((r["metric"], r["k"], r["points"][max(math.floor(at) - 1, 0)], r["points"][min(math.ceil(at) + 2, steps)], r["n"]))
+    return out
 
 
-def order_statistics(long: DataFrame, wanted: dict[tuple[str, int], None] | list,
-                     collect_limit: int = COLLECT_LIMIT, splits: int = SPLITS) -> dict:
+def order_statistics(long: DataFrame, wanted: list[tuple[str, int]], collect_limit: int = COLLECT_LIMIT,
+                     sketch_size: int = SKETCH_SIZE) -> dict:
     """Exact k-th smallest value (0-based) per (metric, k) over non-null values of
-    a long (metric, value) frame. Returns {(metric, k): value}."""
-    todo = {key: (None, None, 0) for key in wanted}  # key -> (lo, hi, rows below lo)
-    found: dict = {}
+    a long (metric, value) frame. Returns {(metric, k): value}.
+
+    ``k`` must be below the metric's number of values.
+    """
+    spark = long.sparkSession
     data = long.filter(F.col("value").isNotNull() & ~F.isnan("value"))
-    for _ in range(64):
-        if not todo:
-            break
-        # Rows in each open range, and the range's extremes.
-        conds = []
-        for i, ((metric, _k), (lo, hi, _)) in enumerate(todo.items()):
-            c = F.col("metric") == metric
-            if lo is not None:
-                c = c & (F.col("value") >= lo)
-            if hi is not None:
-                c = c & (F.col("value") < hi)
-            conds.append(c)
-        aggs = []
-        for i, c in enumerate(conds):
-            v = F.when(c, F.col("value"))
-            aggs += [F.count(v).alias(f"n{i}"), F.min(v).alias(f"a{i}"), F.max(v).alias(f"b{i}")]
-        row = data.agg(*aggs).first()
-        keys = list(todo)
-        small, split = [], []
-        for i, key in enumerate(keys):
-            n, a, b = row[f"n{i}"], row[f"a{i}"], row[f"b{i}"]
-            if a is not None and a == b:
-                found[key] = a
-                del todo[key]
-            elif n <= collect_limit:
-                small.append((key, conds[i]))
-            else:
-                split.append((key, conds[i]))
-        # Targets of one metric that share a range share one fetch.
-        fetched: dict = {}
-        for key, cond in small:
-            lo, hi, below = todo.pop(key)
-            rng = (key[0], lo, hi)
-            if rng not in fetched:
-                values = data.filter(cond).select("value").toPandas()["value"].to_numpy(dtype=float)
-                fetched[rng] = np.sort(values)
-            found[key] = float(fetched[rng][key[1] - below])
-        if not split:
-            continue
-        cuts_aggs = [F.percentile_approx(F.when(c, F.col("value")), [j / splits for j in range(1, splits)], 10000)
-                     .alias(f"p{i}") for i, (_, c) in enumerate(split)]
-        cut_row = data.agg(*cuts_aggs).first()
-        bucket_aggs, bounds = [], []
-        for i, (key, cond) in enumerate(split):
-            lo, hi, _ = todo[key]
-            points = sorted(set(p for p in cut_row[f"p{i}"] if p is not None))
-            edges = [lo] + points + [hi]
-            bounds.append(edges)
-            for j in range(len(edges) - 1):
-                c = cond
-                if edges[j] is not None:
-                    c = c & (F.col("value") >= edges[j])
-                if edges[j + 1] is not None:
-                    c = c & (F.col("value") < edges[j + 1])
-                bucket_aggs.append(F.count_if(c).alias(f"c{i}_{j}"))
-        counts = data.agg(*bucket_aggs).first()
-        for i, (key, _) in enumerate(split):
-            lo, hi, below = todo[key]
-            edges = bounds[i]
-            acc = below
-            for j in range(len(edges) - 1):
-                c = counts[f"c{i}_{j}"]
-                if acc + c > key[1]:
-                    todo[key] = (edges[j], edges[j + 1], acc)
+    error = 4 / sketch_size  # share of the rows by which a rank may be misjudged; about three times the usual error
+    table = lambda rows: spark.createDataFrame([r[:4] for r in rows], "metric string, k long, low double, high double")
+    found: dict = {}
+    while wide := [(m, k, -math.inf, math.inf) for m, k in wanted if (m, k) not in found]:
+        ready = []
+        while wide:
+            before = set(r[:4] for r in wide)
+            narrower = _narrowed(data, table(wide), sketch_size, error)
+            # a bracket that stays as it is holds few different values
+            wide = [r for r in narrower if 4 * error * r[4] > collect_limit and r[2] < r[3] and r[:4] not in before]
+            ready += [r for r in narrower if r not in wide]
+        counts = defaultdict(list)
+        for r in _within(data, table(ready)).groupBy(*BRACKET, "inside").count().collect():
+            counts[r["metric"], r["low"], r["high"]].append((-math.inf if r["inside"] is None else r["inside"], r["count"]))
+        for values in counts.values():
+            values.sort()
+        for metric, k, low, high, _ in ready:
+            upto = 0
+            for value, n in counts[metric, low, high]:
+                upto += n
+                if upto > k:
+                    if value > -math.inf:
+                        found[metric, k] = value
                     break
-                acc += c
-    if todo:
-        raise RuntimeError("quantile search did not converge")
+        error = min(4 * error, 1.0)  # for the rare statistic outside its bracket
     return found
 
 

@@ -60,7 +60,7 @@ def test_exact_order_statistics_by_refinement(spark):
     long = spark.createDataFrame(pd.DataFrame({"metric": ["a"] * len(a) + ["b"] * len(b),
                                                "value": np.concatenate([a, b])}))
     wanted = [("a", 0), ("a", 1999), ("a", 3999), ("b", 699), ("b", 700), ("b", 2099)]
-    got = order_statistics(long, wanted, collect_limit=40, splits=8)
+    got = order_statistics(long, wanted, collect_limit=40, sketch_size=200)
     sa = np.sort(a)
     assert got[("a", 0)] == sa[0] and got[("a", 1999)] == sa[1999] and got[("a", 3999)] == sa[3999]
     assert (got[("b", 699)], got[("b", 700)], got[("b", 2099)]) == (1.0, 2.0, 3.0)
