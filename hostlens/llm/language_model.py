@@ -3,10 +3,10 @@
 The output is factored by class: the most frequent words are split into classes whose
 members are predicted from the state, and all rarer words fall into classes by how
 often they occur, where a word's share follows from its count. So the model gives a
-probability to every text. Word counts come from all documents. The network learns
-from a fixed share of all texts, by truncated backpropagation: in each round, every
-task trains a copy on its part of them, and the copies are averaged. In scoring, the
-state is carried from the first word of a text to the last.
+probability to every text. The network learns from all training texts, each one once,
+by truncated backpropagation: in each round, every task trains a copy on its part of the
+round's texts, and the copies are averaged. In scoring, the state is carried from the
+first word of a text to the last.
 """
 
 from __future__ import annotations
@@ -21,19 +21,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostlens.llm.common import saved, slices
-from hostlens.llm.words import mix, split_words
+from hostlens.llm.words import split_words
 
 END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text
 RARE = 48  # classes of rarer words, by powers of two of their count; the first is for unknown words
 
 
-def _tokens(docs: DataFrame, share: float) -> DataFrame:
-    """Groups of texts as one row each: ids, lengths, tokens as places in the sorted distinct hashes, and training counts of these.
-
-    The columns ``own_...`` hold about ``share`` of the texts to learn from once more,
-    each one whole, chosen by a hash of the id.
-    """
-    names = ["ids", "lengths", "tokens", "hashes", "counts", "own_ids", "own_lengths", "own_tokens", "own_hashes", "own_places"]
+def _tokens(docs: DataFrame) -> DataFrame:
+    """Groups of texts as one row each: ids, lengths, which ones to learn from, tokens as places in the sorted distinct
+    hashes, and training counts of these. ``part`` numbers the groups."""
+    names = ["lengths", "learn", "tokens", "hashes", "counts"]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 2 << 20):
@@ -43,21 +40,12 @@ def _tokens(docs: DataFrame, share: float) -> DataFrame:
             distinct, tokens = np.unique(hashes, return_inverse=True)
             learn = batch.column("learn").to_numpy(zero_copy_only=False)
             counts = np.bincount(tokens[np.repeat(learn, lengths)], minlength=len(distinct))
-            ids = batch.column("doc_id").to_numpy()
-            own = learn & (mix(ids.astype("<i8").view(np.uint64)) <= share * 2.0 ** 64)
-            places, own_tokens = np.unique(tokens[np.repeat(own, lengths)], return_inverse=True)
-            row = [ids.astype("<i8"), lengths.astype("<i4"), tokens.astype("<u4"), distinct.astype("<u8"), counts.astype("<u4"),
-                   ids[own].astype("<i8"), lengths[own].astype("<i4"), own_tokens.astype("<u4"), distinct[places].astype("<u8"), places.astype("<u4")]
-            yield pa.RecordBatch.from_arrays([pa.array([ids[0]]), *(pa.array([x.tobytes()]) for x in row)], ["part", *names])
-
-    return docs.mapInArrow(read, "part long, " + ", ".join(f"{n} binary" for n in names))
-
+            row = [lengths.astype("<i4"), learn, tokens.astype("<u4"), distinct.astype("<u8"), counts.astype("<u4")]
+            yield pa.RecordBatch.from_arrays(
+                [pa.ListArray.from_arrays([0, batch.num_rows], batch.column("doc_id")), *(pa.array([x.tobytes()]) for x in row)], ["ids", *names])
 
-def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """One row at a time, as rows are large."""
-    for batch in batches:
-        for i in range(batch.num_rows):
-            yield batch.slice(i, 1).to_pylist()[0]
+    return docs.mapInArrow(read, "ids array<long>, " + ", ".join(f"{n} binary" for n in names)).withColumn(
+        "part", F.monotonically_increasing_id())
 
 
 def _requests(groups: DataFrame, bits: int) -> DataFrame:
@@ -187,25 +175,26 @@ class RecurrentModel:
             out[rows] += z[np.arange(len(rows)), codes[rows] % self.class_size] - np.log(np.exp(z).sum(1))
         return out
 
-    def fit(self, texts: list[np.ndarray], streams: int = 32, window: int = 24, passes: int = 3, rate: float = 0.01) -> None:
-        """Texts are laid end to end in parallel streams; each window's gradient stops at its start, the state goes on."""
+    def fit(self, texts: list[np.ndarray], streams: int = 256, window: int = 16, rate: float = 0.03) -> None:
+        """Texts are laid end to end in parallel streams; each window's gradient stops at its start, the state goes on.
+
+        There are at most ``streams``, and fewer where texts are too short for 200 windows of them.
+        """
         if not texts:
             return
         line = np.concatenate([np.concatenate([[self.start], t]) for t in texts])
-        steps = max(len(line) // streams, 2)
+        streams = min(streams, max(8, len(line) // (200 * window)))
+        steps = max(-(-len(line) // streams), 2)
         line = np.resize(line, streams * steps).reshape(streams, steps).T
         moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.p.items()}
-        done = 0
-        for _ in range(passes):
-            h = np.zeros((streams, self.size), np.float32)
-            for a in range(0, steps - 1, window):
-                h, gradient = self._window(line[a:a + window + 1], h)
-                done += 1
-                for k, g in gradient.items():  # Adam
-                    m, v = moments[k]
-                    m += 0.1 * (g - m)
-                    v += 0.01 * (g * g - v)
-                    self.p[k] -= rate / (1 + done / 500) * (m / (1 - 0.9 ** done)) / (np.sqrt(v / (1 - 0.99 ** done)) + 1e-6)
+        h = np.zeros((streams, self.size), np.float32)
+        for done, a in enumerate(range(0, steps - 1, window), 1):
+            h, gradient = self._window(line[a:a + window + 1], h)
+            for k, g in gradient.items():  # Adam
+                m, v = moments[k]
+                m += 0.1 * (g - m)
+                v += 0.01 * (g * g - v)
+                self.p[k] -= rate / (1 + done / 500) / (1 - 0.9 ** done) * m / (np.sqrt(v / (1 - 0.99 ** done)) + 1e-6)
 
     def _window(self, codes: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
         n, trace, p = self.size, [], self.p
@@ -223,26 +212,33 @@ class RecurrentModel:
         error *= use[:, None] * scale
         g["class"], g["class_bias"] = states.T @ error, error.sum(0)
         back = error @ p["class"].T
-        for c in np.unique(group[use & (group < self.frequent)]):
-            rows = np.flatnonzero(use & (group == c))
-            error = _softmax(states[rows] @ p["word"][c] + p["word_bias"][c])
+        order = np.argsort(np.where(use, group, len(p["class_bias"])), kind="stable")
+        edges = np.searchsorted(group[order[:use.sum()]], np.arange(self.frequent + 1))
+        for c in np.flatnonzero(np.diff(edges)):
+            rows = order[edges[c]:edges[c + 1]]
+            own = states[rows]
+            error = _softmax(own @ p["word"][c] + p["word_bias"][c])
             error[np.arange(len(rows)), target[rows] % self.class_size] -= 1
             error *= scale
-            g["word"][c], g["word_bias"][c] = states[rows].T @ error, error.sum(0)
+            g["word"][c], g["word_bias"][c] = own.T @ error, error.sum(0)
             back[rows] += error @ p["word"][c].T
         back, later = back.reshape(len(trace), -1, n), 0
+        dx, ds = np.empty((2, len(trace), back.shape[1], 3 * n), np.float32)
         for i in range(len(trace) - 1, -1, -1):
             now, before, update, reset, new, inner, _ = trace[i]
             dh = back[i] + later
             dnew = dh * (1 - update) * (1 - new * new)
-            dreset = dnew * inner * reset * (1 - reset)
-            dupdate = dh * (before - new) * update * (1 - update)
-            dx = np.concatenate([dupdate, dreset, dnew], 1)
-            ds = np.concatenate([dupdate, dreset, dnew * reset], 1)
-            np.add.at(g["input"], now, dx)
-            g["bias"] += dx.sum(0)
-            g["state"] += before.T @ ds
-            later = (dh * update + ds @ p["state"].T) * (now != self.start)[:, None]
+            dx[i, :, :n] = dh * (before - new) * update * (1 - update)
+            dx[i, :, n:2 * n] = dnew * inner * reset * (1 - reset)
+            dx[i, :, 2 * n:] = dnew
+            ds[i, :, :2 * n], ds[i, :, 2 * n:] = dx[i, :, :2 * n], dnew * reset
+            later = (dh * update + ds[i] @ p["state"].T) * (now != self.start)[:, None]
+        dx, seen = dx.reshape(-1, 3 * n), codes[:-1].ravel()
+        g["bias"] = dx.sum(0)
+        g["state"] = np.concatenate([t[1] for t in trace]).T @ ds.reshape(-1, 3 * n)
+        order = np.argsort(seen, kind="stable")
+        first = np.flatnonzero(np.diff(seen[order], prepend=-1))
+        g["input"][seen[order[first]]] = np.add.reduceat(dx[order], first)
         return h, {k: np.clip(v, -1, 1) for k, v in g.items()}
 
     def score(self, codes: np.ndarray, lengths: np.ndarray, rows: int = 16384) -> np.ndarray:
@@ -270,32 +266,43 @@ class RecurrentModel:
         return result
 
 
-def _decode(row: dict, vocabulary: Vocabulary) -> tuple[np.ndarray, ...]:
-    """Ids, lengths, tokens, and the total count and code of each distinct token of one group."""
-    totals = np.frombuffer(b"".join(r["totals"] for r in row["replies"]), "<i8")
-    return (np.frombuffer(row["ids"], "<i8"), np.frombuffer(row["lengths"], "<i4").astype(np.int64), np.frombuffer(row["tokens"], "<u4"),
-            totals, vocabulary.codes(np.frombuffer(row["hashes"], "<u8"), totals))
-
+def _coded(groups: DataFrame, replies: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Each group's codes, and per text what doesn't depend on the network: ``n_known``, ``base`` and ``inside``.
 
-def _training_texts(groups: DataFrame, replies: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``doc_id`` and ``codes`` of each text that the network learns from."""
+    ``inside`` is the log-probability of the rare words within their classes.
+    """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _each(batches):
-            totals = np.frombuffer(b"".join(r["totals"] for r in row["replies"]), "<i8")[np.frombuffer(row["own_places"], "<u4")]
-            codes = vocabulary.codes(np.frombuffer(row["own_hashes"], "<u8"), totals)[np.frombuffer(row["own_tokens"], "<u4")]
-            texts = np.split(codes.astype("<i4"), np.cumsum(np.frombuffer(row["own_lengths"], "<i4"))[:-1])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.frombuffer(row["own_ids"], "<i8")), pa.array([t.tobytes() for t in texts], pa.binary())], ["doc_id", "codes"])
+        v = vocabulary
+        for batch in batches:
+            for i in range(batch.num_rows):  # one at a time, as rows are large
+                row = batch.slice(i, 1)
+                get = lambda name, kind: np.frombuffer(row.column(name)[0].as_buffer(), kind)
+                totals = np.frombuffer(b"".join(r["totals"] for r in row.column("replies")[0].as_py()), "<i8")
+                lengths, tokens, codes = get("lengths", "<i4").astype(np.int64), get("tokens", "<u4"), v.codes(get("hashes", "<u8"), totals)
+                base = np.log10((totals + 0.5) / (v.tokens + 0.5 * (v.distinct + 1)))
+                rare = (codes >= len(v.words)) & (totals > 0)
+                inside = np.where(rare, np.log(np.maximum(totals, 1) / np.maximum(v.rare[rare_class(totals)], 1)), 0)
+                first = np.cumsum(lengths) - lengths
+                by_text = [np.add.reduceat(x[tokens], first) for x in ((totals > 0).astype(np.int64), base, inside)]
+                yield pa.RecordBatch.from_arrays(
+                    [*(row.column(c) for c in ("part", "ids", "lengths", "learn")), *(pa.ListArray.from_arrays([0, len(x)], pa.array(x)) for x in by_text),
+                     pa.array([codes[tokens].astype("<u2").tobytes()])],
+                    ["part", "ids", "lengths", "learn", "n_known", "base", "inside", "codes"])
+
+    return groups.select("part", "ids", "lengths", "learn", "tokens", "hashes").join(replies, "part").mapInArrow(
+        encode, "part long, ids array<long>, lengths binary, learn binary, n_known array<long>, base array<double>, inside array<double>, codes binary")
 
-    own = groups.where(F.length("own_ids") > 0).select("part", "own_ids", "own_lengths", "own_tokens", "own_hashes", "own_places")
-    return own.join(replies, "part").mapInArrow(encode, "doc_id long, codes binary")
 
+def _train(model: RecurrentModel, coded: DataFrame, rounds: int, groups_per_task: int) -> None:
+    """Each round learns from its own share of the groups, so that every text is learned from once.
 
-def _train(model: RecurrentModel, texts: DataFrame, tasks: int, rounds: int) -> None:
-    """In each round ``tasks`` copies learn from a part of the texts each; their mean, by tokens, is the next model."""
-    spark = texts.sparkSession
+    Its tasks train a copy of the model each; the copies' mean, by tokens, is the next model.
+    """
+    spark = coded.sparkSession
     names, sizes = list(model.p), [v.size for v in model.p.values()]
     schema = "part long, tokens long, total binary"
+    texts = coded.select("part", "lengths", "learn", "codes", F.pmod(F.xxhash64("part"), F.lit(rounds)).alias("round"))
+    groups = {r[0]: r[1] for r in texts.groupBy("round").count().collect()}
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, tokens, total = None, 0, np.zeros(sum(sizes))
@@ -305,48 +312,48 @@ def _train(model: RecurrentModel, texts: DataFrame, tasks: int, rounds: int) ->
         if tokens:
             yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([tokens]), pa.array([total.tobytes()])], ["part", "tokens", "total"])
 
-    for step in range(rounds):
+    for step in sorted(groups):
         shared = spark.sparkContext.broadcast(model)
 
-        def learn(batches: Iterator[pa.RecordBatch], rate: float = 0.01 / (1 + step / 2)) -> Iterator[pa.RecordBatch]:
-            rows = [row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns))]
-            if rows:
-                own, part = copy.deepcopy(shared.value), [np.frombuffer(codes, "<i4").astype(np.int64) for _, codes in rows]
-                own.fit(part, passes=1, rate=rate)
-                tokens = sum(map(len, part))
-                total = np.concatenate([v.ravel() for v in own.p.values()]).astype(float) * tokens
-                yield pa.RecordBatch.from_arrays([pa.array([rows[0][0]], pa.int64()), pa.array([tokens]), pa.array([total.tobytes()])],
-                                                 ["part", "tokens", "total"])
-
-        copies = texts.repartition(tasks).sortWithinPartitions("doc_id", "codes").mapInArrow(learn, schema)
-        # the driver gets few sums, however many copies there are
-        sums = copies.repartition(8 + int(np.sqrt(tasks))).sortWithinPartitions("part").mapInArrow(add, schema)
-        sums = sorted(sums.collect(), key=lambda r: (r["part"] is not None, r["part"]))
-        if not sums:
-            return
-        mean = sum(np.frombuffer(r["total"]) for r in sums) / sum(r["tokens"] for r in sums)
-        for name, values in zip(names, np.split(mean.astype(np.float32), np.cumsum(sizes)[:-1])):
-            model.p[name] = values.reshape(model.p[name].shape)
-
-
-def score_documents(docs: DataFrame, learn: Column, most_words: int = 2048, share: float = 0.02, task_bytes: int = 3 << 19,
-                    rounds: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        def learn(batches: Iterator[pa.RecordBatch], rate: float = 0.03 / (1 + step / 2)) -> Iterator[pa.RecordBatch]:
+            part, own = None, []
+            for batch in batches:
+                for part, lengths, chosen, codes in zip(*(c.to_pylist() for c in batch.columns)):
+                    every = np.split(np.frombuffer(codes, "<u2").astype(np.int64), np.cumsum(np.frombuffer(lengths, "<i4"))[:-1])
+                    own += [t for t, use in zip(every, np.frombuffer(chosen, bool)) if use]
+            if own:
+                trained, tokens = copy.deepcopy(shared.value), sum(map(len, own))
+                trained.fit(own, rate=rate)
+                total = np.concatenate([v.ravel() for v in trained.p.values()]).astype(float) * tokens
+                yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([tokens]), pa.array([total.tobytes()])], ["part", "tokens", "total"])
+
+        tasks = max(1, round(groups[step] / groups_per_task))
+        sums = (texts.filter(F.col("round") == step).drop("round").repartition(tasks).sortWithinPartitions("part").mapInArrow(learn, schema))
+        while tasks > 16:  # the driver gets few sums, however many copies there are
+            tasks = -(-tasks // 16)
+            sums = sums.repartition(tasks).sortWithinPartitions("part").mapInArrow(add, schema)
+        sums = sorted(sums.collect(), key=lambda r: r["part"])
+        if sums:
+            mean = sum(np.frombuffer(r["total"]) for r in sums) / sum(r["tokens"] for r in sums)
+            for name, values in zip(names, np.split(mean.astype(np.float32), np.cumsum(sizes)[:-1])):
+                model.p[name] = values.reshape(model.p[name].shape)
+
+
+def score_documents(docs: DataFrame, learn: Column, most_words: int = 2048, rounds: int = 3, groups_per_task: int = 3,
+                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log-probability (base 10) of every whole text, learned from the rows where ``learn`` holds.
 
     Returns ``doc_id``, ``n_tokens`` (words and one end), ``n_known``, ``train_tokens``,
     ``base_score`` (words drawn by their smoothed counts) and ``score`` (the model's).
-    The network learns from about ``share`` of the texts, or from as many as make up
-    ``task_bytes`` of text where that is more, in one task for every ``task_bytes``;
-    counts cover all documents. Null and empty texts are an end alone; without any text
-    to learn from all tokens are unknown; an empty table gives an empty one; other
-    columns are ignored.
+    Counts and network learn from all of these rows; a task trains on
+    ``groups_per_task`` groups of about 2 MB of text. Null and empty texts are an end alone;
+    without any text to learn from all tokens are unknown; repeated rows and rows with a
+    null id are scored each; an empty table gives an empty one; other columns are ignored.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"),
                        F.coalesce(learn, F.lit(False)).alias("learn"))
-    size = rows.where("learn").agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    share = min(1.0, max(share, task_bytes / max(size, 1)))
-    groups = saved(_tokens(rows, share))
+    groups = saved(_tokens(rows))
     bits = int(np.ceil(np.log2(2 * int(spark.conf.get("spark.sql.shuffle.partitions")))))
     answers = saved(_totals(_requests(groups, bits), most_words))
     about = answers.where(F.col("part").isNull())
@@ -361,25 +368,21 @@ def score_documents(docs: DataFrame, learn: Column, most_words: int = 2048, shar
                             int(bins[1].sum()), int(bins[0].sum()))
     replies = answers.where(F.col("part").isNotNull()).groupBy("part").agg(
         F.sort_array(F.collect_list(F.struct("range", "totals"))).alias("replies"))
+    coded = saved(_coded(groups, replies, vocabulary))
     model = RecurrentModel(vocabulary)
-    _train(model, saved(_training_texts(groups, replies, vocabulary)), max(1, round(share * size / task_bytes)), rounds)
+    _train(model, coded, rounds, groups_per_task)
     shared = spark.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, log10 = shared.value, np.log(10)
-        v = model.vocabulary
-        for row in _each(batches):
-            ids, lengths, tokens, totals, codes = _decode(row, v)
-            first = np.cumsum(lengths) - lengths
-            base = np.log10((totals + 0.5) / (v.tokens + 0.5 * (v.distinct + 1)))
-            rare = (codes >= len(v.words)) & (totals > 0)
-            inside = np.where(rare, np.log(np.maximum(totals, 1) / np.maximum(v.rare[rare_class(totals)], 1)), 0)
-            by_text = lambda x: np.add.reduceat(x[tokens], first)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids), pa.array(lengths), pa.array(by_text((totals > 0).astype(np.int64))),
-                 pa.array(np.full(len(ids), v.tokens)), pa.array(by_text(base)),
-                 pa.array((model.score(codes[tokens], lengths) + by_text(inside)) / log10)],
-                ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+        model = shared.value
+        for batch in batches:
+            for i in range(batch.num_rows):
+                ids, known, base, inside = (batch.column(c)[i].values for c in ("ids", "n_known", "base", "inside"))
+                lengths, codes = (np.frombuffer(batch.column(c)[i].as_buffer(), kind).astype(np.int64) for c, kind in (("lengths", "<i4"), ("codes", "<u2")))
+                yield pa.RecordBatch.from_arrays(
+                    [ids, pa.array(lengths), known, pa.array(np.full(len(ids), model.vocabulary.tokens)), base,
+                     pa.array((model.score(codes, lengths) + inside.to_numpy()) / np.log(10))],
+                    ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    return groups.select("part", "ids", "lengths", "tokens", "hashes").join(replies, "part").mapInArrow(
+    return coded.select("ids", "lengths", "n_known", "base", "inside", "codes").mapInArrow(
         score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")

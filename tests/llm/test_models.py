@@ -83,7 +83,8 @@ def test_network_learns_order():
     model = language_model.RecurrentModel(vocabulary, class_size=4)
     texts = [np.arange(20 + i % 5) % 8 for i in range(200)]
     before = model.score(np.concatenate(texts), np.array([len(t) for t in texts])).sum()
-    model.fit(texts, passes=6)
+    for _ in range(6):
+        model.fit(texts)
     together = model.score(np.concatenate(texts), np.array([len(t) for t in texts]))
     assert together.sum() > before / 4
     assert np.allclose(together[:3], [model.score(t, np.array([len(t)]))[0] for t in texts[:3]], atol=1e-3)
@@ -95,3 +96,38 @@ def test_long_texts_are_learned_to_their_end(spark):
     docs = spark.createDataFrame([(0, made_up(random.Random(3), 20_000) + f" {circle}" * 1500), (1, f"{circle} " * 20)], "doc_id long, text string")
     found = {r.doc_id: r for r in language_model.score_documents(docs, F.col("doc_id") == 0).collect()}
     assert found[1].score > found[1].base_score / 2
+
+
+def test_score_equals_a_plain_loop():
+    """One word at a time, straight from the equations of a gated recurrent unit and a softmax over classes, then words."""
+    rng = np.random.default_rng(2)
+    vocabulary = language_model.Vocabulary(np.arange(10, dtype=np.uint64), np.arange(10), np.arange(10, 0, -1), np.arange(48), 900, 60)
+    model = language_model.RecurrentModel(vocabulary, size=5, class_size=4)
+    model.p = {k: rng.normal(0, 0.5, v.shape).astype(np.float32) for k, v in model.p.items()}
+    texts = [rng.integers(0, 58, n) for n in (1, 7, 30, 2)]
+    sigmoid, softmax = lambda x: 1 / (1 + np.exp(-x)), lambda x: np.exp(x) / np.exp(x).sum()
+    p, expected = model.p, []
+    for text in texts:
+        h, before, total = np.zeros(5), model.start, 0.0
+        for code in text:
+            x, s = p["input"][before] + p["bias"], h @ p["state"]
+            update, reset = sigmoid(x[:5] + s[:5]), sigmoid(x[5:10] + s[5:10])
+            h = update * h + (1 - update) * np.tanh(x[10:] + reset * s[10:])
+            group = code // 4 if code < 10 else 3 + code - 10
+            total += math.log(softmax(h @ p["class"] + p["class_bias"])[group])
+            if code < 10:
+                total += math.log(softmax(h @ p["word"][group] + p["word_bias"][group])[code % 4])
+            before = code
+        expected.append(total)
+    found = model.score(np.concatenate(texts), np.array([len(t) for t in texts]))
+    assert np.allclose(found, expected, rtol=1e-4)
+
+
+def test_rows_that_come_twice_or_have_no_id_are_scored_each(spark, docs):
+    """Two files with the same rows, and rows without ids."""
+    again = docs.union(docs).union(docs.withColumn("doc_id", F.lit(None).cast("long")))
+    rows = language_model.score_documents(again, F.lit(True)).collect()
+    count = docs.count()
+    assert Counter(r.doc_id for r in rows) == Counter({None: count} | {i: 2 for i in range(count)})
+    of = lambda i: {round(r.base_score, 6) for r in rows if r.doc_id == i}
+    assert all(len(of(i)) == 1 for i in range(count))
