@@ -50,6 +50,16 @@ def with_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id", present: b
     return docs.join(chosen, docs[id_col] == chosen["_chosen"], "left_semi" if present else "left_anti")
 
 
+def with_row_ids(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, str]:
+    """The documents with one more column, and its name: their id, or a number above usual ids from the text where it is null.
+
+    So rows without an id are told apart by their text.
+    """
+    name = next(n for n in (f"_row{'_' * k}" for k in range(len(docs.columns) + 1)) if n not in docs.columns)
+    stand_in = F.xxhash64(F.col(text_col)).bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
+    return docs.withColumn(name, F.coalesce(F.col(id_col).cast("long"), stand_in)), name
+
+
 def id_remainder(doc_id: str | Column, divisor: int) -> Column:
     """crc32 of the id's decimal text, modulo ``divisor``: a split that never changes."""
     column = F.col(doc_id) if isinstance(doc_id, str) else doc_id

@@ -3,8 +3,9 @@
 By the q-gram lemma, a passage of m characters with at most k edits shares at least
 ``m + 1 - q (k + 1)`` q-grams with its item, on diagonals at most k apart. Shared
 q-grams are counted in bands of diagonals that overlap, so one band holds them all;
-only regions that reach the bound are aligned. Characters are the UTF-8 bytes
-of the lower-cased text, with all ASCII white space equal.
+only regions that reach the bound are aligned. Shorter items are looked up whole, at
+word boundaries. Characters are the UTF-8 bytes of the lower-cased text, with all
+ASCII white space equal.
 """
 
 from __future__ import annotations
@@ -21,10 +22,13 @@ from pyspark.sql import functions as F
 from hostlens.llm.common import slices, with_ids
 from hostlens.llm.words import mix, text_bytes
 
-Q = 12
+Q = 10  # so that one edit in twenty characters always leaves a q-gram
 _BITS = 20
+_MOST_HITS = 1 << 22  # looked at together
 _SAME_GAP = np.arange(256, dtype=np.uint8)
 _SAME_GAP[0x09:0x0E] = 0x20
+_IN_WORD = np.zeros(256, bool)
+_IN_WORD[[*b"0123456789abcdefghijklmnopqrstuvwxyz", *range(0x80, 0x100)]] = True
 
 
 def _plain(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -36,9 +40,9 @@ def _grams(data: np.ndarray) -> np.ndarray:
     """A hash of the ``Q`` bytes from each place on; ``data`` ends with eight spare bytes."""
     n = max(len(data) - 8 - Q + 1, 0)
     eight = np.ndarray((n,), "<u8", data, 0, (1,))
-    four = np.ndarray((n,), "<u4", data, 8, (1,))
+    two = np.ndarray((n,), "<u2", data, 8, (1,))
     out = eight * np.uint64(0x9E3779B97F4A7C15)
-    out ^= four * np.uint64(0xD6E8FEB86659FD93)
+    out ^= two * np.uint64(0xD6E8FEB86659FD93)
     out *= np.uint64(0xD6E8FEB86659FD93)
     return out
 
@@ -56,12 +60,13 @@ class Items:
     item: np.ndarray
     place: np.ndarray
     seen: np.ndarray
+    short: dict[bytes, list[int]]
 
     @classmethod
     def index(cls, ids: list[int], texts: list[str], edit_share: float) -> Items:
         data, offsets = _plain(pa.array(texts, pa.string()))
         sizes = np.diff(offsets)
-        budget = np.maximum(np.minimum((edit_share * sizes).astype(int), sizes // Q - 1), 0)
+        budget = np.clip((edit_share * sizes).astype(int), 0, np.maximum(sizes // Q - 1, 0))
         grams = _grams(data)
         place = np.arange(len(grams))
         item = np.searchsorted(offsets, place, side="right") - 1
@@ -70,8 +75,32 @@ class Items:
         order = np.argsort(grams, kind="stable")
         seen = np.zeros(1 << _BITS, bool)
         seen[grams >> np.uint64(64 - _BITS)] = True
+        short: dict[bytes, list[int]] = {}
+        for i in np.flatnonzero((sizes > 0) & (sizes < Q)).tolist():
+            short.setdefault(data[offsets[i]:offsets[i + 1]].tobytes(), []).append(i)
         return cls(np.array(ids, np.int64), data, offsets, budget, sizes + 1 - Q * (budget + 1),
-                   grams[order], item[order], place[order], seen)
+                   grams[order], item[order], place[order], seen, short)
+
+
+def find_short(data: np.ndarray, offsets: np.ndarray, items: Items) -> dict[tuple[int, int], int]:
+    """End of the first place where each text has each item of under ``Q`` bytes between word boundaries."""
+    word = _IN_WORD[data]
+    edge = np.ones(len(data) + 1, bool)
+    edge[1:-1] = ~(word[1:] & word[:-1])
+    edge[offsets] = True
+    found: dict[tuple[int, int], int] = {}
+    eight = np.ndarray((len(data) - 7,), "<u8", data, 0, (1,))
+    for size in sorted({len(x) for x in items.short}):
+        at = np.flatnonzero(edge[:len(data) - 8 - size + 1] & edge[size:len(data) - 8 + 1])
+        mask = np.uint64((1 << (8 * min(size, 8))) - 1)
+        wanted = np.array([int.from_bytes(x[:8], "little") for x in items.short if len(x) == size], np.uint64)
+        at = at[np.isin(eight[at] & mask, wanted)]
+        text = np.searchsorted(offsets, at, side="right") - 1
+        inside = at + size <= offsets[text + 1]
+        for t, a in zip(text[inside].tolist(), at[inside].tolist()):
+            for i in items.short.get(data[a:a + size].tobytes(), ()):
+                found.setdefault((t, i), a + size - int(offsets[t]))
+    return found
 
 
 def find_regions(data: np.ndarray, offsets: np.ndarray, items: Items) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -84,16 +113,22 @@ def find_regions(data: np.ndarray, offsets: np.ndarray, items: Items) -> tuple[n
     text = np.searchsorted(offsets, at, side="right") - 1
     fits = at + Q <= offsets[text + 1]
     at, low, many, text = at[fits], low[fits], many[fits], text[fits]
-    hit = np.repeat(low - (np.cumsum(many) - many), many) + np.arange(many.sum())
-    item, text, at = items.item[hit], np.repeat(text, many), np.repeat(at, many)
-    width = items.budget[item] + 1
-    longest = int(np.diff(items.offsets).max(initial=0))
-    diagonal = at - offsets[text] - items.place[hit] + longest  # not negative
-    band = diagonal // width
-    bands = int(band.max(initial=0)) + 2
-    key = (text * len(items.ids) + item) * bands + band
-    # a band reaches over two widths: each hit counts in its own one and in the one before
-    key, count = np.unique(np.concatenate([key, key - (band > 0)]), return_counts=True)
+    width, longest = items.budget + 1, int(np.diff(items.offsets).max(initial=0))
+    bands = int(np.diff(offsets).max(initial=0)) + longest + 2
+    keys, counts = [], []
+    for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(np.cumsum(many) // _MOST_HITS)) + 1):
+        n = many[part]
+        hit = np.repeat(low[part] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+        item = items.item[hit]
+        diagonal = np.repeat(at[part] - offsets[text[part]], n) - items.place[hit] + longest  # not negative
+        band = diagonal // width[item]
+        key = (np.repeat(text[part], n) * len(items.ids) + item) * bands + band
+        # a band reaches over two widths: each hit counts in its own one and in the one before
+        key, count = np.unique(np.concatenate([key, key - (band > 0)]), return_counts=True)
+        keys.append(key)
+        counts.append(count)
+    key, place = np.unique(np.concatenate(keys), return_inverse=True)
+    count = np.bincount(place, np.concatenate(counts), len(key))
     pair, band = np.divmod(key, bands)
     text, item = np.divmod(pair, max(1, len(items.ids)))
     kept = count >= items.bound[item]
@@ -119,16 +154,16 @@ def align(item: np.ndarray, text: np.ndarray, first: int, band: int) -> tuple[in
 def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.05, id_col: str = "doc_id",
                text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text",
                block_bytes: int = 16 << 20) -> DataFrame:
-    """``doc_id``, ``item_id``, ``edits`` and ``end_byte`` of each item found in each document, with its best match.
+    """``doc_id``, ``item_id``, ``edits``, ``end_byte`` and ``item_bytes`` of each item found in each document, with its best match.
 
-    Up to ``edit_share`` of an item's length may differ. Items of under ``Q`` bytes say
-    too little and are not searched, nor are null ones. Null and empty texts hold no
-    item; repeated rows and items are each reported; an empty table gives an empty
+    Up to ``edit_share`` of an item's length may differ. Items of under ``Q`` bytes are
+    found where they stand between word boundaries; null and empty ones are not
+    searched. Null and empty texts hold no item; repeated rows and items are each reported; an empty table gives an empty
     one; other columns are ignored. A benchmark of over ``block_bytes`` is searched in
     blocks, each in one pass over the documents.
     """
     wanted = benchmark.select(F.col(item_col).cast("long").alias("id"), F.col(item_text_col).cast("string").alias("text")).where(
-        F.octet_length("text") >= Q)
+        F.octet_length("text") > 0)
     blocks = 1 + (wanted.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     spark = docs.sparkSession
@@ -141,7 +176,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.05,
             items = shared.value
             for batch in slices(batches, "text", 1 << 20):
                 data, offsets = _plain(batch.column("text"))
-                best: dict[tuple[int, int], tuple[int, int]] = {}
+                best = {pair: (0, end) for pair, end in find_short(data, offsets, items).items()}
                 for t, i, first in zip(*(x.tolist() for x in find_regions(data, offsets, items))):
                     budget = int(items.budget[i])
                     if best.get((t, i), (budget + 1,))[0] == 0:
@@ -154,10 +189,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.05,
                     t, i = np.array(list(best)).T
                     edits, end = np.array(list(best.values())).T
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column("doc_id").take(pa.array(t)), pa.array(items.ids[i]), pa.array(edits, pa.int32()), pa.array(end)],
-                        ["doc_id", "item_id", "edits", "end_byte"])
+                        [batch.column("doc_id").take(pa.array(t)), pa.array(items.ids[i]), pa.array(edits, pa.int32()), pa.array(end),
+                         pa.array(np.diff(items.offsets)[i], pa.int32())],
+                        ["doc_id", "item_id", "edits", "end_byte", "item_bytes"])
 
-        return texts.mapInArrow(find, "doc_id long, item_id long, edits int, end_byte long")
+        return texts.mapInArrow(find, "doc_id long, item_id long, edits int, end_byte long, item_bytes int")
 
     found = search(0)
     for block in range(1, blocks):
@@ -165,6 +201,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.05,
     return found
 
 
-def drop_leaks(docs: DataFrame, leaks: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The documents that hold no benchmark item, in their own columns."""
-    return with_ids(docs, leaks, id_col, present=False)
+def drop_leaks(docs: DataFrame, leaks: DataFrame, id_col: str = "doc_id", least_bytes: int = 20) -> DataFrame:
+    """The documents that hold no benchmark item, in their own columns.
+
+    Items of under ``least_bytes``, such as a name or a number, also turn up by chance and drop no document.
+    """
+    return with_ids(docs, leaks.where(F.col("item_bytes") >= least_bytes), id_col, present=False)

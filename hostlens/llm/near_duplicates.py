@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hostlens.llm.common import saved, slices, with_ids
+from hostlens.llm.common import saved, slices, with_ids, with_row_ids
 from hostlens.llm.words import Words, mix, split_words, whole_hashes, window_hashes, window_starts
 
 SHINGLE_WORDS = 5
@@ -305,6 +305,5 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     are told apart by their text, so one of each text takes part, and one stays if its
     class has no row with an id.
     """
-    stand_in = F.xxhash64(F.col(text_col)).bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)  # above usual ids
-    rows = docs.withColumn("_row", F.coalesce(F.col(id_col).cast("long"), stand_in))
-    return keep_one_of_each(rows, group_near_duplicates(rows, id_col="_row", text_col=text_col), "_row", text_col).drop("_row")
+    rows, name = with_row_ids(docs, id_col, text_col)
+    return keep_one_of_each(rows, group_near_duplicates(rows, id_col=name, text_col=text_col), name, text_col).drop(name)

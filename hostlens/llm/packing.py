@@ -15,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hostlens.llm.common import slices
+from hostlens.llm.common import saved, slices
 from hostlens.llm.encoding import word_encoder
 
+SHARE_TOKENS, MOST_SHARES = 1 << 24, 1 << 14
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -89,9 +90,11 @@ def pack_pieces(pieces: DataFrame, limit: int = 2048, open_sequences: int = 6553
     """Adds ``sequence_id`` and ``offset`` to rows with ``doc_id``, ``piece`` and ``length`` (1 to ``limit``).
 
     Every task packs its share on its own, longest pieces first, so short ones fill
-    the gaps that long ones leave. Shares and order follow from the ids alone: a task
+    the gaps that long ones leave. A share fills thousands of sequences, so that little
+    is lost between shares. They and their order follow from the ids alone: a task
     that runs again gives the same sequences. Sequence ids are unique, not consecutive.
     """
+    pieces = saved(pieces)
     out = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema) + ", sequence_id long, offset long"
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,8 +107,8 @@ def pack_pieces(pieces: DataFrame, limit: int = 2048, open_sequences: int = 6553
                 [*rest.columns, pa.array((share << 40) + placed[:, 0]), pa.array(placed[:, 1])],
                 [*rest.schema.names, "sequence_id", "offset"])
 
-    # a set number of shares: joined ones would need more open sequences
-    shares = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tokens = pieces.agg(F.sum("length")).first()[0] or 0
+    shares = min(-(-tokens // SHARE_TOKENS) or 1, MOST_SHARES)
     return (pieces.repartition(shares, "doc_id", "piece").withColumn("_share", F.spark_partition_id())
             .sortWithinPartitions(F.desc("length"), "doc_id", "piece").mapInArrow(pack, out))
 

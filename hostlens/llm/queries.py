@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hostlens.config import new_folder
 from hostlens.llm import captures, language_model, languages, leaks, lengths, near_duplicates, packing, quality, repeats, toxicity, vector_clusters, vector_duplicates
-from hostlens.llm.common import id_remainder, read_table, saved, shared_folder
+from hostlens.llm.common import id_remainder, read_table, saved
 from hostlens.llm.encoding import tokenizer_file
 
 
@@ -45,7 +46,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archives and index go to the shared folder of the session."""
-    records = captures.archive_pages(read_table(spark, folder, "pages"), shared_folder(spark))
+    records = captures.archive_pages(read_table(spark, folder, "pages"), new_folder(spark, "archives"))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 

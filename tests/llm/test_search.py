@@ -27,6 +27,46 @@ def test_leaks_found_with_edits(spark, docs, no_docs):
     assert leaks.find_leaks(docs, benchmark.limit(0)).count() == leaks.find_leaks(no_docs, benchmark).count() == 0
 
 
+def test_short_items_stand_between_word_boundaries(spark):
+    items = [(0, "Rome"), (1, "42"), (2, "né à"), (3, "a\tb c"), (4, ""), (5, "ninebytes"), (6, "twenty characters ok")]
+    rows = [(0, "in rome, 42"), (1, "romeo 421 x42"), (2, "NÉ À paris"), (3, "a b c"), (4, "xa b c"), (5, "so ninebytes"), (6, "ninebytess"),
+            (7, "twenty characterz ok"), (8, "rome"), (9, "42\nrome 42"), (10, "ro"), (11, "me 4"), (12, "2")]
+    frame = lambda rows, names: spark.createDataFrame(rows, names).coalesce(1)
+    found = leaks.find_leaks(frame(rows, "doc_id long, text string"), frame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id): (r.edits, r.end_byte) for r in found.collect()} == {
+        (0, 0): (0, 7), (0, 1): (0, 11), (2, 2): (0, 6), (3, 3): (0, 5), (5, 5): (0, 12), (7, 6): (1, 20), (8, 0): (0, 4), (9, 0): (0, 7), (9, 1): (0, 2)}
+    assert leaks.drop_leaks(frame(rows, "doc_id long, text string"), found).count() == len(rows) - 1
+
+
+def test_leaks_equal_edit_distances(spark):
+    """Every item against every made-up text by plain dynamic programming: fewest edits to any part of the text."""
+    rng = random.Random(8)
+    items = [made_up(rng, rng.randrange(4, 12), letters="abcab cabc")[:rng.randrange(20, 60)] for _ in range(12)] + ["-" * 300]
+    rows = []
+    for k in range(80):
+        text = list(rng.choice(items))
+        for _ in range(rng.randrange(5)):
+            at = rng.randrange(len(text))
+            text[at] = rng.choice(["", "z", text[at] + "y"])
+        rows.append((k, made_up(rng, 5) + " " + "".join(text) + " " + made_up(rng, 5)))
+    rows.append((80, "-" * 50_000))
+
+    def fewest(item, text):
+        edits = [0] * (len(text) + 1)
+        for i, x in enumerate(item, 1):
+            new = [i]
+            for j, y in enumerate(text, 1):
+                new.append(min(edits[j - 1] + (x != y), edits[j] + 1, new[-1] + 1))
+            edits = new
+        return min(edits)
+
+    found = leaks.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                             spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    expected = {(d, i): e for d, text in rows[:80] for i, item in enumerate(items) if (e := fewest(item, text)) <= int(0.05 * len(item))}
+    assert {(r.doc_id, r.item_id): r.edits for r in found.collect()} == expected | {(80, 12): 0}
+    assert len(expected) > 30
+
+
 def test_archives_round_trip(spark):
     big, rng = "<p>é</p>" * 300, random.Random(2)
     pages = [(1, "http://a.example.com/x#top", big), (2, None, big), (3, "https://b.example.org:8443/?q=1 2", "small"),
