@@ -14,6 +14,7 @@ from __future__ import annotations
 import copy
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -139,7 +140,9 @@ class RecurrentModel:
         self.frequent = -(-words // class_size)
         mass = np.zeros(self.frequent * class_size)
         mass[:words] = vocabulary.counts
-        per_class = np.concatenate([mass.reshape(-1, class_size).sum(1), vocabulary.rare]) + 0.5
+        # all but the empty classes above the most frequent rare word; unknown words have the first
+        rare = vocabulary.rare[:max(np.flatnonzero(vocabulary.rare), default=0) + 1]
+        per_class = np.concatenate([mass.reshape(-1, class_size).sum(1), rare]) + 0.5
         inside = np.log(mass.reshape(-1, class_size) + 1e-9) - np.log(per_class[:self.frequent, None])
         draw = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
         self.p = {"input": draw(words + RARE, 3 * size), "state": draw(size, 3 * size), "bias": np.zeros(3 * size, np.float32),
@@ -375,14 +378,15 @@ def score_documents(docs: DataFrame, learn: Column, most_words: int = 2048, roun
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for batch in batches:
-            for i in range(batch.num_rows):
-                ids, known, base, inside = (batch.column(c)[i].values for c in ("ids", "n_known", "base", "inside"))
-                lengths, codes = (np.frombuffer(batch.column(c)[i].as_buffer(), kind).astype(np.int64) for c, kind in (("lengths", "<i4"), ("codes", "<u2")))
-                yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(lengths), known, pa.array(np.full(len(ids), model.vocabulary.tokens)), base,
-                     pa.array((model.score(codes, lengths) + inside.to_numpy()) / np.log(10))],
-                    ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+        rows = (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows))
+        while some := list(islice(rows, groups_per_task)):  # a few groups at once, as texts go side by side
+            ids, known, base, inside = (pa.concat_arrays([r.column(c)[0].values for r in some]) for c in ("ids", "n_known", "base", "inside"))
+            lengths, codes = (np.concatenate([np.frombuffer(r.column(c)[0].as_buffer(), kind) for r in some]).astype(np.int64)
+                              for c, kind in (("lengths", "<i4"), ("codes", "<u2")))
+            yield pa.RecordBatch.from_arrays(
+                [ids, pa.array(lengths), known, pa.array(np.full(len(ids), model.vocabulary.tokens)), base,
+                 pa.array((model.score(codes, lengths) + inside.to_numpy()) / np.log(10))],
+                ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     return coded.select("ids", "lengths", "n_known", "base", "inside", "codes").mapInArrow(
         score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
