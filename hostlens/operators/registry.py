@@ -25,8 +25,9 @@ def version_id_for(model_type: Column, created_at: Column) -> Column:
 
 
 def metric_value(metadata: Column, key: str) -> Column:
-    """A metadata entry parsed as a number; null when absent or not a number."""
-    return metadata[key].try_cast("double")
+    """A metadata entry parsed as a number; null when absent or not a number, such as ``NaN`` or ``12d``."""
+    text = F.trim(metadata[key])
+    return F.when(text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), text.try_cast("double"))
 
 
 def champions(events: DataFrame) -> DataFrame:
@@ -105,11 +106,16 @@ def registry_retention(versions: DataFrame, events: DataFrame, keep_count: int =
                     .otherwise(F.lit("delete")).alias("action")))
 
 
+def feature_weights(weights: DataFrame) -> DataFrame:
+    """One coefficient or importance per version and feature; of a weight stored twice with other values the largest counts."""
+    return (weights.filter(F.col("kind").isin(*WEIGHT_KINDS)).groupBy("version_id", "feature")
+            .agg(F.max_by("weight", F.struct(F.abs("weight"), "weight")).alias("weight")))
+
+
 def ranked_weights(weights: DataFrame) -> DataFrame:
-    """Coefficient and importance weights ranked per version by |weight|, ties by feature."""
+    """Feature weights ranked per version by |weight|, ties by feature."""
     w = Window.partitionBy("version_id").orderBy(F.abs("weight").desc(), F.col("feature").asc())
-    return (weights.filter(F.col("kind").isin(*WEIGHT_KINDS))
-            .withColumn("rank", F.row_number().over(w).cast("int")))
+    return feature_weights(weights).withColumn("rank", F.row_number().over(w).cast("int"))
 
 
 def importance_topk(weights: DataFrame, k: int = 10) -> DataFrame:
@@ -126,7 +132,7 @@ def importance_compare(weights: DataFrame, versions: DataFrame, k: int = 10) ->
             .groupBy().agg(F.max(F.when(F.col("_age") == 1, F.col("version_id"))).alias("version_a"),
                            F.max(F.when(F.col("_age") == 2, F.col("version_id"))).alias("version_b")))
     top = importance_topk(weights, k)
-    b = weights.filter(F.col("kind").isin(*WEIGHT_KINDS)).select(
+    b = feature_weights(weights).select(
         F.col("version_id").alias("version_b"), "feature", F.col("weight").alias("_wb"))
     return (top.join(F.broadcast(pair), top["version_id"] == pair["version_a"])
             .join(b, ["version_b", "feature"], "left")

@@ -159,77 +159,71 @@ def cross_validated_mae(spark: SparkSession, data_dir: str) -> DataFrame:
     for k in range(1, N_FOLDS + 1):
         fit = linear.stack_triangles([tri[str(j)] for j in range(1, N_FOLDS + 1) if j != k and str(j) in tri])
         coefs[str(k)] = linear.solve_subset(fit, range(len(FEATS)))
-    models = F.broadcast(linear.models_frame(spark, coefs))
-    scored = rows.join(models, rows["fold"].cast("string") == models["key"])
-    e = F.abs(F.col("target") - linear.dot_prediction(F.col("coef"), FEATS))
-    per = scored.groupBy("fold").agg(F.count(F.lit(1)).alias("n_eval"), F.avg(e).alias("mae"))
-    per = per.withColumn("n_fit", F.lit(m) - F.col("n_eval"))
-    stats = per.agg(F.avg("mae").alias("cv_mean"), F.stddev_pop("mae").alias("cv_std"))
-    return per.crossJoin(stats).select(F.col("fold").cast("int"), F.col("n_fit").cast("long"),
-                                       "n_eval", "mae", "cv_mean", "cv_std")
+    sums = linear.error_sums(rows, coefs, FEATS, F.col("fold"))
+    held = {k: sums[k, str(k)] for k in range(1, N_FOLDS + 1)}
+    mae = {k: total / n for k, (n, total) in held.items()}
+    values = list(mae.values())
+    return spark.createDataFrame(
+        [(k, m - held[k][0], held[k][0], mae[k], float(np.mean(values)), float(np.std(values))) for k in held],
+        "fold int, n_fit bigint, n_eval bigint, mae double, cv_mean double, cv_std double")
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train/validation MAE of OLS on growing prefixes of each fold's fit rows."""
+    """Train/validation MAE of OLS on growing prefixes of each fold's fit rows.
+
+    Rows are cut into cells that lie whole inside or outside of every fold and prefix.
+    Each cell is factored once and scored once with all models; folds and prefixes are
+    put together from cells.
+    """
     data = scaled_split(spark, data_dir)
     m = data.count()
-    bounds = _fold_bounds(m)
-    pos = F.col("split_rank") - 1
-    rows = data.withColumn("_pos", pos).withColumn("fold", _fold_of(pos, m))
-    fracs = [c / 10 for c in range(1, 11)]
-    # Prefix lengths per fold: first floor(f * m_k) of the fit rows.
-    cuts = {k + 1: [math.floor(f * (m - size)) for f in fracs] for k, (_, size) in enumerate(bounds)}
-    # Position of a row in fold k's fit order, and the first fraction whose prefix holds it.
-    chunk_rows = []
-    for k, (start, size) in enumerate(bounds, start=1):
-        fit_pos = F.when(F.col("_pos") < start, F.col("_pos")).otherwise(F.col("_pos") - size)
-        chunk = F.lit(None).cast("int")
-        for c in reversed(range(10)):
-            chunk = F.when(fit_pos < cuts[k][c], F.lit(c + 1)).otherwise(chunk)
-        chunk_rows.append(F.when(F.col("fold") != k, F.struct(F.lit(k).alias("k"), chunk.alias("c"))))
-    fit = (rows.select("*", F.explode(F.array(*chunk_rows)).alias("_kc"))
-           .filter(F.col("_kc").isNotNull() & F.col("_kc.c").isNotNull())
-           .withColumn("_key", F.concat_ws("_", F.col("_kc.k"), F.col("_kc.c"))))
-    tri = linear.keyed_triangles(fit, F.col("_key"), FEATS)
-    coefs = {}
-    for k in range(1, N_FOLDS + 1):
-        for c in range(1, 11):
-            parts = [tri[f"{k}_{j}"] for j in range(1, c + 1) if f"{k}_{j}" in tri]
-            if parts:
-                coefs[f"{k}_{c}"] = linear.solve_subset(linear.stack_triangles(parts), range(len(FEATS)))
-    models = F.broadcast(linear.models_frame(spark, coefs))
-    e = F.abs(F.col("target") - linear.dot_prediction(F.col("coef"), FEATS))
-    train_err = (fit.select("*", F.explode(F.sequence(F.col("_kc.c"), F.lit(10))).alias("_f"))
-                 .withColumn("_mkey", F.concat_ws("_", F.col("_kc.k"), F.col("_f")))
-                 .join(models, F.col("_mkey") == models["key"])
-                 .groupBy(F.col("_kc.k").alias("k"), F.col("_f").alias("c")).agg(F.avg(e).alias("train_mae")))
-    test_err = (rows.select("*", F.explode(F.sequence(F.lit(1), F.lit(10))).alias("_f"))
-                .withColumn("_mkey", F.concat_ws("_", F.col("fold"), F.col("_f")))
-                .join(models, F.col("_mkey") == models["key"])
-                .groupBy(F.col("fold").alias("k"), F.col("_f").alias("c")).agg(F.avg(e).alias("test_mae")))
-    sizes = spark.createDataFrame([(c, int(cuts[1][c - 1]), float(fracs[c - 1])) for c in range(1, 11)],
-                                  "c int, n_train bigint, fraction double")
-    per = train_err.join(test_err, ["k", "c"])
-    return (per.groupBy("c").agg(F.avg("train_mae").alias("train_mae_mean"),
-                                 F.stddev_pop("train_mae").alias("train_mae_std"),
-                                 F.avg("test_mae").alias("test_mae_mean"),
-                                 F.stddev_pop("test_mae").alias("test_mae_std"))
-            .join(F.broadcast(sizes), "c")
-            .select("fraction", "n_train", "train_mae_mean", "train_mae_std", "test_mae_mean", "test_mae_std"))
+    fractions = [c / 10 for c in range(1, 11)]
+    blocks = {k: (start, start + size) for k, (start, size) in enumerate(_fold_bounds(m), 1)}
+    ends = {}  # where the first rows outside of a block end, by fold and fraction
+    for k, (start, end) in blocks.items():
+        for f in fractions:
+            n = math.floor(f * (m - (end - start)))
+            ends[k, f] = n if n <= start else n + end - start
+    bounds = sorted({0, m, *(x for block in blocks.values() for x in block), *ends.values()})
+    cells = list(zip(bounds, bounds[1:]))
+    cell = F.size(F.filter(F.array(*[F.lit(b) for b in bounds[1:]]), lambda b: b < F.col("split_rank")))
+    fit = {(k, f): [i for i, (a, b) in enumerate(cells) if b <= end and not (blocks[k][0] <= a < blocks[k][1])]
+           for (k, f), end in ends.items()}
+    triangles = linear.keyed_triangles(data.withColumn("_cell", cell), F.col("_cell"), FEATS)
+    coefs = {key: linear.solve_subset(linear.stack_triangles([triangles[str(i)] for i in own]), range(len(FEATS)))
+             for key, own in fit.items() if own}
+    sums = linear.error_sums(data, coefs, FEATS, cell)
+
+    def mae(key: tuple, own: list[int]) -> float:
+        parts = [sums[i, key] for i in own]
+        return sum(total for _, total in parts) / sum(n for n, _ in parts)
+
+    rows = []
+    for f in fractions:
+        keys = [(k, f) for k in blocks if (k, f) in coefs]
+        train = [mae(key, fit[key]) for key in keys]
+        test = [mae(key, [i for i, (a, _) in enumerate(cells) if blocks[key[0]][0] <= a < blocks[key[0]][1]]) for key in keys]
+        if keys:
+            rows.append((f, math.floor(f * (m - blocks[1][1])), *(float(x) for e in (train, test) for x in (np.mean(e), np.std(e)))))
+    return spark.createDataFrame(rows, "fraction double, n_train bigint, train_mae_mean double, train_mae_std double, "
+                                       "test_mae_mean double, test_mae_std double")
 
 
 def best_k_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """OLS on the k best features by F statistic (computed on train rows), k = 1..10."""
-    train, test = _train_test(spark, data_dir)
+    """OLS on the k best features by F statistic (computed on train rows), k = 1..10; all are scored in one pass."""
+    data = scaled_split(spark, data_dir)
+    train = data.filter(~F.col("is_test"))
     ranked = [r["feature"] for r in tr.f_regression(train, FEATS).orderBy("rank").collect()]
-    r = _train_triangle(spark, data_dir)
-    index = {f: i for i, f in enumerate(FEATS)}
-    out = []
+    triangle = _train_triangle(spark, data_dir)
+    coefs = {}
     for k in range(1, min(len(FEATS) - 1, 10) + 1):
-        chosen = ranked[:k]
-        coef = linear.solve_subset(r, [index[f] for f in chosen])
-        out.append((k, chosen, _metrics(train, coef, chosen)["mae"], _metrics(test, coef, chosen)["mae"]))
-    return spark.createDataFrame(out, "k int, features array<string>, train_mae double, test_mae double")
+        own = [FEATS.index(f) for f in ranked[:k]]
+        coefs[k] = np.zeros(len(FEATS) + 1)
+        coefs[k][[0, *(i + 1 for i in own)]] = linear.solve_subset(triangle, own)
+    sums = linear.error_sums(data, coefs, FEATS, F.col("is_test"))
+    mae = {key: total / n for key, (n, total) in sums.items()}
+    return spark.createDataFrame([(k, ranked[:k], mae.get((0, k)), mae.get((1, k))) for k in coefs],
+                                 "k int, features array<string>, train_mae double, test_mae double")
 
 
 def _forest(train: DataFrame, seed: int = 42):

@@ -82,3 +82,24 @@ def test_most_accurate_version_becomes_champion(spark, tiny_dir):
     champion = registry.most_accurate_promoted(spark, tiny_dir).where("is_champion and model_type = 'cpu_predictor'").collect()
     assert len(champion) == 1
     assert champion[0]["version_id"] in {r["version_id"] for r in rows if error(r) == least}
+
+
+def test_a_weight_stored_twice_takes_one_rank(spark):
+    from datetime import datetime
+    # made-up weights: each feature of both versions is stored twice, one of them with another value
+    weights = [(v, f"f{i}", "coefficient", float(w)) for v, sign in (("new", 1), ("old", -1)) for i in range(12) for w in (sign * i, sign * i)]
+    weights += [("new", "f3", "coefficient", -20.0), ("new", None, "intercept", 99.0)]
+    table = spark.createDataFrame(weights, "version_id string, feature string, kind string, weight double")
+    versions = spark.createDataFrame([("new", "cpu_predictor", datetime(2026, 2, 1)), ("old", "cpu_predictor", datetime(2026, 1, 1))],
+                                     "version_id string, model_type string, created_at timestamp")
+    want = [("f3", -20.0), *((f"f{i}", float(i)) for i in (11, 10, 9, 8, 7, 6, 5, 4, 2))]
+    top = reg.importance_topk(table).filter("version_id = 'new'").orderBy("rank").collect()
+    assert [(r["rank"], r["feature"], r["weight"]) for r in top] == [(i, *w) for i, w in enumerate(want, 1)]
+    pairs = reg.importance_compare(table, versions).orderBy("rank").collect()
+    assert [(r["feature"], r["weight_b"]) for r in pairs] == [(f, -float(f[1:])) for f, _ in want]
+
+
+def test_metadata_text_that_is_no_number(spark):
+    row = spark.createDataFrame([({"a": "NaN", "b": "12d", "c": " 1.5e1 ", "d": "-.5", "e": "n/a"},)], "m map<string,string>")
+    got = row.select(*[reg.metric_value(row["m"], k).alias(k) for k in "abcdef"]).first()
+    assert list(got) == [None, None, 15.0, -0.5, None, None]
