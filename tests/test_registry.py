@@ -103,3 +103,22 @@ def test_metadata_text_that_is_no_number(spark):
     row = spark.createDataFrame([({"a": "NaN", "b": "12d", "c": " 1.5e1 ", "d": "-.5", "e": "n/a"},)], "m map<string,string>")
     got = row.select(*[reg.metric_value(row["m"], k).alias(k) for k in "abcdef"]).first()
     assert list(got) == [None, None, 15.0, -0.5, None, None]
+
+
+def test_registering_stores_the_model_file(spark, tiny_dir, scratch_dir):
+    import hashlib
+    import json
+    import os
+
+    from hostlens.plans import registry
+    from hostlens.sources.tables import read_table
+    before = {r["version_id"]: r for r in read_table(spark, tiny_dir, "model_versions").collect()}
+    state = {r["version_id"]: r for r in registry.champion_registered_anew(spark, tiny_dir, scratch_dir).collect()}
+    (new,) = set(state) - set(before)
+    assert new == os.listdir(scratch_dir)[0] and new > max(v for v in before if v.startswith("cpu_predictor"))
+    (file,) = [f for f in os.listdir(f"{scratch_dir}/{new}") if f.endswith(".txt")]
+    with open(f"{scratch_dir}/{new}/{file}", "rb") as f:
+        content = f.read()
+    assert (state[new]["model_hash"], state[new]["file_size"]) == (hashlib.sha256(content).hexdigest(), len(content))
+    assert len(json.loads(content)) > 0
+    assert [v for v, r in state.items() if r["is_champion"] and r["model_type"] == "cpu_predictor"] == [new]
