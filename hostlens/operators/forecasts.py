@@ -24,7 +24,7 @@ def actual_vs_predicted(forecasts: DataFrame, clean: DataFrame) -> DataFrame:
             .join(target, ["agent_id", "_target"], "left")
             .select("forecast_id", "agent_id", "feature_ts", "actual_ts", "predicted_cpu", "actual",
                     (F.col("actual") - F.col("predicted_cpu")).alias("residual"),
-                    "version_id", "horizon_steps"))
+                    "version_id", "horizon_steps", "served_at"))
 
 
 def error_band(forecasts: DataFrame, clean: DataFrame) -> DataFrame:

@@ -103,9 +103,8 @@ def describe(clean: DataFrame, cols: Sequence[str] = DESCRIBED, approx: bool = F
     return _unpivot(wide, rows)
 
 
-def describe_by_agent(clean: DataFrame,
-                      cols: Sequence[str] = ("cpu_usage_percent", "memory_usage_percent"),
-                      cut=None) -> DataFrame:
+def describe_by_agent(clean: DataFrame, cut,
+                      cols: Sequence[str] = ("cpu_usage_percent", "memory_usage_percent")) -> DataFrame:
     """Per agent and metric: count, mean, std (n-1), min, median, max.
 
     Moments combine map-side; exact medians come from a range-partitioned ranking

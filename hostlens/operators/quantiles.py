@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 COLLECT_LIMIT = 200_000
@@ -107,9 +108,18 @@ def exact_quartiles(long: DataFrame, counts: dict[str, int], qs=(0.25, 0.5, 0.75
     return out
 
 
-def grouped_medians(long: DataFrame, groups: list[str], cut=None, partitions: int | None = None) -> DataFrame:
-    """Exact median of ``value`` per group (mean of the two middle values for even counts).
+def grouped_medians(long: DataFrame, groups: list[str], cut, partitions: int | None = None) -> DataFrame:
+    """Exact median of ``value`` per group (mean of the two middle values for even counts)."""
+    def middle(n: Column) -> Column:
+        return F.array_distinct(F.array(F.floor((n - 1) / 2), F.floor(n / 2)))
+    return grouped_order_statistics(long, groups, middle, cut, partitions).withColumnRenamed("value", "median")
 
+
+def grouped_order_statistics(long: DataFrame, groups: list[str], ranks: Callable[[Column], Column], cut,
+                             partitions: int | None = None) -> DataFrame:
+    """Per group the mean of its sorted values at the places ``ranks(row count)``, an array counted from 0.
+
+    Nulls and NaN don't count; a group that has none of the places gives no row.
     Rows are range-partitioned by (groups, value), so a group holding a large share
     of all rows is spread over many tasks, and sorted within partitions. A row's
     rank inside its group is the count of the group's rows in earlier partitions
@@ -118,23 +128,19 @@ def grouped_medians(long: DataFrame, groups: list[str], cut=None, partitions: in
     so the ranking must be computed once).
     """
     data = long.filter(F.col("value").isNotNull() & ~F.isnan("value"))
-    n_parts = partitions or data.sparkSession.sparkContext.defaultParallelism * 2
-    ranked = (data.repartitionByRange(n_parts, *groups, "value").sortWithinPartitions(*groups, "value")
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id()))
-    if cut is not None:
-        ranked = cut(ranked)
+    n_parts = partitions or int(data.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranked = cut(data.repartitionByRange(n_parts, *groups, "value").sortWithinPartitions(*groups, "value")
+                 .withColumn("_pid", F.spark_partition_id())
+                 .withColumn("_pos", F.monotonically_increasing_id()))
     parts = ranked.groupBy("_pid", *groups).agg(F.count(F.lit(1)).alias("_c"), F.min("_pos").alias("_first"))
     from pyspark.sql import Window
     before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     total = Window.partitionBy(*groups)
     parts = (parts.withColumn("_offset", F.coalesce(F.sum("_c").over(before), F.lit(0)))
              .withColumn("_n", F.sum("_c").over(total)))
-    mid_lo = F.floor((F.col("_n") - 1) / 2)
-    mid_hi = F.floor(F.col("_n") / 2)
-    # Partitions holding a middle rank of their group, with the local positions wanted.
-    wanted = (parts.withColumn("_k", F.explode(F.array_distinct(F.array(mid_lo, mid_hi))))
+    # Partitions holding a wanted rank of their group, with the local positions.
+    wanted = (parts.withColumn("_k", F.explode(ranks(F.col("_n"))))
               .filter((F.col("_k") >= F.col("_offset")) & (F.col("_k") < F.col("_offset") + F.col("_c")))
               .select("_pid", *groups, (F.col("_first") + F.col("_k") - F.col("_offset")).alias("_pos")))
     picked = ranked.join(wanted, ["_pid", *groups, "_pos"])
-    return picked.groupBy(*groups).agg(F.avg("value").alias("median"))
+    return picked.groupBy(*groups).agg(F.avg("value").alias("value"))

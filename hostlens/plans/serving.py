@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +16,14 @@ from hostlens.operators.series import RANK, SLICE, previous_row
 from hostlens.plans import stages
 from hostlens.sources.tables import read_table
 
+ROW_COLUMNS = [c for c in FEATURE_COLUMNS if c != "agent_id"]
+
 
-def _with_cores(spark: SparkSession, data_dir: str) -> DataFrame:
-    cores = stages.flat_rows(spark, data_dir).select("seq", "per_cpu")
-    return stages.feature_rows(spark, data_dir).join(cores, "seq", "left")
+def with_cores(spark: SparkSession, data_dir: str, rows: DataFrame, features: Iterable[str] | None = None) -> DataFrame:
+    """Feature rows with their samples' ``per_cpu``, unless none of ``features`` is a core's usage."""
+    if features is not None and not any(sv.CORE_FEATURE.match(f) for f in features):
+        return rows
+    return rows.join(stages.flat_rows(spark, data_dir).select("seq", "per_cpu"), "seq", "left")
 
 
 def newest_linear_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +31,7 @@ def newest_linear_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = read_table(spark, data_dir, "model_versions")
     vid = sv.newest_linear_version(weights, versions)
     intercept, coefs = sv.version_weights(weights, vid)
-    rows = _with_cores(spark, data_dir)
+    rows = with_cores(spark, data_dir, stages.feature_rows(spark, data_dir), coefs)
     return rows.select("seq", "agent_id", "ts", F.lit(vid).alias("version_id"),
                        sv.linear_score(rows, intercept, coefs).alias("prediction"))
 
@@ -36,7 +42,7 @@ def latest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     events = read_table(spark, data_dir, "champion_events")
     vid = sv.champion_linear_version(weights, versions, events)
     intercept, coefs = sv.version_weights(weights, vid)
-    latest = latest_per_agent(_with_cores(spark, data_dir))
+    latest = with_cores(spark, data_dir, latest_per_agent(stages.feature_rows(spark, data_dir)), coefs)
     return sv.forecast_with_interval(latest, vid, intercept, coefs, versions)
 
 
@@ -51,9 +57,7 @@ def request_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = (read_table(spark, data_dir, "api_requests")
                 .filter(F.col("endpoint").isin("predict_cpu", "predict_enhanced") & (F.size("agent_ids") >= 1))
                 .select("request_id", F.col("agent_ids")[0].alias("agent_id"), F.col("requested_at").alias("at")))
-    rows = _with_cores(spark, data_dir)
-    cols = [c for c in FEATURE_COLUMNS if c != "agent_id"] + ["per_cpu"]
-    latest = sv.as_of_rows(rows, requests, cols)
+    latest = with_cores(spark, data_dir, sv.as_of_rows(stages.feature_rows(spark, data_dir), requests, ROW_COLUMNS), coefs)
     return sv.forecast_with_interval(latest, vid, intercept, coefs, versions)
 
 
@@ -89,8 +93,9 @@ def request_forecasts_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
                  .groupBy("request_id")
                  .agg(F.max_by("version_id", F.struct(F.coalesce(F.col("version_id") == F.col("selected_version"), F.lit(False)),
                                                       "created_at", "version_id")).alias("version_id")))
-    latest = sv.as_of_rows(_with_cores(spark, data_dir), asked.filter(F.col("agent_id").isNotNull()).select(
-        "request_id", "agent_id", "at"), [c for c in FEATURE_COLUMNS if c != "agent_id"] + ["per_cpu"])
+    latest = with_cores(spark, data_dir, sv.as_of_rows(
+        stages.feature_rows(spark, data_dir), asked.filter(F.col("agent_id").isNotNull()).select("request_id", "agent_id", "at"),
+        ROW_COLUMNS), names)
     found = latest.select("request_id", F.col("ts").alias("feature_ts"), sv.feature_values(latest, names).alias("_x"))
 
     terms = F.zip_with(F.slice("coef", 2, len(names) + 1), F.col("_x"), lambda a, b: a * b)

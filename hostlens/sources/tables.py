@@ -81,6 +81,19 @@ FORECAST_LOG = T.StructType([
     T.StructField("predicted_cpu", T.DoubleType()),
 ])
 
+FORECAST_RESPONSES = T.StructType([
+    T.StructField("response_id", T.LongType()),
+    T.StructField("request_id", T.LongType()),
+    T.StructField("responded_at", T.TimestampType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("agent_id", T.StringType()),
+    T.StructField("feature_ts", T.TimestampType()),
+    T.StructField("version_id", T.StringType()),
+    T.StructField("predicted_cpu", T.DoubleType()),
+    T.StructField("lower", T.DoubleType()),
+    T.StructField("upper", T.DoubleType()),
+])
+
 UPTIME_REPORTS = T.StructType([
     T.StructField("report_id", T.LongType()),
     T.StructField("received_at", T.TimestampType()),
@@ -120,6 +133,7 @@ SCHEMAS = {
     "metric_posts": METRIC_POSTS,
     "api_requests": API_REQUESTS,
     "forecast_log": FORECAST_LOG,
+    "forecast_responses": FORECAST_RESPONSES,
     "uptime_reports": UPTIME_REPORTS,
     "model_versions": MODEL_VERSIONS,
     "champion_events": CHAMPION_EVENTS,
