@@ -1,67 +1,99 @@
-"""Aggregate expressions that stay null-safe under ANSI mode."""
+"""Means, variances and correlations of many columns from one pass over the rows.
+
+Every task folds its batches into co-moments: for each pair of columns the number of
+rows that have both, the mean and squared deviation of either over these rows, and their
+joint deviation. Such tables merge exactly (Chan, Golub and LeVeque, 1979), so missing
+values need no second pass, and only one small table per task is shuffled.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MERGE_GROUPS = 256
+# What is left of equal values by rounding:
+EQUAL = 1e-12      # squared deviations below this share of the squares that they are the rest of
+ROUNDING = 1e-13   # a deviation below this share of the mean
 
-def column_means(df, cols: dict) -> dict:
-    """Count and mean of each named expression over its non-null values (one pass)."""
-    aggs = []
-    for i, (name, e) in enumerate(cols.items()):
-        aggs += [F.count(e).alias(f"n{i}"), F.avg(e).alias(f"m{i}")]
-    row = df.agg(*aggs).first()
-    return {name: (row[f"n{i}"], row[f"m{i}"]) for i, name in enumerate(cols)}
-
-
-def pairwise_moments(df, cols: dict, pairs: list, means: dict | None = None) -> dict:
-    """Pearson r and population variances over pairwise-complete rows, from plain sums.
-
-    Values are shifted by their column mean (first pass) before the second pass
-    sums n, sum(dx), sum(dy), sum(dx^2), sum(dy^2), sum(dx*dy) per pair; the
-    driver combines those few numbers per pair. Returns {(a, b): (n, r, var_a, var_b)}.
-    """
-    means = means or column_means(df, cols)
-    shifted = {name: e - F.lit(float(means[name][1] or 0.0)) for name, e in cols.items()}
-    aggs = []
-    for k, (a, b) in enumerate(pairs):
-        both = cols[a].isNotNull() & cols[b].isNotNull()
-        dx, dy = F.when(both, shifted[a]), F.when(both, shifted[b])
-        aggs += [F.count(dx).alias(f"n{k}"), F.sum(dx).alias(f"sx{k}"), F.sum(dy).alias(f"sy{k}"),
-                 F.sum(dx * dx).alias(f"xx{k}"), F.sum(dy * dy).alias(f"yy{k}"), F.sum(dx * dy).alias(f"xy{k}")]
-    row = df.agg(*aggs).first() if aggs else None
-    out = {}
-    for k, (a, b) in enumerate(pairs):
-        n = row[f"n{k}"]
-        if not n:
-            out[(a, b)] = (0, None, None, None)
-            continue
-        sx, sy = row[f"sx{k}"], row[f"sy{k}"]
-        vxx = max(row[f"xx{k}"] - sx * sx / n, 0.0)
-        vyy = max(row[f"yy{k}"] - sy * sy / n, 0.0)
-        cxy = row[f"xy{k}"] - sx * sy / n
-        r = cxy / (vxx * vyy) ** 0.5 if vxx > 0 and vyy > 0 else None
-        if r is not None:
-            r = max(-1.0, min(1.0, r))
-        out[(a, b)] = (n, r, vxx / n, vyy / n)
-    return out
+
+def _batch_moments(x: np.ndarray) -> np.ndarray:
+    """Co-moments of a table whose missing values are NaN: counts, means, squared and joint deviations,
+    each a matrix in which [i, j] is about column i over the rows that have j too."""
+    known = ~np.isnan(x)
+    has = known.astype(float)
+    first = x[known.argmax(axis=0), np.arange(x.shape[1])]
+    centre = np.where(np.isnan(first), 0.0, first)
+    centre = centre + np.where(known, x - centre, 0.0).sum(axis=0) / np.maximum(known.sum(axis=0), 1)
+    z = np.where(known, x - centre, 0.0)
+    n, sums = has.T @ has, z.T @ has
+    rows = np.maximum(n, 1)
+    raw = (z * z).T @ has
+    squares = raw - sums * sums / rows
+    squares[squares <= EQUAL * raw] = 0.0
+    return np.stack([n, np.where(n > 0, centre[:, None] + sums / rows, 0.0), squares, z.T @ z - sums * sums.T / rows])
+
+
+def _merged(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    n = a[0] + b[0]
+    rows = np.maximum(n, 1)
+    apart, weight = b[1] - a[1], a[0] * b[0] / rows
+    return np.stack([n, np.where(a[0] > 0, a[1] + apart * b[0] / rows, b[1]), a[2] + b[2] + apart * apart * weight,
+                     a[3] + b[3] + apart * apart.T * weight])
+
+
+def co_moments(df: DataFrame, cols: dict[str, Column]) -> np.ndarray:
+    """The co-moments of the named expressions, in their order; null and NaN are missing."""
+    p = len(cols)
+
+    def fold(tables: Iterator[np.ndarray]) -> np.ndarray:
+        total = np.zeros((4, p, p))
+        for t in tables:
+            total = _merged(total, t)
+        return total
+
+    def of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = (_batch_moments(b.column("row").flatten().to_numpy(zero_copy_only=False).reshape(-1, p)) for b in batches if b.num_rows)
+        yield pa.RecordBatch.from_arrays([pa.array([fold(tables).ravel()], pa.list_(pa.float64()))], ["moments"])
+
+    def of_tables(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"moments": [fold(m.reshape(4, p, p) for m in pdf["moments"]).ravel()]})
+
+    values = F.array(*[F.coalesce(e.cast("double"), F.lit(float("nan"))) for e in cols.values()])
+    parts = df.select(values.alias("row")).mapInArrow(of_rows, "moments array<double>")
+    merged = parts.groupBy(F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)).alias("group")).applyInPandas(of_tables, "moments array<double>")
+    return fold(np.array(r["moments"]).reshape(4, p, p) for r in merged.collect())
+
+
+def _variances(moments: np.ndarray) -> np.ndarray:
+    n, means, squares, _ = moments
+    spread = squares / np.maximum(n, 1)
+    return np.where(np.sqrt(spread) <= ROUNDING * np.abs(means), 0.0, spread)
+
+
+def column_variances(df: DataFrame, cols: dict[str, Column]) -> dict:
+    """{name: (n, mean, population variance)} over the values that aren't missing; mean and variance are null without any."""
+    moments = co_moments(df, cols)
+    variances = _variances(moments)
+    return {name: (int(n), float(moments[1, i, i]), float(variances[i, i])) if (n := moments[0, i, i]) else (0, None, None)
+            for i, name in enumerate(cols)}
 
 
-def column_variances(df, cols: dict) -> dict:
-    """{name: (n, mean, population variance)} from two plain-sum passes."""
-    means = column_means(df, cols)
-    aggs = []
-    for i, (name, e) in enumerate(cols.items()):
-        d = e - F.lit(float(means[name][1] or 0.0))
-        aggs += [F.sum(d).alias(f"s{i}"), F.sum(d * d).alias(f"q{i}")]
-    row = df.agg(*aggs).first()
+def correlations(df: DataFrame, cols: dict[str, Column]) -> dict:
+    """{(a, b): (n, r)} for every ordered pair of names: the rows that have both, and Pearson's r over them
+    (1 for a column with itself), which is null if either is constant there."""
+    moments = co_moments(df, cols)
+    n, variances, joint = moments[0], _variances(moments), moments[3]
     out = {}
-    for i, name in enumerate(cols):
-        n, m = means[name]
-        if not n:
-            out[name] = (0, None, None)
-            continue
-        s, q = row[f"s{i}"], row[f"q{i}"]
-        out[name] = (n, m + s / n, max(q / n - (s / n) ** 2, 0.0))
+    for i, a in enumerate(cols):
+        for j, b in enumerate(cols):
+            r = None
+            if variances[i, j] > 0 and variances[j, i] > 0:
+                r = 1.0 if i == j else float(np.clip(joint[i, j] / n[i, j] / np.sqrt(variances[i, j] * variances[j, i]), -1.0, 1.0))
+            out[a, b] = (int(n[i, j]), r)
     return out

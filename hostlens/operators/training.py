@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hostlens.functions.stats import column_variances, pairwise_moments
+from hostlens.functions.stats import column_variances, correlations
 
 from hostlens.operators.features import ENGINEERED
 from hostlens.operators.series import BLOCK, OWN, RANK, halo_blocks
@@ -60,8 +60,7 @@ def with_targets(features: DataFrame, pairs: Sequence[tuple[str, int]], rows_per
 def scaler_stats(rows: DataFrame, feats: Sequence[str]) -> DataFrame:
     """(feature, mean, std): population statistics of finite non-null values; std 0 -> 1.
 
-    Two passes of plain sums (means, then centred squares); the per-feature
-    numbers are combined on the driver, their count bounded by the feature list.
+    One pass over the rows; only the per-feature numbers reach the driver.
     """
     stats = column_variances(rows, {f: finite(F.col(f)) for f in feats})
     out = []
@@ -142,12 +141,12 @@ def f_regression(rows: DataFrame, feats: Sequence[str], target: str = "target")
     """Univariate F statistic of each feature against the target, ranked."""
     cols = {f: finite(F.col(f)) for f in feats}
     cols["__target"] = F.col(target).cast("double")
-    moments = pairwise_moments(rows, cols, [(f, "__target") for f in feats])
+    found = correlations(rows, cols)
     out = []
     for f in feats:
-        n, r, _, _ = moments[(f, "__target")]
+        n, r = found[f, "__target"]
         f_stat = r * r / (1 - r * r) * (n - 2) if r is not None and r * r < 1 else None
-        out.append((f, int(n), r, f_stat))
+        out.append((f, n, r, f_stat))
     out.sort(key=lambda t: (t[3] is None, -(t[3] or 0.0), t[0]))
     ranked = [t + (i + 1,) for i, t in enumerate(out)]
     return rows.sparkSession.createDataFrame(ranked, "feature string, n bigint, r double, f_stat double, rank int")
@@ -163,18 +162,7 @@ def top_variance_features(rows: DataFrame, feats: Sequence[str], k: int = 15) ->
 
 def corr_matrix(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair of the named features (pairwise complete rows)."""
-    cols = {f: finite(F.col(f)) for f in names}
-    pairs = [(a, b) for i, a in enumerate(names) for b in names[i + 1:]]
-    moments = pairwise_moments(rows, cols, pairs)
-    variances = column_variances(rows, cols)
-    out = []
-    for a in names:
-        for b in names:
-            if a == b:
-                r = 1.0 if variances[a][2] else None
-            else:
-                r = moments[(a, b) if (a, b) in moments else (b, a)][1]
-            out.append((a, b, r))
+    out = [(a, b, r) for (a, b), (_, r) in correlations(rows, {f: finite(F.col(f)) for f in names}).items()]
     return rows.sparkSession.createDataFrame(out, "f1 string, f2 string, r double")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hostlens.operators import linear
 from hostlens.operators import training as tr
+from hostlens.operators.models import recommendation
 from hostlens.plans import stages
 
 FEATS = tr.TRAINING_FEATURES
@@ -257,13 +258,13 @@ def forest_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecaster_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four forecasters on one split; a failure marks its model and the others go on."""
     train, test = _train_test(spark, data_dir)
-    results = []
+    results, r = [], None
     for name in MODEL_ORDER:
         try:
             if name == "random_forest":
                 m = linear.error_metrics(_forest_scored(_forest(train), test), F.col("prediction")).first().asDict()
             else:
-                r = _train_triangle(spark, data_dir)
+                r = _train_triangle(spark, data_dir) if r is None else r
                 if name == "linear_regression":
                     coef = linear.solve_subset(r, range(len(FEATS)))
                 elif name == "ridge":
@@ -279,3 +280,8 @@ def forecaster_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = [tuple(r) + (i == best,) for i, r in enumerate(results)]
     return spark.createDataFrame(rows, "model string, test_mae double, test_rmse double, test_r2 double, "
                                        "failed boolean, is_best boolean")
+
+
+def recommended_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which kind of forecaster to use, from the comparison of all four."""
+    return recommendation(forecaster_comparison(spark, data_dir))

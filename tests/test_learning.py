@@ -2,7 +2,9 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from hostlens.operators.models import recommendation
 from hostlens.plans import learning
 
 
@@ -48,3 +50,10 @@ def test_best_features(spark, tiny_dir, rows):
     for r in learning.best_k_features(spark, tiny_dir).collect():
         assert len(r["features"]) == r["k"]
         assert np.allclose([r["train_mae"], r["test_mae"]], [mae(train, train, r["features"]), mae(train, test, r["features"])])
+
+
+def test_recommendation_names_the_best_or_none(spark):
+    schema = "model string, test_mae double, is_best boolean"
+    compared = spark.createDataFrame([("ridge", 2.00004, True), ("lasso", 3.0, False)], schema)
+    assert tuple(recommendation(compared).first()) == ("ridge", "Use ridge for best performance (MAE: 2.0000)")
+    assert tuple(recommendation(compared.withColumn("is_best", F.lit(False))).first()) == (None, None)
