@@ -257,6 +257,10 @@ def forest_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecaster_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four forecasters on one split; a failure marks its model and the others go on."""
+    return stages._stage(spark, ("comparison", data_dir), lambda: _compared(spark, data_dir))
+
+
+def _compared(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = _train_test(spark, data_dir)
     results, r = [], None
     for name in MODEL_ORDER:
