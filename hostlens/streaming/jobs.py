@@ -32,11 +32,11 @@ WINDOW = 12
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the files of one stored table (``<name>*.parquet``) from ``folder``."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream the files of one stored table from ``folder``: each ``<name>*.parquet`` is a file or a folder of files."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def clip_columns(df: DataFrame) -> DataFrame:

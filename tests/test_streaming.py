@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from hostlens.plans import stages
+from hostlens.plans import stages, streams
 from hostlens.sources.samples import accepted_flat, checked_samples
 from hostlens.sources.tables import read_table, table_path
 from hostlens.streaming import jobs
@@ -166,3 +166,17 @@ def test_running_features_do_not_depend_on_chunks():
     for c in ["prev_cpu", "cpu_rolling_mean_12", "cpu_rolling_std_12", "cpu_ema_12", "trend"]:
         assert np.allclose(got[c].to_numpy(float), want[c].to_numpy(float), equal_nan=True), c
     assert sum(len(p) for p in parts) == 210
+
+
+def folder_tables(src: str, dest: str, streamed: str, others: tuple[str, ...] = ()) -> str:
+    """A folder of tables in which the streamed one is a folder of three part files itself."""
+    split_table(table_path(src, streamed), table_path(dest, streamed), "part", "received_at", 3)
+    for name in others:
+        os.symlink(table_path(src, name), table_path(dest, name))
+    return dest
+
+
+def test_posts_stored_in_many_files_are_ingested(spark, tiny_dir, scratch_dir):
+    stored = folder_tables(tiny_dir, f"{scratch_dir}/in", "metric_posts")
+    want, got = (streams.streamed_post_ingest(spark, d).orderBy("agent_id", "ts").collect() for d in (tiny_dir, stored))
+    assert got == want and got
