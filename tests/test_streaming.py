@@ -180,3 +180,9 @@ def test_posts_stored_in_many_files_are_ingested(spark, tiny_dir, scratch_dir):
     stored = folder_tables(tiny_dir, f"{scratch_dir}/in", "metric_posts")
     want, got = (streams.streamed_post_ingest(spark, d).orderBy("agent_id", "ts").collect() for d in (tiny_dir, stored))
     assert got == want and got
+
+
+def test_snapshots_of_samples_stored_in_many_files(spark, tiny_dir, scratch_dir):
+    stored = folder_tables(tiny_dir, f"{scratch_dir}/in", "metric_samples")
+    want, got = (streams.streamed_latest_snapshot(spark, d).orderBy("agent_id").collect() for d in (tiny_dir, stored))
+    assert got == want and got
