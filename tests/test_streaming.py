@@ -186,3 +186,10 @@ def test_snapshots_of_samples_stored_in_many_files(spark, tiny_dir, scratch_dir)
     stored = folder_tables(tiny_dir, f"{scratch_dir}/in", "metric_samples")
     want, got = (streams.streamed_latest_snapshot(spark, d).orderBy("agent_id").collect() for d in (tiny_dir, stored))
     assert got == want and got
+
+
+def test_rollups_of_samples_stored_in_many_files(spark, tiny_dir, scratch_dir):
+    stored = folder_tables(tiny_dir, f"{scratch_dir}/in", "metric_samples")
+    want, got = (streams.streamed_rollups(spark, d).select("agent_id", "grain", "bucket_start", "n", "max_cpu").orderBy(
+        "agent_id", "grain", "bucket_start").collect() for d in (tiny_dir, stored))
+    assert got == want and got
