@@ -193,3 +193,9 @@ def test_rollups_of_samples_stored_in_many_files(spark, tiny_dir, scratch_dir):
     want, got = (streams.streamed_rollups(spark, d).select("agent_id", "grain", "bucket_start", "n", "max_cpu").orderBy(
         "agent_id", "grain", "bucket_start").collect() for d in (tiny_dir, stored))
     assert got == want and got
+
+
+def test_scores_of_samples_stored_in_many_files(spark, tiny_dir, scratch_dir):
+    stored = folder_tables(tiny_dir, f"{scratch_dir}/in", "metric_samples", ("model_weights", "model_versions", "champion_events"))
+    want, got = (streams.streamed_scores(spark, d).select("seq", "version_id", "is_anomaly").orderBy("seq").collect() for d in (tiny_dir, stored))
+    assert got == want and got
