@@ -79,3 +79,12 @@ def test_grouped_medians_with_a_hot_group(spark):
     want = pdf.dropna().groupby("g")["value"].median()
     got = got.set_index("g")["median"].sort_index()
     assert np.allclose(got.to_numpy(), want.sort_index().to_numpy())
+
+
+def test_limits_split_rows_as_their_ranks_do(spark):
+    seqs = spark.range(0, 3000, 7).withColumnRenamed("id", "seq").union(spark.range(70).toDF("seq"))
+    marks = [0, 1, 50, 51, 200, 486]
+    n, limits = tr.split_limits(seqs, lambda n: marks, prefix_chars=2)
+    ranked = tr.split_ranks(seqs, prefix_chars=2).withColumn("cell", tr.split_cell(limits)).toPandas()
+    assert n == len(ranked) == 489
+    assert ranked["cell"].tolist() == [sum(m < r for m in marks) for r in ranked["split_rank"]]
