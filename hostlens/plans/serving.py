@@ -31,9 +31,17 @@ def newest_linear_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = read_table(spark, data_dir, "model_versions")
     vid = sv.newest_linear_version(weights, versions)
     intercept, coefs = sv.version_weights(weights, vid)
-    rows = with_cores(spark, data_dir, stages.feature_rows(spark, data_dir), coefs)
-    return rows.select("seq", "agent_id", "ts", F.lit(vid).alias("version_id"),
-                       sv.linear_score(rows, intercept, coefs).alias("prediction"))
+    rows = stages.feature_rows(spark, data_dir)
+    scored = rows.select("seq", "agent_id", "ts", F.lit(vid).alias("version_id"),
+                         sv.linear_score(rows, intercept, coefs).alias("prediction"))
+    by_core = {name: weight for name, weight in coefs.items() if sv.CORE_FEATURE.match(name)}
+    if not by_core:
+        return scored
+    # what the cores add is worked out on its own, so the join is of narrow rows
+    cores = stages.flat_rows(spark, data_dir).select("seq", "per_cpu")
+    added = cores.select("seq", sv.linear_score(cores, 0.0, by_core).alias("_cores"))
+    return scored.join(added, "seq", "left").withColumn(
+        "prediction", F.col("prediction") + F.coalesce("_cores", F.lit(0.0))).select(*scored.columns)
 
 
 def latest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
