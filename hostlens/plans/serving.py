@@ -65,7 +65,8 @@ def request_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = (read_table(spark, data_dir, "api_requests")
                 .filter(F.col("endpoint").isin("predict_cpu", "predict_enhanced") & (F.size("agent_ids") >= 1))
                 .select("request_id", F.col("agent_ids")[0].alias("agent_id"), F.col("requested_at").alias("at")))
-    latest = with_cores(spark, data_dir, sv.as_of_rows(stages.feature_rows(spark, data_dir), requests, ROW_COLUMNS), coefs)
+    latest = with_cores(spark, data_dir, sv.as_of_rows(stages.feature_rows(spark, data_dir), requests, ROW_COLUMNS,
+                                                           cut=stages.cut(spark)), coefs)
     return sv.forecast_with_interval(latest, vid, intercept, coefs, versions)
 
 
@@ -103,7 +104,7 @@ def request_forecasts_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
                                                       "created_at", "version_id")).alias("version_id")))
     latest = with_cores(spark, data_dir, sv.as_of_rows(
         stages.feature_rows(spark, data_dir), asked.filter(F.col("agent_id").isNotNull()).select("request_id", "agent_id", "at"),
-        ROW_COLUMNS), names)
+        ROW_COLUMNS, cut=stages.cut(spark)), names)
     found = latest.select("request_id", F.col("ts").alias("feature_ts"), sv.feature_values(latest, names).alias("_x"))
 
     terms = F.zip_with(F.slice("coef", 2, len(names) + 1), F.col("_x"), lambda a, b: a * b)

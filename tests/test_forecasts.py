@@ -73,6 +73,15 @@ def test_as_of_rows_match_brute_force(spark, small_dir):
             assert q["request_id"] not in got.index
 
 
+def test_as_of_rows_are_the_same_when_wide_columns_are_joined_later(spark, tiny_dir):
+    from hostlens.operators.serving import as_of_rows
+    feats = stages.feature_rows(spark, tiny_dir)
+    req = feats.selectExpr("seq as request_id", "agent_id", "ts + interval 1 second as at").filter("request_id % 5 = 0")
+    cols = ["ts", "cpu_usage_percent", "cpu_ema_12", "seq"]
+    carried, joined = (as_of_rows(feats, req, cols, cut=c).orderBy("request_id") for c in (None, stages.cut(spark)))
+    assert joined.columns == carried.columns and joined.collect() == carried.collect() != []
+
+
 def test_forecast_intervals(spark):
     from hostlens.operators.serving import forecast_with_interval
     from hostlens.sources.tables import MODEL_VERSIONS
