@@ -275,7 +275,7 @@ def start_scoring(samples: DataFrame, out: str, checkpoint: str, version_id: str
         if batch_id:
             tail = spark.read.schema(new.schema).parquet(f"{out}/recent/batch={batch_id - 1}").dropDuplicates(["seq"])
             known = cut(tail.unionByName(new).dropDuplicates(["seq"]))
-        clean = cut(clean_with_slices(known, cut=cut))
+        clean = cut(clean_with_slices(known))
         last = last_rows(clean.select("seq", "agent_id", RANK), ema_horizon() + WINDOW)
         known.join(last.select("seq"), "seq", "left_semi").write.mode("append").parquet(f"{out}/recent/batch={batch_id}")
         rows = feature_table(clean, cut=cut).join(new.select("seq", "per_cpu"), "seq")

@@ -1,5 +1,7 @@
 import os
 
+import pytest
+
 from hostlens.plans import stages
 from hostlens.sources.tables import read_table, table_path
 
@@ -15,3 +17,19 @@ def test_new_samples_give_new_rows(spark, tiny_dir, scratch_dir):
     assert stages.flat_rows(spark, scratch_dir) is stages.flat_rows(spark, scratch_dir)
     samples.where(samples["sample_seq"] > half).write.mode("append").parquet(table)
     assert before < stages.flat_rows(spark, scratch_dir).count() == stages.flat_rows(spark, tiny_dir).count()
+
+
+@pytest.fixture
+def stored(monkeypatch):
+    """The columns of each frame that a stage stores from now on."""
+    frames, cut = [], stages.cut
+    monkeypatch.setattr(stages, "cut", lambda spark: lambda df: frames.append(df.columns) or cut(spark)(df))
+    return frames
+
+
+def test_clean_rows_are_stored_once(spark, tiny_dir, scratch_dir, stored):
+    read_table(spark, tiny_dir, "metric_samples").write.parquet(table_path(scratch_dir, "metric_samples"))
+    flat = stages.flat_rows(spark, scratch_dir)
+    stored.clear()
+    assert stages.clean_rows(spark, scratch_dir).count() <= flat.count()
+    assert len(stored) == 1
