@@ -278,7 +278,7 @@ def start_scoring(samples: DataFrame, out: str, checkpoint: str, version_id: str
         clean = cut(clean_with_slices(known))
         last = last_rows(clean.select("seq", "agent_id", RANK), ema_horizon() + WINDOW)
         known.join(last.select("seq"), "seq", "left_semi").write.mode("append").parquet(f"{out}/recent/batch={batch_id}")
-        rows = feature_table(clean, cut=cut).join(new.select("seq", "per_cpu"), "seq")
+        rows = feature_table(clean).join(new.select("seq", "per_cpu"), "seq")
         std = F.col("cpu_rolling_std_12")
         z = F.abs(F.col("cpu_usage_percent") - F.col("cpu_rolling_mean_12")) / std / 3
         anomaly = F.when(std.isNull() | (std == 0), F.lit(0.1)).otherwise(F.least(F.lit(1.0), z))

@@ -33,3 +33,11 @@ def test_clean_rows_are_stored_once(spark, tiny_dir, scratch_dir, stored):
     stored.clear()
     assert stages.clean_rows(spark, scratch_dir).count() <= flat.count()
     assert len(stored) == 1
+
+
+def test_feature_rows_are_stored_once(spark, tiny_dir, scratch_dir, stored):
+    read_table(spark, tiny_dir, "metric_samples").write.parquet(table_path(scratch_dir, "metric_samples"))
+    clean = stages.clean_rows(spark, scratch_dir)
+    stored.clear()
+    assert stages.feature_rows(spark, scratch_dir).count() == clean.count()
+    assert len(stored) == 1
