@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from hostlens.plans import learning, stages
+from hostlens.plans import anomaly, learning, stages
 from hostlens.sources.tables import read_table, table_path
 
 
@@ -47,3 +47,9 @@ def test_model_jobs_store_no_scaled_copy_of_the_rows(spark, tiny_dir, scratch_di
     read_table(spark, tiny_dir, "metric_samples").write.parquet(table_path(scratch_dir, "metric_samples"))
     assert "is_test" in learning.scaled_rows(spark, scratch_dir).columns
     assert stored and not any("is_test" in columns for columns in stored)
+
+
+def test_anomaly_jobs_store_no_scaled_copy_of_the_rows(spark, tiny_dir, scratch_dir, stored):
+    read_table(spark, tiny_dir, "metric_samples").write.parquet(table_path(scratch_dir, "metric_samples"))
+    assert "x" in anomaly.forest(spark, scratch_dir)[0].columns
+    assert stored and not any("x" in columns for columns in stored)
