@@ -53,3 +53,9 @@ def test_anomaly_jobs_store_no_scaled_copy_of_the_rows(spark, tiny_dir, scratch_
     read_table(spark, tiny_dir, "metric_samples").write.parquet(table_path(scratch_dir, "metric_samples"))
     assert "x" in anomaly.forest(spark, scratch_dir)[0].columns
     assert stored and not any("x" in columns for columns in stored)
+
+
+def test_feature_rows_know_when_their_target_was_measured(spark, tiny_dir):
+    rows = stages.feature_rows(spark, tiny_dir).toPandas().sort_values(["agent_id", "_rank"])
+    assert rows["_target_ts"].equals(rows.groupby("agent_id")["ts"].shift(-6))
+    assert rows["_target_cpu"].equals(rows.groupby("agent_id")["cpu_usage_percent"].shift(-6))
