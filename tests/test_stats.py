@@ -36,3 +36,10 @@ def test_moments_of_no_rows(spark):
     cols = {c: F.col(c) for c in "ab"}
     assert column_variances(empty, cols) == {"a": (0, None, None), "b": (0, None, None)}
     assert correlations(empty, cols)["a", "b"] == (0, None)
+
+
+def test_infinite_values_are_missing(spark):
+    df = spark.createDataFrame([(1.0, 2.0), (float("inf"), 5.0), (3.0, 6.0), (None, 0.0)], "a double, b double")
+    cols = {c: F.col(c) for c in df.columns}
+    assert column_variances(df, cols)["a"] == (2, 2.0, 1.0)
+    assert correlations(df, cols)["a", "b"] == (2, 1.0)
