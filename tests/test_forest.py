@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from hostlens.operators import forest
 from hostlens.operators.forest import RegressionForest, fit_regression_forest
 from hostlens.plans import learning, stages
 
@@ -29,3 +30,22 @@ def test_forest_learns_steps_and_keeps_them_when_saved(spark, scratch_dir):
     found = rows.select("target", *(m.prediction([F.col(f) for f in feats]).alias(n) for n, m in (("a", model), ("b", saved)))).toPandas()
     assert np.allclose(found["a"], found["target"]) and found["a"].equals(found["b"])
     assert np.isclose(model.importances().sum(), 1) and model.importances()[:2].min() > 0.1
+
+
+def test_sums_of_packed_features_are_exact():
+    rng, sizes, n = np.random.default_rng(1), [2, 32, 7, 32, 24], 200_000
+    bins = np.stack([rng.integers(0, size, n) for size in sizes]).astype(np.uint8)
+    value, draws = rng.integers(-forest.UNITS, forest.UNITS + 1, n).astype(np.int32), rng.integers(0, 13, n).astype(np.uint8)
+    node = rng.integers(0, 3, n)
+    packs = forest._packs(sizes, 1024)
+    assert len(packs) < len(sizes)
+    sums = forest._node_sums(forest._packed(bins, sizes, packs), packs, sizes, value, draws, [np.flatnonzero(node == i) for i in range(3)])
+    for i in range(len(sizes)):
+        for found, weight in zip(sums[:, i], (draws.astype(float), draws * value.astype(float))):
+            assert np.array_equal(found.ravel(), np.bincount(node * forest.BINS + bins[i], weight, 3 * forest.BINS))
+
+
+def test_edges_cut_rows_into_equal_parts(spark):
+    rows = spark.range(0, 300_000, 1, 3).select(F.pmod(F.xxhash64("id"), F.lit(1_000_003)).cast("double").alias("a"), F.lit(None).cast("double").alias("b"))
+    edges = forest._edges(rows.fillna(5.0), ["a", "b"])
+    assert np.allclose(edges[0] / 1_000_003, np.arange(1, 32) / 32, atol=0.005) and edges[1].tolist() == [5.0]
